@@ -110,9 +110,9 @@ def products(sheet: DataFrame) -> DataFrame:
     )
 
 
-def sales(sheet: DataFrame) -> DataFrame:
-    """One row per sale id (its latest load) with the normalised status."""
-    cur = current_sales(sheet, ("customer_id", "status", "sale_date"))
+def sales(sheet: DataFrame, version_col: str = "loaded_at") -> DataFrame:
+    """One row per sale id (its latest version) with the normalised status."""
+    cur = current_sales(sheet, ("customer_id", "status", "sale_date"), version_col)
     return cur.select("sale_id", "customer_id", status_key("status").alias("status"), "sale_date")
 
 
@@ -122,9 +122,9 @@ def feedback(sheet: DataFrame) -> DataFrame:
     return keyed.select("feedback_id", "sale_id", "rating", "comment")
 
 
-def sale_items(sales_sheet: DataFrame, products_table: DataFrame) -> DataFrame:
+def sale_items(sales_sheet: DataFrame, products_table: DataFrame, version_col: str = "loaded_at") -> DataFrame:
     """One item row per basket entry of each current sale, product found by exact name."""
-    cur = current_sales(sales_sheet, ("basket",)).select("sale_id", "basket")
+    cur = current_sales(sales_sheet, ("basket",), version_col).select("sale_id", "basket")
     items = explode_basket(cur, "basket")
     resolved = resolve_products(items, products_table.select("product_id", "product_name"))
     return resolved.select("sale_id", "entry_no", "item_name", "product_id", "quantity")

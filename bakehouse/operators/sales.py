@@ -22,16 +22,18 @@ SALE_COLUMNS = ("sale_id", "customer_id", "sale_date", "status", "total")
 LINE_COLUMNS = ("item_id", "sale_id", "product_id", "quantity", "unit_price")
 
 
-def current_sales(purchases: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
-    """Latest row per ``sale_id`` by ``loaded_at``, with its ``status_key``.
+def current_sales(
+    purchases: DataFrame, columns: tuple[str, ...] | None = None, version_col: str = "loaded_at"
+) -> DataFrame:
+    """Latest row per ``sale_id`` by ``version_col``, with its ``status_key``.
 
     Rows equal in ``sale_id`` and ``loaded_at`` are copies, so the pick is deterministic.
     Spark plans ``row_number() == 1`` with a partial per-key limit before the shuffle.
     """
     if columns is not None:
-        keep = list(dict.fromkeys(["sale_id", "loaded_at", *columns]))
+        keep = list(dict.fromkeys(["sale_id", version_col, *columns]))
         purchases = purchases.select(*keep)
-    w = Window.partitionBy("sale_id").orderBy(F.col("loaded_at").desc())
+    w = Window.partitionBy("sale_id").orderBy(F.col(version_col).desc())
     latest = purchases.withColumn("_version", F.row_number().over(w)).filter(F.col("_version") == 1).drop("_version")
     if "status" in latest.columns:
         latest = latest.withColumn("status_key", status_key("status"))
