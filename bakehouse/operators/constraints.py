@@ -20,24 +20,32 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def key_duplicates(df: DataFrame, table: str, key: str) -> DataFrame:
-    """Key values held by more than one row (exact repeats counted); null keys ignored."""
+def key_duplicates(df: DataFrame, table: str, key: str | list[str]) -> DataFrame:
+    """Key values held by more than one row (exact repeats counted); null keys ignored.
+
+    A composite key is reported as its column names and values joined by commas.
+    """
+    cols = [key] if isinstance(key, str) else list(key)
+    not_null = F.lit(True)
+    for c in cols:
+        not_null = not_null & F.col(c).isNotNull()
+    value = F.concat_ws(",", *[F.col(c).cast("string") for c in cols])
     return (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
+        df.filter(not_null)
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .filter(F.col("occurrences") > 1)
         .select(
             F.lit(table).alias("table_name"),
-            F.lit(key).alias("key_column"),
-            F.col(key).cast("string").alias("key_value"),
+            F.lit(",".join(cols)).alias("key_column"),
+            value.alias("key_value"),
             "occurrences",
         )
     )
 
 
-def check_primary_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """``{table: (df, key_column)}`` -> table_name, key_column, key_value, occurrences."""
+def check_primary_keys(tables: dict[str, tuple[DataFrame, str | list[str]]]) -> DataFrame:
+    """``{table: (df, key_columns)}`` -> table_name, key_column, key_value, occurrences."""
     return _union([key_duplicates(df, name, key) for name, (df, key) in tables.items()])
 
 
