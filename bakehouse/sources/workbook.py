@@ -10,14 +10,20 @@ header names and typing them.
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Functions of this module run inside Python workers; ship them by value so executors need
+# no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CELL_SCHEMA = "workbook string, sheet_index int, sheet_name string, row_index bigint, cells array<string>"
 
 HEADER_ROWS = 4  # a header must be among the first four rows of a sheet

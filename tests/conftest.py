@@ -16,9 +16,16 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
+    import tempfile
+
     from bakehouse.session import build_session
 
-    session = build_session("local[4]", app_name="bakehouse-tests", shuffle_partitions=8)
+    session = build_session(
+        "local[4]",
+        app_name="bakehouse-tests",
+        shuffle_partitions=8,
+        conf={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="bakehouse-warehouse-")},
+    )
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
