@@ -1,11 +1,17 @@
 """Surrogate keys and column defaults.
 
 ``assign_keys`` numbers rows 1..n in a total order without collapsing the data into one
-partition: rows are range-partitioned on the ordering columns, tagged with their bucket and
-checkpointed (range bounds come from a sample, so the bucketing must be fixed before it is
-counted), then each row's key is its bucket's offset plus its position inside the bucket.
-The offsets table has one row per bucket, so broadcasting it is bounded by the bucket count.
-Rows equal in every ordering column fall in one bucket and take consecutive keys.
+partition:
+
+1. identical rows are collapsed to one row with a count (partial aggregation, so a group of
+   copies never reaches a single task whole);
+2. the distinct rows are range-partitioned on the ordering, tagged with their bucket and
+   checkpointed (range bounds come from a sample, so the bucketing is fixed before counting);
+3. each bucket's offset is the sum of the counts of the buckets before it (one row per bucket,
+   so broadcasting it is bounded by the bucket count) and each distinct row's first key is its
+   bucket offset plus the running count inside the bucket;
+4. rows with copies expand back into consecutive keys, in chunks of at most ``chunk_rows`` keys
+   so a huge group of copies is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +21,8 @@ from pyspark.sql import functions as F
 
 from bakehouse.session import checkpoint_dir
 
+CHUNK_ROWS = 1 << 20
+
 
 def _order_cols(order_by) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
@@ -23,19 +31,22 @@ def _order_cols(order_by) -> list[Column]:
 def assign_keys(
     df: DataFrame,
     key: str,
-    order_by: list[str | Column],
+    order_by: list[str],
     existing: DataFrame | None = None,
     natural_key: list[str] | None = None,
     buckets: int | None = None,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Add ``key`` numbering the rows of ``df`` from 1 in ``order_by`` order.
 
-    With ``existing`` (a table already holding ``key`` and the ``natural_key`` columns) only
-    rows whose natural key is unseen are numbered, continuing after the largest existing key;
-    the returned frame holds just those new rows.
+    Rows equal in every column take consecutive keys; remaining columns break ties so the
+    numbering is deterministic. With ``existing`` (a table already holding ``key`` and the
+    ``natural_key`` columns) only rows whose natural key is unseen are numbered, continuing after
+    the largest existing key; the returned frame holds just those new rows.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
+    columns = df.columns
     base: Column = F.lit(0).cast("bigint")
     if existing is not None:
         if not natural_key:
@@ -43,17 +54,26 @@ def assign_keys(
         df = df.join(existing.select(*natural_key), natural_key, "left_anti")
         base = F.coalesce(existing.agg(F.max(key)).scalar(), F.lit(0)).cast("bigint")
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    order = _order_cols(order_by)
-    tagged = df.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    order = _order_cols(list(order_by) + [c for c in columns if c not in order_by])
+
+    distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    tagged = distinct.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
+    sizes = tagged.groupBy("_bucket").agg(F.sum("_copies").alias("_rows"))
     # One row per bucket: a window without partitioning is bounded by the bucket count.
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows")
-    within = Window.partitionBy("_bucket").orderBy(*order)
-    numbered = tagged.join(F.broadcast(offsets), "_bucket").withColumn(
-        key, (base + F.col("_offset") + F.row_number().over(within)).cast("bigint")
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows")
+    earlier_in_bucket = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    first_keys = tagged.join(F.broadcast(offsets), "_bucket").withColumn(
+        "_first", base + F.col("_offset") + F.coalesce(F.sum("_copies").over(earlier_in_bucket), F.lit(0)) + 1
     )
-    return numbered.drop("_bucket", "_offset")
+    single = first_keys.filter(F.col("_copies") == 1).withColumn(key, F.col("_first").cast("bigint"))
+    copies = first_keys.filter(F.col("_copies") > 1)
+    chunks = copies.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / chunk_rows)))
+    ).withColumn("_start", F.col("_first") + F.col("_chunk") * chunk_rows)
+    chunk_end = F.least(F.col("_start") + chunk_rows - 1, F.col("_first") + F.col("_copies") - 1)
+    expanded = chunks.repartition("_start").withColumn(key, F.explode(F.sequence(F.col("_start"), chunk_end)))
+    return single.select(*columns, key).unionByName(expanded.select(*columns, key))
 
 
 def apply_defaults(df: DataFrame, columns: list[tuple[str, str]], defaults: dict[str, object]) -> DataFrame:

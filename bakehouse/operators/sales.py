@@ -4,11 +4,13 @@ A sale can be exported more than once (a re-export is usually billed later), so
 works on the *current* sale: the row with the latest ``loaded_at`` per ``sale_id``. Item lines
 can be delivered twice; rows with the same ``item_id`` are copies and count once.
 
-Partitioning: the current-sale window shuffles sales by ``sale_id``; line de-duplication is
-done after hash-partitioning lines by ``sale_id`` too (copies share their sale), so the join of
-lines to their sale reuses both partitionings and adds no further exchange. Aggregations by
-product run with map-side partial aggregation, so a hot product never concentrates raw lines
-in one task.
+Partitioning and skew: the current-sale window shuffles sales by ``sale_id`` behind a partial
+per-key limit, so even a sale exported many times sends at most one row per map task. Line
+de-duplication aggregates on ``item_id`` with map-side partial aggregation, so a group of
+copies collapses before the shuffle. The join of lines to their sale is then an ordinary
+shuffle join on ``sale_id`` that adaptive execution can split when one sale is hot (or turn into
+a broadcast when one side is measured small). Aggregations by product also combine map-side, so
+a hot product never concentrates raw lines in one task.
 """
 
 from __future__ import annotations
@@ -51,17 +53,9 @@ def billed_sales(purchases: DataFrame) -> DataFrame:
     )
 
 
-def distinct_lines(lines: DataFrame, by_sale: bool = True) -> DataFrame:
-    """Item lines with repeated ``item_id`` rows counted once.
-
-    With ``by_sale`` the lines are hash-partitioned by ``sale_id`` first; copies share their
-    sale, so de-duplicating on (sale_id, item_id) inside that partitioning equals
-    de-duplicating on ``item_id`` and leaves the rows ready for a join on ``sale_id``.
-    """
-    lines = lines.select(*LINE_COLUMNS)
-    if by_sale:
-        return lines.repartition("sale_id").dropDuplicates(["sale_id", "item_id"])
-    return lines.dropDuplicates(["item_id"])
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Item lines with repeated ``item_id`` rows (copies) counted once."""
+    return lines.select(*LINE_COLUMNS).dropDuplicates(["item_id"])
 
 
 def billed_items(purchases: DataFrame, lines: DataFrame) -> DataFrame:
