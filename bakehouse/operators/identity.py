@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bakehouse.functions.text import collapse_spaces_lower, digits_only
-from bakehouse.session import checkpoint_dir
+from bakehouse.session import checkpoint_dir, materialize
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -50,9 +50,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     ``nodes`` has a ``node`` column; ``edges`` has ``a`` and ``b``.
     """
     checkpoint_dir(nodes.sparkSession)
-    current = _canonical(edges).checkpoint(eager=True)
+    current = _canonical(edges).transform(materialize)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
+        nxt = _small_star(_large_star(current)).transform(materialize)
         changed = not nxt.exceptAll(current).isEmpty() or not current.exceptAll(nxt).isEmpty()
         current = nxt
         if not changed:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bakehouse.session import checkpoint_dir
+from bakehouse.session import checkpoint_dir, materialize
 
 CHUNK_ROWS = 1 << 20
 
@@ -36,13 +36,16 @@ def assign_keys(
     natural_key: list[str] | None = None,
     buckets: int | None = None,
     chunk_rows: int = CHUNK_ROWS,
+    distinct_rows: bool = False,
 ) -> DataFrame:
     """Add ``key`` numbering the rows of ``df`` from 1 in ``order_by`` order.
 
     Rows equal in every column take consecutive keys; remaining columns break ties so the
     numbering is deterministic. With ``existing`` (a table already holding ``key`` and the
     ``natural_key`` columns) only rows whose natural key is unseen are numbered, continuing after
-    the largest existing key; the returned frame holds just those new rows.
+    the largest existing key; the returned frame holds just those new rows. Callers whose rows
+    are already distinct (a dimension keyed by its natural key) pass ``distinct_rows`` to skip
+    collapsing copies.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -56,8 +59,11 @@ def assign_keys(
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     order = _order_cols(list(order_by) + [c for c in columns if c not in order_by])
 
-    distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    tagged = distinct.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
+    if distinct_rows:
+        distinct = df.withColumn("_copies", F.lit(1).cast("bigint"))
+    else:
+        distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    tagged = distinct.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id()).transform(materialize)
     sizes = tagged.groupBy("_bucket").agg(F.sum("_copies").alias("_rows"))
     # One row per bucket: a window without partitioning is bounded by the bucket count.
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -67,6 +73,8 @@ def assign_keys(
         "_first", base + F.col("_offset") + F.coalesce(F.sum("_copies").over(earlier_in_bucket), F.lit(0)) + 1
     )
     single = first_keys.filter(F.col("_copies") == 1).withColumn(key, F.col("_first").cast("bigint"))
+    if distinct_rows:
+        return single.select(*columns, key)
     copies = first_keys.filter(F.col("_copies") > 1)
     chunks = copies.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / chunk_rows)))

@@ -23,7 +23,14 @@ DIM_DATE_COLUMNS = ["date_key", "full_date", "day", "month", "year", "month_name
 def dim_date(sales: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """One row per observed non-null sale date (not a full calendar), English names."""
     dates = sales.select(F.col("sale_date").alias("full_date")).filter(F.col("full_date").isNotNull()).distinct()
-    keyed = assign_keys(dates, "date_key", ["full_date"], existing=existing, natural_key=["full_date"])
+    keyed = assign_keys(
+        dates,
+        "date_key",
+        ["full_date"],
+        existing=existing,
+        natural_key=["full_date"],
+        distinct_rows=True,
+    )
     cal = with_calendar(keyed, "full_date")
     return cal.select(*DIM_DATE_COLUMNS)
 
@@ -37,26 +44,54 @@ def first_address(addresses: DataFrame) -> DataFrame:
 def dim_customer(customers: DataFrame, addresses: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Customers that have an address, with the city and state of their first address."""
     joined = customers.join(first_address(addresses), "customer_id", "inner")
-    keyed = assign_keys(joined, "customer_key", ["customer_id"], existing=existing, natural_key=["customer_id"])
+    keyed = assign_keys(
+        joined,
+        "customer_key",
+        ["customer_id"],
+        existing=existing,
+        natural_key=["customer_id"],
+        distinct_rows=True,
+    )
     return keyed.select("customer_key", "customer_id", "name", "tax_id", "gender", "birth_date", "city", "state")
 
 
 def dim_product(products: DataFrame, types: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Products whose type is known, with the type name; list price as current price."""
     joined = products.join(types.select("product_type_id", "type_name"), "product_type_id", "inner")
-    keyed = assign_keys(joined, "product_key", ["product_id"], existing=existing, natural_key=["product_id"])
+    keyed = assign_keys(
+        joined,
+        "product_key",
+        ["product_id"],
+        existing=existing,
+        natural_key=["product_id"],
+        distinct_rows=True,
+    )
     return keyed.select(
         "product_key", "product_id", "product_name", "type_name", F.col("list_price").alias("current_price")
     )
 
 
 def dim_ingredient(ingredients: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    keyed = assign_keys(ingredients, "ingredient_key", ["ingredient_id"], existing=existing, natural_key=["ingredient_id"])
+    keyed = assign_keys(
+        ingredients,
+        "ingredient_key",
+        ["ingredient_id"],
+        existing=existing,
+        natural_key=["ingredient_id"],
+        distinct_rows=True,
+    )
     return keyed.select("ingredient_key", "ingredient_id", "ingredient_name")
 
 
 def dim_supplier(suppliers: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    keyed = assign_keys(suppliers, "supplier_key", ["supplier_id"], existing=existing, natural_key=["supplier_id"])
+    keyed = assign_keys(
+        suppliers,
+        "supplier_key",
+        ["supplier_id"],
+        existing=existing,
+        natural_key=["supplier_id"],
+        distinct_rows=True,
+    )
     return keyed.select("supplier_key", "supplier_id", "legal_name", "trade_name", "tax_id", "city", "state")
 
 
@@ -68,6 +103,7 @@ def dim_feedback(feedback: DataFrame, existing: DataFrame | None = None) -> Data
         ["feedback_id"],
         existing=existing,
         natural_key=["feedback_id"],
+        distinct_rows=True,
     )
     return keyed.select("feedback_key", "feedback_id", "rating", "comment")
 

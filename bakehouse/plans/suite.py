@@ -14,13 +14,14 @@ from bakehouse.operators import reports as r
 from bakehouse.operators import sales as s
 from bakehouse.sources.catalog import location_for
 from bakehouse.sources.tables import ShopTables
+from bakehouse.session import materialize
 
 
 def report_frames(purchases: DataFrame, lines: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
     """Every report of the suite, keyed by report and part name, over shared checkpoints."""
-    billed = s.billed_sales(purchases).checkpoint(eager=True)
-    billed_lines = s.distinct_lines(lines).join(billed.select("sale_id", "sale_date"), "sale_id").checkpoint(eager=True)
-    with_status = s.lines_with_current_status(purchases, lines).checkpoint(eager=True)
+    billed = s.billed_sales(purchases).transform(materialize)
+    billed_lines = s.distinct_lines(lines).join(billed.select("sale_id", "sale_date"), "sale_id").transform(materialize)
+    with_status = s.lines_with_current_status(purchases, lines).transform(materialize)
     by_weekday = r.revenue_by_weekday(billed)
     daily = r.daily_revenue(billed)
     totals = r.product_totals(billed_lines, products)

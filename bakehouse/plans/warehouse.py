@@ -1,8 +1,8 @@
 """The warehouse build job and catalog table creation.
 
-``build_warehouse`` derives the star from the shop's tables, checks every key and foreign key
-of the resulting star, and only then appends, in dependency order: six dimensions, two bridges,
-the fact. Surrogate keys are assigned by Spark; dimensions already stored keep their keys and
+``build_warehouse`` derives the star from the shop's tables, checks keys and foreign keys of
+the star it would produce (the fact incrementally, in proportion to the facts added), and only
+then appends, in dependency order: six dimensions, two bridges, the fact. Surrogate keys are assigned by Spark; dimensions already stored keep their keys and
 only unseen natural keys are added, so running the job again on the same inputs adds nothing.
 """
 
@@ -16,6 +16,7 @@ from bakehouse.operators import normalize as n
 from bakehouse.operators import warehouse as w
 from bakehouse.sources.catalog import create_tables, location_for, read_if_exists
 from bakehouse.sources.tables import ShopTables
+from bakehouse.session import materialize
 
 STAR_ORDER = [
     "dim_date",
@@ -70,28 +71,64 @@ def _union_existing(existing: DataFrame | None, new: DataFrame) -> DataFrame:
     return new if existing is None else existing.select(*new.columns).unionByName(new)
 
 
-def star_violations(star: dict[str, DataFrame]) -> DataFrame:
-    """Duplicate keys (surrogate and natural) and orphan references of a star."""
-    dup = k.check_primary_keys({name: (df, STAR_KEYS[name]) for name, df in star.items()})
-    nat = k.check_primary_keys({name: (star[name], cols) for name, cols in NATURAL_KEYS.items()})
-    refs = k.check_references(star, STAR_REFERENCES)
-    as_text = refs.select(
-        F.col("child_table").alias("table_name"),
-        F.col("child_column").alias("key_column"),
-        F.col("value").cast("string").alias("key_value"),
-        F.col("rows").alias("occurrences"),
+def _collisions(new: DataFrame, existing: DataFrame | None, table: str, cols: list[str]) -> DataFrame | None:
+    """New rows whose key is already stored."""
+    if existing is None:
+        return None
+    hits = new.select(*cols).join(existing.select(*cols).distinct(), cols, "left_semi")
+    return hits.groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences")).select(
+        F.lit(table).alias("table_name"),
+        F.lit(",".join(cols)).alias("key_column"),
+        F.concat_ws(",", *[F.col(c).cast("string") for c in cols]).alias("key_value"),
+        "occurrences",
     )
-    return dup.unionByName(nat).unionByName(as_text)
+
+
+def star_violations(
+    new: dict[str, DataFrame], existing: dict[str, DataFrame | None] | None = None
+) -> DataFrame:
+    """Key and reference violations of the star as it would be after appending ``new``.
+
+    Dimensions and bridges are checked whole (stored plus new rows): they are small next to the
+    fact. The fact is checked incrementally - its stored rows passed these checks when they were
+    written - so a load costs in proportion to the facts it adds: new keys must be unique among
+    themselves and unseen in the stored fact, and every new fact must find its dimensions.
+    """
+    existing = existing or {name: None for name in new}
+    whole = {name: _union_existing(existing.get(name), df) for name, df in new.items() if name != "fact_sales"}
+    checks = [
+        k.check_primary_keys({name: (df, STAR_KEYS[name]) for name, df in whole.items()}),
+        k.check_primary_keys({name: (whole[name], cols) for name, cols in NATURAL_KEYS.items()}),
+    ]
+    if "fact_sales" in new:
+        fact_key = STAR_KEYS["fact_sales"]
+        checks.append(k.key_duplicates(new["fact_sales"], "fact_sales", fact_key))
+        hit = _collisions(new["fact_sales"], existing.get("fact_sales"), "fact_sales", fact_key)
+        if hit is not None:
+            checks.append(hit)
+    refs = k.check_references({**whole, **{n: df for n, df in new.items() if n == "fact_sales"}}, STAR_REFERENCES)
+    checks.append(
+        refs.select(
+            F.col("child_table").alias("table_name"),
+            F.col("child_column").alias("key_column"),
+            F.col("value").cast("string").alias("key_value"),
+            F.col("rows").alias("occurrences"),
+        )
+    )
+    out = checks[0]
+    for c in checks[1:]:
+        out = out.unionByName(c)
+    return out
 
 
 def build_warehouse(tables: ShopTables, target: str) -> DataFrame:
-    """Append the star's new rows under ``target`` after checking the whole star; return row counts."""
+    """Append the star's new rows under ``target`` once they pass the checks; return row counts."""
     spark = tables.spark
     existing = {name: read_if_exists(spark, f"{target}/{name}") for name in STAR_ORDER}
 
     customers = n.customers(tables.shoppers, tables.name_genders)
     addresses = n.customer_addresses(tables.shoppers)
-    feedback = n.feedback(tables.reviews).checkpoint(eager=True)
+    feedback = n.feedback(tables.reviews).transform(materialize)
     products = n.products(tables.products)
 
     new: dict[str, DataFrame] = {
@@ -121,10 +158,9 @@ def build_warehouse(tables: ShopTables, target: str) -> DataFrame:
         old = existing[name]
         new[name] = df if old is None else df.join(old.select(*STAR_KEYS[name]), STAR_KEYS[name], "left_anti")
     # Materialise every new row once: checks and writes then read the same data.
-    new = {name: df.checkpoint(eager=True) for name, df in new.items()}
-    full = {name: _union_existing(existing[name], new[name]) for name in STAR_ORDER}
+    new = {name: df.transform(materialize) for name, df in new.items()}
 
-    violations = star_violations(full)
+    violations = star_violations(new, existing)
     if not violations.isEmpty():
         raise StarViolation(f"star not written: {violations.limit(20).collect()}")
     for name in STAR_ORDER:

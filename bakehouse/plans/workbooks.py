@@ -17,6 +17,7 @@ from bakehouse.operators import normalize as n
 from bakehouse.sources import workbook as wb
 from bakehouse.sources.catalog import location_for
 from bakehouse.sources.tables import ShopTables
+from bakehouse.session import materialize
 
 # Sheet position -> {header name: (column, type)}; header names are the shop's, misspelling included.
 SHEET_COLUMNS: dict[int, dict[str, tuple[str, str]]] = {
@@ -129,10 +130,13 @@ def first_workbook(df: DataFrame, id_col: str) -> DataFrame:
 
 def normalised_tables(rows: DataFrame, lexicon: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """The eleven tables from cell rows, and the quarantined sheets (workbook, sheet_index, sheet_name)."""
-    headers = wb.header_rows(rows)
-    quarantined = wb.header_errors(rows)
+    # Headers and the quarantine list are one row per sheet; the data rows are the table once.
+    # Materialising them keeps every table's plan short instead of repeating header detection.
+    headers = wb.header_rows(rows).transform(materialize)
+    quarantined = wb.header_errors(rows).transform(materialize)
     good = rows.join(quarantined.select("workbook").distinct(), "workbook", "left_anti")
-    sheet = {i: wb.sheet_data(good, headers, i, cols) for i, cols in SHEET_COLUMNS.items()}
+    data = wb.data_rows(good, headers).transform(materialize)
+    sheet = {i: wb.typed_sheet(data, i, cols) for i, cols in SHEET_COLUMNS.items()}
 
     products_sheet = first_workbook(sheet[1], "product_id")
     ingredient_sheet = first_workbook(sheet[2], "ingredient_id")
@@ -165,8 +169,8 @@ def load_workbooks(rows: DataFrame, lexicon: DataFrame, target: str) -> DataFram
     naming no catalogue product) are written to ``load_violations`` for follow-up.
     """
     tables, quarantined = normalised_tables(rows, lexicon)
-    staged = {name: df.checkpoint(eager=True) for name, df in tables.items()}
-    dup_keys = k.check_primary_keys({name: (staged[name], key) for name, key in _KEYS.items()}).checkpoint(eager=True)
+    staged = {name: df.transform(materialize) for name, df in tables.items()}
+    dup_keys = k.check_primary_keys({name: (staged[name], key) for name, key in _KEYS.items()}).transform(materialize)
     if not dup_keys.isEmpty():
         raise ValueError(f"duplicate keys in the workbook load: {dup_keys.limit(20).collect()}")
     orphan_refs = k.check_references(staged, _REFERENCES)

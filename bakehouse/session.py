@@ -7,10 +7,9 @@ local-mode session without it gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session of this package wants: adaptive execution (runtime broadcast
 # decisions by measured size, skew-join splitting, partition coalescing), UTC dates, and
@@ -80,13 +79,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint folder for one job's intermediate output."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
-
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """A new, unused location under the checkpoint folder for one intermediate table."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The checkpoint files go to the shared ``spark.checkpoint.dir``, so losing an executor later
+    does not lose them. Spark writes a checkpoint with a second job over the same data, so the
+    input is persisted first and released once the checkpoint is written: it is computed once.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()

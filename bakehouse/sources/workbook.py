@@ -67,7 +67,11 @@ def _cell_text(cell, shared: list[str]) -> str:
 
 
 def decode_xlsx(path: str, content: bytes) -> list[tuple]:
-    """Rows of every sheet of one ``.xlsx`` file, in workbook order; sparse cells become ''."""
+    """Rows of every sheet of one ``.xlsx`` file, in workbook order.
+
+    A row spans up to its last cell element; cells missing before it become empty strings, and
+    rows missing from the file are blank rows (empty arrays).
+    """
     rows: list[tuple] = []
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         names = set(z.namelist())
@@ -94,10 +98,7 @@ def decode_xlsx(path: str, content: bytes) -> list[tuple]:
                     ref = cell.get("r")
                     cells[_column_number(ref) if ref else pos] = _cell_text(cell, shared)
                 width = max(cells) + 1 if cells else 0
-                values = [cells.get(i, "") for i in range(width)]
-                while values and values[-1] == "":
-                    values.pop()
-                rows.append((path, index, sheet.get("name"), r, values))
+                rows.append((path, index, sheet.get("name"), r, [cells.get(i, "") for i in range(width)]))
                 next_row = r + 1
     return rows
 
@@ -171,20 +172,30 @@ def typed_cell(c: Column, dtype: str) -> Column:
     return c
 
 
-def sheet_data(rows: DataFrame, headers: DataFrame, sheet_index: int, columns: dict[str, tuple[str, str]]) -> DataFrame:
+def data_rows(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """Rows below each sheet's header that hold at least one non-empty cell, with the header."""
+    h = headers.select("workbook", "sheet_index", "header_row", "header")
+    return (
+        rows.join(h, ["workbook", "sheet_index"])
+        .filter((F.col("row_index") > F.col("header_row")) & F.exists("cells", lambda x: x != ""))
+        .select("workbook", "sheet_index", "row_index", "cells", "header")
+    )
+
+
+def typed_sheet(data: DataFrame, sheet_index: int, columns: dict[str, tuple[str, str]]) -> DataFrame:
     """Typed data rows of one sheet position across workbooks.
 
-    Rows after the header with at least one non-empty cell; ``columns`` maps a header name to
-    (target column, type). A header name missing from a workbook gives a null column.
+    ``columns`` maps a header name to (target column, type); a header name missing from a
+    workbook gives a null column.
     """
-    h = headers.filter(F.col("sheet_index") == sheet_index).select("workbook", "sheet_index", "header_row", "header")
-    data = rows.filter(F.col("sheet_index") == sheet_index).join(h, ["workbook", "sheet_index"])
-    data = data.filter(
-        (F.col("row_index") > F.col("header_row")) & F.exists("cells", lambda x: x != "")
-    )
     cols = [F.col("workbook"), F.col("row_index")]
     for name, (target, dtype) in columns.items():
         pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
         cell = F.when(pos > 0, F.try_element_at(F.col("cells"), pos))
         cols.append(typed_cell(cell, dtype).alias(target))
-    return data.select(*cols)
+    return data.filter(F.col("sheet_index") == sheet_index).select(*cols)
+
+
+def sheet_data(rows: DataFrame, headers: DataFrame, sheet_index: int, columns: dict[str, tuple[str, str]]) -> DataFrame:
+    """Typed data rows of one sheet position: ``data_rows`` then ``typed_sheet``."""
+    return typed_sheet(data_rows(rows.filter(F.col("sheet_index") == sheet_index), headers), sheet_index, columns)

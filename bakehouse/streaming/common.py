@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bakehouse.sources.catalog import read_if_exists
+from bakehouse.session import materialize
 
 
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,7 +57,7 @@ def upsert_partitions(
         touched = batch.select(partition_col).distinct()
         old = stored.join(touched, partition_col, "left_semi").withColumn("_batch", F.lit(0))
         incoming = old.unionByName(incoming, allowMissingColumns=True)
-    merged = merge(incoming).drop("_batch").checkpoint(eager=True)
+    merged = merge(incoming).drop("_batch").transform(materialize)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

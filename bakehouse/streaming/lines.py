@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bakehouse.plans.dumps import DUMP_TABLE_NAMES, dump_table_counts
 from bakehouse.sources import dump
 from bakehouse.streaming.common import run_until_caught_up, table_stream
+from bakehouse.session import materialize
 
 
 def product_units_stream(lines: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def stream_dump_ingest(
     """
 
     def ingest(batch: DataFrame, _batch_id: int) -> None:
-        split = dump.split_tuples(dump.insert_tuples(batch)).checkpoint(eager=True)
+        split = dump.split_tuples(dump.insert_tuples(batch)).transform(materialize)
         outputs = {name: dump.typed_rows(split, table) for table, name in DUMP_TABLE_NAMES.items()}
         outputs["dump_rejects"] = dump.rejects(split)
         for name, df in outputs.items():

@@ -13,6 +13,7 @@ D = Decimal
 
 @pytest.fixture(scope="module")
 def shop(spark):
+    """A made-up shop: eight sales, nine item lines and five catalogue products."""
     t = dt.datetime(2024, 12, 31, 12, 0)
     purchases = spark.createDataFrame(
         [

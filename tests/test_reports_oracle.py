@@ -53,3 +53,17 @@ def test_report_matches_reference(spark, request, name, which):
     # Ties in the ordering keys make order comparison ambiguous only for equal keys, which
     # the ordered queries break explicitly.
     assert_matches(df, data_dir, reference_sql(name), ordered=name in ORDERED)
+
+
+def test_period_reports_sum_to_the_average_ticket_revenue(spark, small_dir):
+    total = p.average_ticket(spark, small_dir).first().revenue
+    for name in ("revenue_by_month", "revenue_by_quarter", "revenue_by_weekday", "revenue_by_year_month"):
+        assert sum(r.revenue for r in getattr(p, name)(spark, small_dir).collect()) == total
+    daily = sum(r.revenue for r in p.daily_revenue(spark, small_dir).collect())
+    undated = sum(r.revenue for r in p.revenue_by_month(spark, small_dir).collect() if r.month is None)
+    assert daily + undated == total
+
+
+def test_revenue_shares_sum_to_100(spark, small_dir):
+    shares = [r.revenue_share for r in p.product_ranking(spark, small_dir).collect()]
+    assert abs(sum(shares) - 100.0) < 1e-6

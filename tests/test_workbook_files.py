@@ -103,12 +103,10 @@ def test_sheet_rows_round_trip_through_xlsx(spark, small_dir):
     rows = [r for r in cells.filter(cells.workbook == first).collect()]
     sheets = {}
     for r in rows:
-        sheets.setdefault((r.sheet_index, r.sheet_name), {})[r.row_index] = ["!" + c if c else None for c in r.cells]
+        sheets.setdefault((r.sheet_index, r.sheet_name), {})[r.row_index] = ["!" + c for c in r.cells]
     folder = tempfile.mkdtemp(prefix="uploads-")
     write_xlsx(f"{folder}/book.xlsx", [(name, body) for (_, name), body in sorted(sheets.items())])
     back = read_workbooks(spark, folder).collect()
     got = sorted((r.sheet_index, r.row_index, list(r.cells)) for r in back)
     expected = sorted((r.sheet_index, r.row_index, list(r.cells)) for r in rows)
-    # Trailing empty cells are not stored in a worksheet; blank rows still appear.
-    strip = [(s, i, c[: max([k + 1 for k, v in enumerate(c) if v] or [0])]) for s, i, c in expected]
-    assert got == strip
+    assert got == expected

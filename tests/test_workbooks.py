@@ -23,6 +23,7 @@ def _sheet(workbook, index, name, rows):
 
 
 def _workbook(path, customer_header="id_cliente", sales_rows=None):
+    """Cells of one workbook; the names, tax ids and sales are made up for the test."""
     title = ["Relatório"]  # title rows above the header, as the shop's exports have
     rows = []
     rows += _sheet(path, 0, "tipos", [title, [], ["id_tipo_produto", "descricao"], ["1", "Clássico"]])
