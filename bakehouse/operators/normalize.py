@@ -52,17 +52,42 @@ def customers(sheet: DataFrame, lexicon: DataFrame) -> DataFrame:
     return infer_gender(flat, "name", lexicon).select("customer_id", "name", "tax_id", "gender", "birth_date")
 
 
-def customer_addresses(sheet: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """One row per sheet row; an incomplete location becomes the shop's default location."""
-    repaired = fill_together(
-        sheet.select("customer_id", "street", "number", "complement", "district", "city", "state", "postal_code"),
+# Address ids number addresses in this order.
+ADDRESS_ORDER = ["customer_id", "street", "number", "complement", "district", "city", "state", "postal_code"]
+
+
+def repaired_addresses(sheet: DataFrame) -> DataFrame:
+    """Address columns of the customer sheet; an incomplete location becomes the shop's default."""
+    return fill_together(
+        sheet.select(*ADDRESS_ORDER),
         {"city": DEFAULT_CITY, "state": DEFAULT_STATE, "postal_code": DEFAULT_POSTAL_CODE},
     )
-    order = ["customer_id", "street", "number", "complement", "district", "city", "state", "postal_code"]
-    keyed = assign_keys(repaired, "address_id", order)
+
+
+def customer_addresses(sheet: DataFrame) -> DataFrame:
+    """One row per sheet row, repaired, numbered in address order (copies consecutively)."""
+    keyed = assign_keys(repaired_addresses(sheet), "address_id", ADDRESS_ORDER)
     return keyed.select(*[c for c, _ in ADDRESS_COLUMNS])
 
 
+def first_addresses(sheet: DataFrame) -> DataFrame:
+    """City and state of each customer's first address (the one with the lowest address id).
+
+    Address ids follow ``ADDRESS_ORDER`` with the customer id first, so the first address is the
+    least (street, number, ...) tuple of the customer's rows, nulls first: one aggregation, no
+    numbering needed.
+    """
+    rest = ADDRESS_ORDER[1:]
+    order = F.struct(*[x for c in rest for x in (F.col(c).isNotNull().alias(f"_{c}_set"), F.col(c))])
+    pick = F.min_by(F.struct("city", "state"), order)
+    return (
+        repaired_addresses(sheet)
+        .groupBy("customer_id")
+        .agg(pick.alias("_a"))
+        .select("customer_id", "_a.city", "_a.state")
+    )
+
+
 def suppliers(sheet: DataFrame) -> DataFrame:
     """Supplier rows as written; a missing city or state becomes Recife, PE."""
     repaired = fill_together(sheet, {"city": DEFAULT_CITY, "state": DEFAULT_STATE})

@@ -35,15 +35,12 @@ def dim_date(sales: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     return cal.select(*DIM_DATE_COLUMNS)
 
 
-def first_address(addresses: DataFrame) -> DataFrame:
-    """City and state of each customer's lowest address id."""
-    pick = F.min_by(F.struct("city", "state"), F.col("address_id"))
-    return addresses.groupBy("customer_id").agg(pick.alias("_a")).select("customer_id", "_a.city", "_a.state")
+def dim_customer(customers: DataFrame, first_addresses: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Customers that have an address, with the city and state of their first address.
 
-
-def dim_customer(customers: DataFrame, addresses: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Customers that have an address, with the city and state of their first address."""
-    joined = customers.join(first_address(addresses), "customer_id", "inner")
+    ``first_addresses`` holds (customer_id, city, state) of each customer's first address.
+    """
+    joined = customers.join(first_addresses, "customer_id", "inner")
     keyed = assign_keys(
         joined,
         "customer_key",

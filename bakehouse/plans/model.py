@@ -75,7 +75,8 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return w.dim_customer(customers_table(spark, data_dir), customer_addresses(spark, data_dir))
+    t = ShopTables(spark, data_dir)
+    return w.dim_customer(n.customers(t.shoppers, t.name_genders), n.first_addresses(t.shoppers))
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,17 +106,25 @@ def bridge_ingredient_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     return w.bridge_ingredient_supplier(t.ingredient_sources, dim_ingredient(spark, data_dir), dim_supplier(spark, data_dir))
 
 
-def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def _fact_with_dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sales fact together with the date and product dimensions it was keyed with."""
     t = ShopTables(spark, data_dir)
     fb = feedback_table(spark, data_dir)
-    return w.fact_sales(
+    d_date = dim_date(spark, data_dir)
+    d_product = dim_product(spark, data_dir)
+    fact = w.fact_sales(
         w.fact_lines(t.purchases, t.purchase_lines, t.products),
         fb,
-        dim_date(spark, data_dir),
+        d_date,
         dim_customer(spark, data_dir),
-        dim_product(spark, data_dir),
+        d_product,
         w.dim_feedback(fb),
     )
+    return fact, d_date, d_product
+
+
+def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fact_with_dimensions(spark, data_dir)[0]
 
 
 def incremental_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +141,9 @@ def incremental_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_revenue_by_quarter_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star query: fact units and line totals per year, quarter and product type."""
-    fact = fact_sales(spark, data_dir)
-    dd = dim_date(spark, data_dir).select("date_key", "year", "quarter")
-    dp = dim_product(spark, data_dir).select("product_key", "type_name")
+    fact, d_date, d_product = _fact_with_dimensions(spark, data_dir)
+    dd = d_date.select("date_key", "year", "quarter")
+    dp = d_product.select("product_key", "type_name")
     return (
         fact.join(dd, "date_key")
         .join(dp, "product_key")

@@ -127,13 +127,12 @@ def build_warehouse(tables: ShopTables, target: str) -> DataFrame:
     existing = {name: read_if_exists(spark, f"{target}/{name}") for name in STAR_ORDER}
 
     customers = n.customers(tables.shoppers, tables.name_genders)
-    addresses = n.customer_addresses(tables.shoppers)
     feedback = n.feedback(tables.reviews).transform(materialize)
     products = n.products(tables.products)
 
     new: dict[str, DataFrame] = {
         "dim_date": w.dim_date(n.sales(tables.purchases), existing["dim_date"]),
-        "dim_customer": w.dim_customer(customers, addresses, existing["dim_customer"]),
+        "dim_customer": w.dim_customer(customers, n.first_addresses(tables.shoppers), existing["dim_customer"]),
         "dim_product": w.dim_product(products, n.product_types(tables.product_kinds), existing["dim_product"]),
         "dim_ingredient": w.dim_ingredient(n.ingredients(tables.ingredient_sources), existing["dim_ingredient"]),
         "dim_supplier": w.dim_supplier(n.suppliers(tables.providers), existing["dim_supplier"]),
