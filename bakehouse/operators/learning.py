@@ -34,9 +34,9 @@ def review_pipeline() -> Pipeline:
     words = RegexTokenizer(inputCol="comment", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
     pairs = NGram(n=2, inputCol="words", outputCol="pairs")
     merge = SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__")
-    tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 18)
+    tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 15)
     idf = IDF(inputCol="tf", outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001, family="multinomial")
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.001, family="multinomial")
     return Pipeline(stages=[words, pairs, merge, tf, idf, lr])
 
 
