@@ -161,20 +161,36 @@ def normalised_tables(rows: DataFrame, lexicon: DataFrame) -> tuple[dict[str, Da
     return tables, quarantined
 
 
+def load_violations(staged: dict[str, DataFrame]) -> DataFrame:
+    """Duplicate primary keys and orphan references of the loaded tables, in one report."""
+    dup = k.check_primary_keys({name: (staged[name], key) for name, key in _KEYS.items()}).select(
+        F.lit("duplicate_key").alias("kind"),
+        "table_name",
+        F.col("key_column").alias("column_name"),
+        F.col("key_value").alias("value"),
+        F.col("occurrences").alias("rows"),
+    )
+    orphan = k.check_references(staged, _REFERENCES).select(
+        F.lit("orphan_reference").alias("kind"),
+        F.col("child_table").alias("table_name"),
+        F.col("child_column").alias("column_name"),
+        F.col("value").cast("string").alias("value"),
+        "rows",
+    )
+    return dup.unionByName(orphan)
+
+
 def load_workbooks(rows: DataFrame, lexicon: DataFrame, target: str) -> DataFrame:
     """Write the eleven tables (parents first), the quarantine list and the load's violations.
 
-    Every table is materialised once, then keys and references are checked before anything is
-    written. Duplicate primary keys stop the load; orphan references (such as basket entries
-    naming no catalogue product) are written to ``load_violations`` for follow-up.
+    Every table is materialised once and checked for duplicate keys and orphan references
+    before anything is written; the findings (for example basket entries naming no catalogue
+    product, or an id repeated inside one sheet) go to ``load_violations`` for follow-up, while
+    workbooks missing a header are kept out entirely and listed in ``quarantine``.
     """
     tables, quarantined = normalised_tables(rows, lexicon)
     staged = {name: df.transform(materialize) for name, df in tables.items()}
-    dup_keys = k.check_primary_keys({name: (staged[name], key) for name, key in _KEYS.items()}).transform(materialize)
-    if not dup_keys.isEmpty():
-        raise ValueError(f"duplicate keys in the workbook load: {dup_keys.limit(20).collect()}")
-    orphan_refs = k.check_references(staged, _REFERENCES)
-    orphan_refs.write.mode("overwrite").parquet(f"{target}/load_violations")
+    load_violations(staged).write.mode("overwrite").parquet(f"{target}/load_violations")
     quarantined.write.mode("overwrite").parquet(f"{target}/quarantine")
     for name in TABLE_ORDER:
         staged[name].write.mode("overwrite").parquet(f"{target}/{name}")

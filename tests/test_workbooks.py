@@ -65,3 +65,17 @@ def test_workbook_load_builds_tables_and_quarantines(spark):
     assert [(a.city, a.state, a.postal_code) for a in addr] == [("Recife", "PE", "00000-000")]
     supp = spark.read.parquet(f"{target}/suppliers").collect()
     assert [(s.city, s.state) for s in supp] == [("Recife", "PE")]
+
+
+def test_duplicate_ids_inside_a_sheet_are_reported_not_fatal(spark):
+    rows = _workbook("a/first.xlsx")
+    # The same product id twice on one product sheet, with different names.
+    rows += [("a/first.xlsx", 1, "produtos", 7, ["1", "1", "Oat Bar", "11"])]
+    cells = spark.createDataFrame(rows, CELL_SCHEMA)
+    lexicon = spark.createDataFrame([("joana", "feminino")], "first_name string, gender string")
+    target = tempfile.mkdtemp(prefix="workbooks-")
+    counts = {r.table_name: r.rows for r in p.load_workbooks(cells, lexicon, target).collect()}
+    assert counts["products"] == 3
+    found = [(r.kind, r.table_name, r.value, r.rows) for r in spark.read.parquet(f"{target}/load_violations").collect()]
+    assert ("duplicate_key", "products", "1", 2) in found
+    assert any(kind == "orphan_reference" and table == "sale_items" for kind, table, _, _ in found) is False
