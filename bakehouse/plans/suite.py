@@ -7,6 +7,8 @@ under the target folder. The job returns one row per written report with its row
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from bakehouse.operators import reports as r
 from bakehouse.operators import sales as s
 from bakehouse.sources.catalog import location_for
 from bakehouse.sources.tables import ShopTables
-from bakehouse.session import materialize
+from bakehouse.session import in_parallel, materialize
 
 
 def report_frames(purchases: DataFrame, lines: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
@@ -53,8 +55,10 @@ def report_frames(purchases: DataFrame, lines: DataFrame, products: DataFrame) -
 def run_report_suite(tables: ShopTables, target: str) -> DataFrame:
     spark = tables.spark
     frames = report_frames(tables.purchases, tables.purchase_lines, tables.products)
-    for name, df in frames.items():
-        df.write.mode("overwrite").parquet(f"{target}/{name}")
+    def write(name: str) -> None:
+        frames[name].write.mode("overwrite").parquet(f"{target}/{name}")
+
+    in_parallel({name: partial(write, name) for name in frames})
     counts = [
         spark.read.parquet(f"{target}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), "rows"

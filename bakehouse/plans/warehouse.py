@@ -8,6 +8,8 @@ only unseen natural keys are added, so running the job again on the same inputs
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from bakehouse.operators import normalize as n
 from bakehouse.operators import warehouse as w
 from bakehouse.sources.catalog import create_tables, location_for, read_if_exists
 from bakehouse.sources.tables import ShopTables
-from bakehouse.session import materialize
+from bakehouse.session import in_parallel, materialize
 
 STAR_ORDER = [
     "dim_date",
@@ -130,14 +132,23 @@ def build_warehouse(tables: ShopTables, target: str) -> DataFrame:
     feedback = n.feedback(tables.reviews).transform(materialize)
     products = n.products(tables.products)
 
-    new: dict[str, DataFrame] = {
-        "dim_date": w.dim_date(n.sales(tables.purchases), existing["dim_date"]),
-        "dim_customer": w.dim_customer(customers, n.first_addresses(tables.shoppers), existing["dim_customer"]),
-        "dim_product": w.dim_product(products, n.product_types(tables.product_kinds), existing["dim_product"]),
-        "dim_ingredient": w.dim_ingredient(n.ingredients(tables.ingredient_sources), existing["dim_ingredient"]),
-        "dim_supplier": w.dim_supplier(n.suppliers(tables.providers), existing["dim_supplier"]),
-        "dim_feedback": w.dim_feedback(feedback, existing["dim_feedback"]),
-    }
+    # The six dimensions are independent: their key assignments run side by side.
+    new: dict[str, DataFrame] = in_parallel(
+        {
+            "dim_date": lambda: w.dim_date(n.sales(tables.purchases), existing["dim_date"]),
+            "dim_customer": lambda: w.dim_customer(
+                customers, n.first_addresses(tables.shoppers), existing["dim_customer"]
+            ),
+            "dim_product": lambda: w.dim_product(
+                products, n.product_types(tables.product_kinds), existing["dim_product"]
+            ),
+            "dim_ingredient": lambda: w.dim_ingredient(
+                n.ingredients(tables.ingredient_sources), existing["dim_ingredient"]
+            ),
+            "dim_supplier": lambda: w.dim_supplier(n.suppliers(tables.providers), existing["dim_supplier"]),
+            "dim_feedback": lambda: w.dim_feedback(feedback, existing["dim_feedback"]),
+        }
+    )
     full = {name: _union_existing(existing[name], df) for name, df in new.items()}
     bridges_and_fact = {
         "bridge_product_ingredient": w.bridge_product_ingredient(tables.recipe_links, full["dim_product"], full["dim_ingredient"]),
@@ -157,13 +168,17 @@ def build_warehouse(tables: ShopTables, target: str) -> DataFrame:
         old = existing[name]
         new[name] = df if old is None else df.join(old.select(*STAR_KEYS[name]), STAR_KEYS[name], "left_anti")
     # Materialise every new row once: checks and writes then read the same data.
-    new = {name: df.transform(materialize) for name, df in new.items()}
+    new = in_parallel({name: partial(materialize, df) for name, df in new.items()})
 
     violations = star_violations(new, existing)
     if not violations.isEmpty():
         raise StarViolation(f"star not written: {violations.limit(20).collect()}")
-    for name in STAR_ORDER:
+    def append(name: str) -> None:
         new[name].write.mode("append").parquet(f"{target}/{name}")
+
+    # Dimensions first, then bridges, then the fact; tables of one level are written together.
+    for level in (STAR_ORDER[:6], STAR_ORDER[6:8], STAR_ORDER[8:]):
+        in_parallel({name: partial(append, name) for name in level})
     counts = [
         spark.read.parquet(f"{target}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows"

@@ -9,6 +9,8 @@ repeated id keeps the rows of the least workbook path.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from bakehouse.operators import normalize as n
 from bakehouse.sources import workbook as wb
 from bakehouse.sources.catalog import location_for
 from bakehouse.sources.tables import ShopTables
-from bakehouse.session import materialize
+from bakehouse.session import in_parallel, materialize
 
 # Sheet position -> {header name: (column, type)}; header names are the shop's, misspelling included.
 SHEET_COLUMNS: dict[int, dict[str, tuple[str, str]]] = {
@@ -83,6 +85,13 @@ TABLE_ORDER = [
     "sale_items",
 ]
 
+# Write levels: every table's parents are in an earlier level.
+WRITE_LEVELS = [
+    ["product_types", "ingredients", "suppliers", "customers"],
+    ["products", "supplier_addresses", "supplier_ingredients", "customer_addresses", "sales"],
+    ["feedback", "sale_items"],
+]
+
 _KEYS = {
     "product_types": "product_type_id",
     "products": "product_id",
@@ -189,11 +198,15 @@ def load_workbooks(rows: DataFrame, lexicon: DataFrame, target: str) -> DataFram
     workbooks missing a header are kept out entirely and listed in ``quarantine``.
     """
     tables, quarantined = normalised_tables(rows, lexicon)
-    staged = {name: df.transform(materialize) for name, df in tables.items()}
+    staged = in_parallel({name: partial(materialize, df) for name, df in tables.items()})
     load_violations(staged).write.mode("overwrite").parquet(f"{target}/load_violations")
     quarantined.write.mode("overwrite").parquet(f"{target}/quarantine")
-    for name in TABLE_ORDER:
+    def write(name: str) -> None:
         staged[name].write.mode("overwrite").parquet(f"{target}/{name}")
+
+    # Parents before children: each level is written once the previous one is complete.
+    for level in WRITE_LEVELS:
+        in_parallel({name: partial(write, name) for name in level})
     spark = rows.sparkSession
     counts = [
         spark.read.parquet(f"{target}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(

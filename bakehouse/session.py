@@ -100,3 +100,17 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
         return kept.checkpoint(eager=True)
     finally:
         kept.unpersist()
+
+
+def in_parallel(tasks: dict, max_workers: int = 8) -> dict:
+    """Run independent driver-side steps (each submitting its own Spark jobs) concurrently.
+
+    Spark schedules jobs from several driver threads side by side, so small independent jobs
+    share the executors instead of queueing. Returns each task's result under its name; the
+    first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
