@@ -53,3 +53,29 @@ def test_report_suite_writes_every_report(spark, small_dir):
     assert len(counts) == 15
     assert counts["r3_average_ticket"] == 1
     assert counts["r5_product_ranking"] == ShopTables(spark, small_dir).products.count()
+
+
+def test_warehouse_grows_with_new_loads_and_keeps_keys(spark, odd_dir):
+    from bakehouse.sources.tables import SHOP_TABLES
+
+    # The first load sees only the sale rows loaded before 2024; the second sees all of them.
+    early = tempfile.mkdtemp(prefix="early-")
+    for name in SHOP_TABLES:
+        df = spark.read.parquet(f"{odd_dir}/{name}.parquet")
+        if name == "purchases":
+            df = df.filter(F.col("loaded_at") < F.lit("2024-01-01 00:00:00").cast("timestamp"))
+        df.write.parquet(f"{early}/{name}.parquet")
+    target = tempfile.mkdtemp(prefix="star-")
+    wh.build_warehouse(ShopTables(spark, early), target)
+    before = {name: _rows(spark.read.parquet(f"{target}/{name}")) for name in ("dim_date", "dim_customer", "fact_sales")}
+    wh.build_warehouse(ShopTables(spark, odd_dir), target)
+    after = {name: _rows(spark.read.parquet(f"{target}/{name}")) for name in ("dim_date", "dim_customer", "fact_sales")}
+    for name in before:
+        assert set(before[name]) <= set(after[name]), f"{name} lost or changed stored rows"
+    dates_before = {r[1]: r[0] for r in before["dim_date"]}
+    dates_after = {r[1]: r[0] for r in after["dim_date"]}
+    assert all(dates_after[d] == k for d, k in dates_before.items())
+    new_keys = sorted(k for d, k in dates_after.items() if d not in dates_before)
+    assert new_keys == list(range(len(dates_before) + 1, len(dates_after) + 1))
+    keys = [r[0] for r in after["dim_date"]]
+    assert len(keys) == len(set(keys))
