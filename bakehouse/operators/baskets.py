@@ -58,7 +58,9 @@ def frequent_product_sets(
         minConfidence=1.0,
         numPartitions=partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
     ).fit(baskets)
-    sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("support"))
+    sets = model.freqItemsets.select(
+        F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("support")
+    )
     return sets.filter(
         (F.size("items") >= 2) & (F.col("support") * 1000 >= F.lit(support_per_mille) * F.lit(n_sales))
     ).select("items", F.size("items").cast("int").alias("size"), "support")

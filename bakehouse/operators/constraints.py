@@ -71,7 +71,10 @@ class Reference:
 
 def check_references(tables: dict[str, DataFrame], refs: list[Reference]) -> DataFrame:
     return _union(
-        [orphans(tables[r.child_table], r.child_table, r.child_col, tables[r.parent_table], r.parent_col) for r in refs]
+        [
+            orphans(tables[r.child_table], r.child_table, r.child_col, tables[r.parent_table], r.parent_col)
+            for r in refs
+        ]
     )
 
 

@@ -33,7 +33,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every strictly larger neighbour of a node to the node's least neighbourhood member."""
     sym = _both_ways(edges)
     least = sym.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-    return _canonical(sym.join(least, "a").filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b")))
+    larger = sym.join(least, "a").filter(F.col("b") > F.col("a"))
+    return _canonical(larger.select(F.col("b").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -83,7 +84,8 @@ def identity_groups(shoppers: DataFrame) -> DataFrame:
     tax_key = F.when((F.length(tax) == 11) & (tax != "00000000000"), tax)
     name = collapse_spaces_lower("name")
     postal = digits_only("postal_code")
-    name_key = F.when(F.col("name").isNotNull() & F.col("postal_code").isNotNull(), F.concat_ws("\u0000", name, postal))
+    both = F.col("name").isNotNull() & F.col("postal_code").isNotNull()
+    name_key = F.when(both, F.concat_ws("\u0000", name, postal))
     people = shoppers.filter(F.col("customer_id").isNotNull())
     edges = _key_edges(people, F.concat(F.lit("t:"), tax_key)).unionByName(
         _key_edges(people, F.concat(F.lit("n:"), name_key))

@@ -63,7 +63,7 @@ def assign_keys(
         distinct = df.withColumn("_copies", F.lit(1).cast("bigint"))
     else:
         distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    tagged = distinct.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id()).transform(materialize)
+    tagged = materialize(distinct.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id()))
     sizes = tagged.groupBy("_bucket").agg(F.sum("_copies").alias("_rows"))
     # One row per bucket: a window without partitioning is bounded by the bucket count.
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -36,7 +36,9 @@ def review_pipeline() -> Pipeline:
     merge = SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__")
     tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 15)
     idf = IDF(inputCol="tf", outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.001, family="multinomial")
+    lr = LogisticRegression(
+        featuresCol="features", labelCol="label", maxIter=25, regParam=0.001, family="multinomial"
+    )
     return Pipeline(stages=[words, pairs, merge, tf, idf, lr])
 
 
@@ -50,7 +52,8 @@ def classify_reviews(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     """Predicted sentiment of every commented review, whatever its rating; repeats kept."""
     names = F.array(*[F.lit(s) for s in SENTIMENTS])
     scored = model.transform(commented(reviews).select("sale_id", "comment"))
-    return scored.select("sale_id", "comment", F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted_class"))
+    predicted = F.element_at(names, F.col("prediction").cast("int") + 1)
+    return scored.select("sale_id", "comment", predicted.alias("predicted_class"))
 
 
 # ---------------------------------------------------------------- gender from first names
@@ -61,7 +64,9 @@ GENDERS = ("masculino", "feminino")
 def name_pipeline() -> Pipeline:
     """Character 1- to 3-grams of the first name framed by ``^`` and ``$``."""
     frame = SQLTransformer(statement="SELECT *, concat('^', first_name, '$') AS framed FROM __THIS__")
-    chars = RegexTokenizer(inputCol="framed", outputCol="chars", pattern="", gaps=True, toLowercase=True, minTokenLength=1)
+    chars = RegexTokenizer(
+        inputCol="framed", outputCol="chars", pattern="", gaps=True, toLowercase=True, minTokenLength=1
+    )
     bi = NGram(n=2, inputCol="chars", outputCol="bi")
     tri = NGram(n=3, inputCol="chars", outputCol="tri")
     merge = SQLTransformer(statement="SELECT *, concat(chars, bi, tri) AS grams FROM __THIS__")

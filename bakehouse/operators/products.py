@@ -29,7 +29,8 @@ def units_by_ingredient(billed_lines: DataFrame, recipe_links: DataFrame, ingred
         .groupBy("ingredient_id")
         .agg(F.count(F.lit(1)).alias("products"), F.sum("units").cast("bigint").alias("units"))
     )
-    return per_ingredient.join(names, "ingredient_id", "left").select("ingredient_id", "ingredient_name", "products", "units")
+    named = per_ingredient.join(names, "ingredient_id", "left")
+    return named.select("ingredient_id", "ingredient_name", "products", "units")
 
 
 def supplier_revenue_exposure(

@@ -324,7 +324,10 @@ def billed_extremes(above: DataFrame) -> DataFrame:
 
 def load_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """Unfiltered row count of each named input table."""
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name, df in tables.items()]
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        for name, df in tables.items()
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

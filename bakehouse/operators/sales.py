@@ -64,7 +64,9 @@ def billed_items(purchases: DataFrame, lines: DataFrame) -> DataFrame:
     return distinct_lines(lines).join(billed, "sale_id", "left_semi").select(*LINE_COLUMNS)
 
 
-def billed_lines_with_sale(purchases: DataFrame, lines: DataFrame, sale_cols: tuple[str, ...] = ("sale_date",)) -> DataFrame:
+def billed_lines_with_sale(
+    purchases: DataFrame, lines: DataFrame, sale_cols: tuple[str, ...] = ("sale_date",)
+) -> DataFrame:
     """Distinct lines of billed sales joined to chosen columns of their sale."""
     billed = billed_sales(purchases).select("sale_id", *sale_cols)
     return distinct_lines(lines).join(billed, "sale_id", "inner")

@@ -29,7 +29,9 @@ def units_by_ingredient(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_revenue_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed item revenue of the products depending on each supplier's ingredients."""
     t = ShopTables(spark, data_dir)
-    return pr.supplier_revenue_exposure(_billed_lines(t), t.products, t.recipe_links, t.ingredient_sources, t.providers)
+    return pr.supplier_revenue_exposure(
+        _billed_lines(t), t.products, t.recipe_links, t.ingredient_sources, t.providers
+    )
 
 
 def rating_by_product(spark: SparkSession, data_dir: str) -> DataFrame:

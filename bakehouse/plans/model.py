@@ -103,7 +103,9 @@ def bridge_product_ingredient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bridge_ingredient_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     t = ShopTables(spark, data_dir)
-    return w.bridge_ingredient_supplier(t.ingredient_sources, dim_ingredient(spark, data_dir), dim_supplier(spark, data_dir))
+    return w.bridge_ingredient_supplier(
+        t.ingredient_sources, dim_ingredient(spark, data_dir), dim_supplier(spark, data_dir)
+    )
 
 
 def _fact_with_dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -133,7 +135,7 @@ def incremental_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     The second load appends only dates the first did not have, after its largest key.
     """
     purchases = ShopTables(spark, data_dir).purchases
-    cutoff = F.lit("2024-01-01 00:00:00").cast("timestamp")
+    cutoff = F.lit("2024-01-01T00:00:00Z").cast("timestamp")  # an instant, whatever the session time zone
     first = w.dim_date(n.sales(purchases.filter(F.col("loaded_at") < cutoff)))
     added = w.dim_date(n.sales(purchases), existing=first)
     return first.unionByName(added)
@@ -217,7 +219,10 @@ def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
                 t.providers,
                 "providers",
                 "supplier_id",
-                {"legal_name_too_long": k.too_long("legal_name", 50), "trade_name_too_long": k.too_long("trade_name", 30)},
+                {
+                    "legal_name_too_long": k.too_long("legal_name", 50),
+                    "trade_name_too_long": k.too_long("trade_name", 30),
+                },
             ),
             (
                 t.shoppers,

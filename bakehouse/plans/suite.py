@@ -22,7 +22,7 @@ from bakehouse.session import in_parallel, materialize
 def report_frames(purchases: DataFrame, lines: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
     """Every report of the suite, keyed by report and part name, over shared checkpoints."""
     billed = s.billed_sales(purchases).transform(materialize)
-    billed_lines = s.distinct_lines(lines).join(billed.select("sale_id", "sale_date"), "sale_id").transform(materialize)
+    billed_lines = materialize(s.distinct_lines(lines).join(billed.select("sale_id", "sale_date"), "sale_id"))
     with_status = s.lines_with_current_status(purchases, lines).transform(materialize)
     by_weekday = r.revenue_by_weekday(billed)
     daily = r.daily_revenue(billed)

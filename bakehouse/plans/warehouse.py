@@ -2,8 +2,9 @@
 
 ``build_warehouse`` derives the star from the shop's tables, checks keys and foreign keys of
 the star it would produce (the fact incrementally, in proportion to the facts added), and only
-then appends, in dependency order: six dimensions, two bridges, the fact. Surrogate keys are assigned by Spark; dimensions already stored keep their keys and
-only unseen natural keys are added, so running the job again on the same inputs adds nothing.
+then appends, in dependency order: six dimensions, two bridges, the fact. Surrogate keys are
+assigned by Spark; dimensions already stored keep their keys and only unseen natural keys are
+added, so running the job again on the same inputs adds nothing.
 """
 
 from __future__ import annotations
@@ -151,7 +152,9 @@ def build_warehouse(tables: ShopTables, target: str) -> DataFrame:
     )
     full = {name: _union_existing(existing[name], df) for name, df in new.items()}
     bridges_and_fact = {
-        "bridge_product_ingredient": w.bridge_product_ingredient(tables.recipe_links, full["dim_product"], full["dim_ingredient"]),
+        "bridge_product_ingredient": w.bridge_product_ingredient(
+            tables.recipe_links, full["dim_product"], full["dim_ingredient"]
+        ),
         "bridge_ingredient_supplier": w.bridge_ingredient_supplier(
             tables.ingredient_sources, full["dim_ingredient"], full["dim_supplier"]
         ),

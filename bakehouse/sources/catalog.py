@@ -69,7 +69,9 @@ STAR_SCHEMAS = {
 }
 
 
-def create_tables(spark: SparkSession, database: str, location: str, model: str = "star", replace: bool = False) -> list[str]:
+def create_tables(
+    spark: SparkSession, database: str, location: str, model: str = "star", replace: bool = False
+) -> list[str]:
     """Create the model's empty Parquet tables in ``database`` (files under ``location``).
 
     Existing tables are kept unless ``replace`` is set; returns the tables created.

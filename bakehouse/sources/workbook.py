@@ -114,7 +114,12 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """Cell rows of every ``.xlsx`` file under ``path``, decoded on the executors."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(path)
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.xlsx")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+    )
     return files.select("path", "content").mapInPandas(_decode_batches, CELL_SCHEMA)
 
 
@@ -196,6 +201,8 @@ def typed_sheet(data: DataFrame, sheet_index: int, columns: dict[str, tuple[str,
     return data.filter(F.col("sheet_index") == sheet_index).select(*cols)
 
 
-def sheet_data(rows: DataFrame, headers: DataFrame, sheet_index: int, columns: dict[str, tuple[str, str]]) -> DataFrame:
+def sheet_data(
+    rows: DataFrame, headers: DataFrame, sheet_index: int, columns: dict[str, tuple[str, str]]
+) -> DataFrame:
     """Typed data rows of one sheet position: ``data_rows`` then ``typed_sheet``."""
     return typed_sheet(data_rows(rows.filter(F.col("sheet_index") == sheet_index), headers), sheet_index, columns)

@@ -27,7 +27,9 @@ def product_units_stream(lines: DataFrame) -> DataFrame:
     )
 
 
-def stream_product_units(spark: SparkSession, source: str, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_product_units(
+    spark: SparkSession, source: str, location: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     output = f"{location}/product_units"
 
     def overwrite(batch: DataFrame, _batch_id: int) -> None:

@@ -98,7 +98,9 @@ def _replace_dates(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_r", F.row_number().over(w)).filter((F.col("_r") == 1) & (F.col("sales") > 0)).drop("_r")
 
 
-def stream_daily_revenue(spark: SparkSession, source: str, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_daily_revenue(
+    spark: SparkSession, source: str, location: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Keep billed revenue per sale date current as sale rows stream in; return the table.
 
     Changelog rows of billed versions with a total and a date are summed per date (update
@@ -136,7 +138,9 @@ def stream_daily_revenue(spark: SparkSession, source: str, location: str, max_fi
 # ---------------------------------------------------------------- sales per status
 
 
-def stream_status_counts(spark: SparkSession, source: str, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_status_counts(
+    spark: SparkSession, source: str, location: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Live count and non-null total of current sales per normalised status (null is a status)."""
     changes = write_changelog(spark, source, location, max_files_per_trigger)
     output = f"{location}/status_counts"

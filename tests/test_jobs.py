@@ -63,7 +63,7 @@ def test_warehouse_grows_with_new_loads_and_keeps_keys(spark, odd_dir):
     for name in SHOP_TABLES:
         df = spark.read.parquet(f"{odd_dir}/{name}.parquet")
         if name == "purchases":
-            df = df.filter(F.col("loaded_at") < F.lit("2024-01-01 00:00:00").cast("timestamp"))
+            df = df.filter(F.col("loaded_at") < F.lit("2024-01-01T00:00:00Z").cast("timestamp"))
         df.write.parquet(f"{early}/{name}.parquet")
     target = tempfile.mkdtemp(prefix="star-")
     wh.build_warehouse(ShopTables(spark, early), target)
