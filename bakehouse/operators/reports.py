@@ -281,6 +281,29 @@ def status_matrix(lines_with_status: DataFrame, products: DataFrame) -> DataFram
     )
 
 
+def status_pivot(lines_with_status: DataFrame, products: DataFrame, statuses: list[str] | None = None) -> DataFrame:
+    """Units per exact product name with one column per status key, plus ``total_units``.
+
+    Lines of a missing sale or a null status form the ``NO_STATUS`` column. Without
+    ``statuses`` the observed keys become columns (discovered by one small job over the
+    per-product aggregate); every catalogue name appears, gaps 0, largest total first.
+    """
+    qty = F.coalesce(F.col("quantity"), F.lit(0)).cast("bigint")
+    per_product = lines_with_status.groupBy(
+        "product_id", F.coalesce(F.col("status_key"), F.lit("NO_STATUS")).alias("status")
+    ).agg(F.sum(qty).alias("units"))
+    named = products.select("product_id", "product_name").join(per_product, "product_id", "left")
+    pivoted = named.groupBy("product_name").pivot("status", statuses).agg(F.sum("units"))
+    status_cols = sorted(c for c in pivoted.columns if c not in ("product_name", "null"))
+    total = sum((F.col(f"`{c}`") for c in status_cols), F.lit(0).cast("bigint"))
+    return (
+        pivoted.na.fill(0, subset=status_cols)
+        .select("product_name", *[F.col(f"`{c}`").cast("bigint").alias(c) for c in status_cols])
+        .withColumn("total_units", total)
+        .orderBy(F.col("total_units").desc(), F.col("product_name").asc())
+    )
+
+
 def status_matrix_above(matrix: DataFrame, units: int = 1) -> DataFrame:
     return matrix.filter(F.col("total_units") > units).orderBy(
         F.col("total_units").desc(), F.col("product_name").asc()
@@ -429,6 +452,7 @@ __all__ = [
     "status_extremes",
     "status_matrix",
     "status_matrix_above",
+    "status_pivot",
     "top_products_by_month",
     "total_vs_lines",
     "weekday_extremes",

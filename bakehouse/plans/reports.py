@@ -98,6 +98,12 @@ def status_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.status_matrix(s.lines_with_current_status(t.purchases, t.purchase_lines), t.products)
 
 
+def status_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per product name with a column for every observed status key."""
+    t = ShopTables(spark, data_dir)
+    return r.status_pivot(s.lines_with_current_status(t.purchases, t.purchase_lines), t.products)
+
+
 def status_matrix_above(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.status_matrix_above(status_matrix(spark, data_dir))
 

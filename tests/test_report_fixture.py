@@ -123,3 +123,14 @@ def test_empty_inputs_give_no_extremes(spark):
     assert r.weekday_extremes(empty).collect() == []
     totals = spark.createDataFrame([], "product_id long, product_name string, units long, revenue decimal(38,2)")
     assert r.product_extremes(totals).collect() == []
+
+
+def test_status_pivot_has_a_column_per_observed_status(shop):
+    pivot = r.status_pivot(shop["with_status"], shop["products"])
+    assert pivot.columns == ["product_name", "CANCELADO", "EM ABERTO", "FATURADO", "NO_STATUS", "total_units"]
+    assert rows(pivot) == [
+        ("Oat", 4, 0, 21, 0, 25),
+        ("Cocoa", 0, 0, 15, 7, 22),
+        ("Fig", 0, 1, 0, 0, 1),
+        ("Lime", 0, 0, 0, 0, 0),
+    ]

@@ -67,3 +67,15 @@ def test_period_reports_sum_to_the_average_ticket_revenue(spark, small_dir):
 def test_revenue_shares_sum_to_100(spark, small_dir):
     shares = [r.revenue_share for r in p.product_ranking(spark, small_dir).collect()]
     assert abs(sum(shares) - 100.0) < 1e-6
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_status_pivot_agrees_with_status_matrix(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    pivot = {r.product_name: r.asDict() for r in p.status_pivot(spark, data_dir).collect()}
+    matrix = p.status_matrix(spark, data_dir).collect()
+    assert set(pivot) == {m.product_name for m in matrix}
+    for m in matrix:
+        row = pivot[m.product_name]
+        assert row["total_units"] == m.total_units
+        assert row.get("FATURADO", 0) == m.billed_units and row.get("NO_STATUS", 0) == m.no_status_units
