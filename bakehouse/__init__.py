@@ -1,4 +1,4 @@
-"""Spark-native sales ETL, warehouse and reporting for a cookie shop.
+"""Spark-native sales ETL, warehouse and reporting for a bakery shop.
 
 The package is organised by role:
 
