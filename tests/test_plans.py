@@ -42,3 +42,11 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     plan = formatted_plan(reports.revenue_by_month(spark, small_dir))
     (schema,) = re.findall(r"ReadSchema: (struct<.*>)", plan)
     assert "basket" not in schema and "customer_id" not in schema
+
+
+def test_copies_collapse_before_shuffles(spark, small_dir):
+    plan = formatted_plan(reports.product_totals(spark, small_dir))
+    # Repeated item lines are combined map-side before the shuffle on item_id.
+    assert re.search(r"HashAggregate\s*\n\s*Input \[\d+\]: \[item_id", plan) or "partial_first" in plan
+    # Sale versions are cut to one per sale on each map task before the shuffle on sale_id.
+    assert "WindowGroupLimit" in plan
