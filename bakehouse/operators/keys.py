@@ -54,7 +54,7 @@ def assign_keys(
     if existing is not None:
         if not natural_key:
             raise ValueError("natural_key is required with existing")
-        df = df.join(existing.select(*natural_key), natural_key, "left_anti")
+        df = df.join(existing.select(*natural_key), natural_key, "left_anti").select(*columns)
         base = F.coalesce(existing.agg(F.max(key)).scalar(), F.lit(0)).cast("bigint")
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     order = _order_cols(list(order_by) + [c for c in columns if c not in order_by])

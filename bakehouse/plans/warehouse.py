@@ -169,7 +169,10 @@ def build_warehouse(tables: ShopTables, target: str) -> DataFrame:
     }
     for name, df in bridges_and_fact.items():
         old = existing[name]
-        new[name] = df if old is None else df.join(old.select(*STAR_KEYS[name]), STAR_KEYS[name], "left_anti")
+        # The anti join puts its key columns first; keep the table's own column order.
+        if old is not None:
+            df = df.join(old.select(*STAR_KEYS[name]), STAR_KEYS[name], "left_anti").select(*df.columns)
+        new[name] = df
     # Materialise every new row once: checks and writes then read the same data.
     new = in_parallel({name: partial(materialize, df) for name, df in new.items()})
 
