@@ -196,3 +196,29 @@ def test_gender_model_covers_unknown_names(spark, small_dir):
     assert rows and all(r.predicted_gender in learning.GENDERS for r in rows)
     lexicon = {r.first_name for r in spark.read.parquet(f"{small_dir}/name_genders.parquet").collect()}
     assert not any(r.first_name in lexicon for r in rows)
+
+
+def test_review_model_held_out_accuracy(spark, small_dir):
+    reviews = spark.read.parquet(f"{small_dir}/reviews.parquet")
+    fold = estimates.uniform_from_key(F.col("sale_id"), 11) < 0.8
+    model = learning.fit_review_model(reviews.filter(fold))
+    held_out = learning.commented(reviews.filter(~fold)).filter(F.col("rating").between(1, 5))
+    scored = learning.classify_reviews(model, held_out.select("sale_id", "comment")).join(
+        held_out.select("sale_id", "comment", "rating"), ["sale_id", "comment"]
+    )
+    names = F.array(*[F.lit(s) for s in learning.SENTIMENTS])
+    truth = F.element_at(names, learning.rating_class("rating").cast("int") + 1)
+    accuracy = scored.agg(F.avg((truth == F.col("predicted_class")).cast("double"))).first()[0]
+    assert accuracy >= 0.9
+
+
+def test_name_model_beats_chance_on_held_out_names(spark, small_dir):
+    lexicon = spark.read.parquet(f"{small_dir}/name_genders.parquet").filter(F.col("gender").isin(*learning.GENDERS))
+    fold = estimates.uniform_from_key(F.col("first_name"), 3) < 0.7
+    model = learning.fit_name_model(lexicon.filter(fold))
+    held_out = lexicon.filter(~fold)
+    scored = model.transform(held_out)
+    labels = F.array(*[F.lit(g) for g in learning.GENDERS])
+    predicted = F.element_at(labels, F.col("prediction").cast("int") + 1)
+    accuracy = scored.agg(F.avg((predicted == F.col("gender")).cast("double"))).first()[0]
+    assert accuracy > 0.5
