@@ -47,8 +47,12 @@ def billed_sales(purchases: DataFrame) -> DataFrame:
 
     Output: sale_id, customer_id, sale_date, status (the key, FATURADO), total.
     """
-    cur = current_sales(purchases, SALE_COLUMNS)
-    return cur.filter((F.col("status_key") == BILLED) & F.col("total").isNotNull()).select(
+    return billed_from_current(current_sales(purchases, SALE_COLUMNS))
+
+
+def billed_from_current(current: DataFrame) -> DataFrame:
+    """The billed sales among current sales that carry ``status_key`` and ``total``."""
+    return current.filter((F.col("status_key") == BILLED) & F.col("total").isNotNull()).select(
         "sale_id", "customer_id", "sale_date", F.col("status_key").alias("status"), "total"
     )
 

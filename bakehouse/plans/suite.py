@@ -20,10 +20,17 @@ from bakehouse.session import in_parallel, materialize
 
 
 def report_frames(purchases: DataFrame, lines: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
-    """Every report of the suite, keyed by report and part name, over shared checkpoints."""
-    billed = s.billed_sales(purchases).transform(materialize)
-    billed_lines = materialize(s.distinct_lines(lines).join(billed.select("sale_id", "sale_date"), "sale_id"))
-    with_status = s.lines_with_current_status(purchases, lines).transform(materialize)
+    """Every report of the suite, keyed by report and part name, over shared staged inputs.
+
+    The current sales and the distinct item lines are each computed and staged once; the billed
+    lines and the lines with their sale's status are joined from those and staged too, so no
+    report repeats a window, a de-duplication or a join.
+    """
+    current = materialize(s.current_sales(purchases, s.SALE_COLUMNS))
+    distinct = materialize(s.distinct_lines(lines))
+    billed = s.billed_from_current(current)
+    billed_lines = materialize(distinct.join(billed.select("sale_id", "sale_date"), "sale_id"))
+    with_status = materialize(distinct.join(current.select("sale_id", "status_key"), "sale_id", "left"))
     by_weekday = r.revenue_by_weekday(billed)
     daily = r.daily_revenue(billed)
     totals = r.product_totals(billed_lines, products)
