@@ -16,6 +16,7 @@ from bakehouse.operators import constraints as k
 from bakehouse.operators import normalize as n
 from bakehouse.operators import warehouse as w
 from bakehouse.operators.sales import billed_sales
+from bakehouse.session import in_parallel
 from bakehouse.sources.tables import ShopTables
 
 # ---------------------------------------------------------------- normalised tables
@@ -109,20 +110,29 @@ def bridge_ingredient_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fact_with_dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The sales fact together with the date and product dimensions it was keyed with."""
+    """The sales fact together with the date and product dimensions it was keyed with.
+
+    The four dimensions the fact needs are keyed independently, so they are built side by side.
+    """
     t = ShopTables(spark, data_dir)
     fb = feedback_table(spark, data_dir)
-    d_date = dim_date(spark, data_dir)
-    d_product = dim_product(spark, data_dir)
+    dims = in_parallel(
+        {
+            "date": lambda: dim_date(spark, data_dir),
+            "customer": lambda: dim_customer(spark, data_dir),
+            "product": lambda: dim_product(spark, data_dir),
+            "feedback": lambda: w.dim_feedback(fb),
+        }
+    )
     fact = w.fact_sales(
         w.fact_lines(t.purchases, t.purchase_lines, t.products),
         fb,
-        d_date,
-        dim_customer(spark, data_dir),
-        d_product,
-        w.dim_feedback(fb),
+        dims["date"],
+        dims["customer"],
+        dims["product"],
+        dims["feedback"],
     )
-    return fact, d_date, d_product
+    return fact, dims["date"], dims["product"]
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
