@@ -12,6 +12,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bakehouse.session import in_parallel
+
 
 def basket_products(lines: DataFrame) -> DataFrame:
     """Distinct (sale_id, product_id) of lines with a product."""
@@ -45,9 +47,9 @@ def frequent_product_sets(
     """
     spark = lines.sparkSession
     baskets = basket_products(lines).groupBy("sale_id").agg(F.collect_list("product_id").alias("items"))
-    # Two counts fix the FP-growth threshold before it runs.
-    n_sales = billed_sale_ids.count()
-    n_baskets = baskets.count()
+    # Two counts fix the FP-growth threshold before it runs; they are independent jobs.
+    counts = in_parallel({"sales": billed_sale_ids.count, "baskets": baskets.count})
+    n_sales, n_baskets = counts["sales"], counts["baskets"]
     schema = "items array<bigint>, size int, support bigint"
     if n_sales == 0 or n_baskets == 0:
         return spark.createDataFrame([], schema)

@@ -54,7 +54,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     current = _canonical(edges).transform(materialize)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).transform(materialize)
-        changed = not nxt.exceptAll(current).isEmpty() or not current.exceptAll(nxt).isEmpty()
+        # Both edge sets are distinct: equal sizes and one-way containment mean equal sets.
+        changed = nxt.count() != current.count() or not nxt.exceptAll(current).isEmpty()
         current = nxt
         if not changed:
             break
