@@ -142,7 +142,7 @@ def normalised_tables(rows: DataFrame, lexicon: DataFrame) -> tuple[dict[str, Da
     # Headers and the quarantine list are one row per sheet; the data rows are the table once.
     # Materialising them keeps every table's plan short instead of repeating header detection.
     headers = wb.header_rows(rows).transform(materialize)
-    quarantined = wb.header_errors(rows).transform(materialize)
+    quarantined = wb.header_errors(rows, headers).transform(materialize)
     good = rows.join(quarantined.select("workbook").distinct(), "workbook", "left_anti")
     data = wb.data_rows(good, headers).transform(materialize)
     sheet = {i: wb.typed_sheet(data, i, cols) for i, cols in SHEET_COLUMNS.items()}

@@ -147,10 +147,11 @@ def header_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def header_errors(rows: DataFrame) -> DataFrame:
-    """Sheets without a header in their first four rows."""
+def header_errors(rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Sheets without a header in their first four rows (``headers`` if already found)."""
+    found = header_rows(rows) if headers is None else headers
     sheets = rows.select("workbook", "sheet_index", "sheet_name").distinct()
-    return sheets.join(header_rows(rows).select(*_sheet_keys()), _sheet_keys(), "left_anti")
+    return sheets.join(found.select(*_sheet_keys()), _sheet_keys(), "left_anti")
 
 
 # ---------------------------------------------------------------- typed sheets
