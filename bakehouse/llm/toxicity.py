@@ -261,6 +261,17 @@ def toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id") -
     return docs.select(F.col(id_column).alias("id"), "text").mapInArrow(score, f"doc_id {kind}, score double")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, text_column: str = "text") -> DataFrame:
+    """The documents that score below ``threshold``, with the columns of ``docs``."""
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rate = model.scorer()
+        for rows, texts in text_slices(batches, text_column):
+            yield rows.filter(pa.array([rate(text) < threshold for text in texts]))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by a model of the labelled documents outside the held-out fold."""
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
