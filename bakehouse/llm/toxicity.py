@@ -35,7 +35,7 @@ VOCABULARY_SHARE = 0.2
 READINGS = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t",
-}
+}
 SUSPICIOUS = re.compile(
     rb"[a-z][01345789@$!|+]+[a-z]"  # symbols between letters
     rb"|(?<!\S)[013457@$!|+][a-z]{2}"  # or before them
