@@ -11,10 +11,10 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +25,9 @@ from bakehouse.session import scratch_path
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 # Encoded words that a Python worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 800_000
+# Text that is encoded at once: its distinct words are looked up once.
+ENCODED_BYTES = 8 << 20
 
 
 class WordEncoder:
@@ -39,33 +41,64 @@ class WordEncoder:
     def __init__(self, tokenizer, remembered: dict[bytes, bytes]):
         self.tokenizer, self.remembered = tokenizer, remembered
         self.special = [t.content.encode().lower() for t in tokenizer.get_added_tokens_decoder().values()]
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = tokenizer.get_vocab() if suffix else {}
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.marks = {m: self._whole(m) for m in (b".", b",")}
 
     def _learn(self, words: set[bytes]) -> None:
-        marks = {m: self._whole(m) for m in (b".", b",")}
-        stems = {w: w[:-1] if w[-1:] in marks and w[-2:-1].isalpha() else w for w in words}
-        fresh = list(set(stems.values()) - self.remembered.keys())
-        for begin in range(0, len(fresh), 1000):
-            part = fresh[begin : begin + 1000]
-            found = self.tokenizer.encode([w.decode("utf-8", "replace") for w in part], is_pretokenized=True, add_special_tokens=False)
-            data = np.array(found.ids, "<u4").tobytes()
-            cuts = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part) + 1)) * 4
-            self.remembered.update((w, data[a:b]) for w, a, b in zip(part, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
-        known = self.remembered
-        known.update((w, known[stem] + marks[w[-1:]]) for w, stem in stems.items() if w is not stem)
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        folded = [text.lower() for text in texts]
-        words = [text.split() for text in folded]
-        used = set(chain.from_iterable(words))
+        """Encode new words; a word with a mark after its last letter is encoded without it."""
+        marked = [w for w in words if w[-1:] in self.marks and w[-2:-1].isalpha()]
+        fresh = list((words.difference(marked) | {w[:-1] for w in marked}).difference(self.remembered))
+        texts = b" ".join(fresh).decode("utf-8", "replace").split(" ") if fresh else []
+        plain, other = [], []
+        for word, text in zip(fresh, texts, strict=True):
+            (plain if text.isalpha() and text.lower().isalpha() and len(self.ends_word) > 1 else other).append((word, text))
+        for begin in range(0, len(plain), 5000):
+            # Words of letters alone have one token each that ends a word.
+            part = plain[begin : begin + 5000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(t for _, t in part)], add_special_tokens=False)[0].ids, "<u4")
+            self._remember(part, ids, np.append(0, np.flatnonzero(self.ends_word[ids]) + 1))
+        for begin in range(0, len(other), 1000):
+            part = other[begin : begin + 1000]
+            found = self.tokenizer.encode([t for _, t in part], is_pretokenized=True, add_special_tokens=False)
+            cuts = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part) + 1))
+            self._remember(part, np.array(found.ids, "<u4"), cuts)
+        known, marks = self.remembered, self.marks
+        known.update({w: known[w[:-1]] + marks[w[-1:]] for w in marked})
+
+    def _remember(self, words: list[tuple[bytes, str]], ids: np.ndarray, cuts: np.ndarray) -> None:
+        data, at = ids.tobytes(), (4 * cuts).tolist()
+        self.remembered.update({w: data[a:b] for (w, _), a, b in zip(words, at[:-1], at[1:], strict=True)})
+
+    def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in turn, ``end_id`` after each, and how many each has."""
+        folded = pc.ascii_lower(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+        special = np.zeros(len(texts), bool)
+        for content in self.special:
+            special |= pc.match_substring(folded, content.decode()).to_numpy(zero_copy_only=False)
+        words = pc.ascii_split_whitespace(folded)
+        distinct = words.flatten().dictionary_encode()
+        own = distinct.dictionary.view(pa.large_binary()).to_pylist()
         if len(self.remembered) > REMEMBERED_WORDS:
             self.remembered.clear()
-        self._learn(used.difference(self.remembered))
-        known = self.remembered.__getitem__
-        return [
-            self._whole(text) if any(s in low for s in self.special) else b"".join(map(known, own))
-            for text, low, own in zip(texts, folded, words, strict=True)
-        ]
+        self._learn(set(own).difference(self.remembered, (b"",)))
+        self.remembered[b""] = b""
+        encoded = [*map(self.remembered.__getitem__, own), np.array([end_id], "<u4").tobytes()]
+        # Each word's ids, in the order of the text; a text's last word is the end.
+        cuts = words.offsets.to_numpy()
+        order = np.insert(distinct.indices.to_numpy(), cuts[1:] - cuts[0], len(own))
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        lists = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(sizes)), np.frombuffer(b"".join(encoded), np.int32))
+        ids = lists.take(pa.array(order)).flatten().to_numpy()
+        ends = np.append(0, np.cumsum(sizes[order]))[cuts[1:] - cuts[0] + np.arange(1, len(texts) + 1)]
+        if special.any():
+            parts = np.split(ids, ends[:-1])
+            for i in np.flatnonzero(special):
+                parts[i] = np.append(np.frombuffer(self._whole(texts[i]), np.int32), np.int32(end_id))
+            ids, ends = np.concatenate(parts), np.cumsum([len(x) for x in parts])
+        return ids, np.diff(ends, prepend=0)
 
     def _whole(self, text: bytes) -> bytes:
         return np.array(self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
@@ -84,17 +117,14 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, id_column: str =
     kind = docs.schema[id_column].dataType.simpleString()
     # Workers keep what a broadcast holds between tasks, and with it the words they have encoded.
     shared = spark.sparkContext.broadcast({"tokenizer": Tokenizer.from_file(tokenizer_file), "words": {}})
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(shared.value["tokenizer"], shared.value["words"])
         before = 0
-        for rows, texts in text_slices(batches):
-            encoded = [ids + end for ids in encoder.encode(texts)]
-            counts = np.array([len(x) // 4 for x in encoded], np.int64)
+        for rows, texts in text_slices(batches, limit=ENCODED_BYTES):
+            ids, counts = encoder.encode(texts, end_id)
             ends = np.cumsum(counts)
-            values = pa.array(np.frombuffer(b"".join(encoded), np.int32))
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)).astype(np.int32)), values)
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids))
             starts = pa.array(before + ends - counts)
             before += int(ends[-1])
             yield pa.RecordBatch.from_arrays([rows.column("id"), starts, pa.array(counts), lists], ["doc_id", "before", "n_tokens", "ids"])
