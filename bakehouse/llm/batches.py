@@ -14,6 +14,11 @@ from bakehouse.sources.tables import table_path
 # Text handled at once inside a task. A single longer document forms a slice of its own.
 SLICE_BYTES = 1 << 20
 
+# An odd constant and its inverse modulo 2^64, for hashes by powers.
+HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_STEP = np.uint64(0xD6E8FEB86659FD93)
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -65,3 +70,19 @@ def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends (exclusive) of the runs of True."""
     edge = np.flatnonzero(np.diff(inside.view(np.int8), prepend=0, append=0))
     return edge[::2], edge[1::2]
+
+
+def mixed(h: np.ndarray) -> np.ndarray:
+    """Hashes with their bits spread."""
+    h = (h ^ (h >> np.uint64(32))) * _STEP
+    return h ^ (h >> np.uint64(29))
+
+
+def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of the bytes, from running sums of the bytes times powers of a constant."""
+    n = len(data) + 1
+    powers, inverse = np.full(n, HASH_BASE), np.full(n, _BASE_INVERSE)
+    powers[0] = inverse[0] = 1
+    sums = np.zeros(n, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * np.cumprod(powers)[:-1], out=sums[1:])
+    return mixed((sums[end] - sums[start]) * np.cumprod(inverse)[start])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bakehouse.llm.batches import fresh_name, joined, read, runs, text_slices
+from bakehouse.llm.batches import HASH_BASE, fresh_name, joined, mixed, read, runs, text_slices, word_hashes
 from bakehouse.session import materialize
 
 # Words of a passage that counts as contamination, and of the k-grams whose hashes are kept.
@@ -30,16 +30,6 @@ TABLE_BITS = 26
 WORD_BYTE = np.zeros(256, bool)
 WORD_BYTE[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_STEP = np.uint64(0xD6E8FEB86659FD93)
-
-
-def _mixed(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(32))) * _STEP
-    return h ^ (h >> np.uint64(29))
-
-
 class Words:
     """The words of some texts: runs of ASCII letters, digits and non-ASCII characters, A-Z in lower case."""
 
@@ -53,21 +43,14 @@ class Words:
         self.first = np.concatenate(([0], np.cumsum(self.counts)))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, from running sums of the bytes times powers of a constant."""
-        n = len(self.data) + 1
-        powers = np.full(n, _BASE)
-        inverse = np.full(n, _BASE_INVERSE)
-        powers[:1] = inverse[:1] = 1
-        sums = np.zeros(n, np.uint64)
-        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * np.cumprod(powers)[:-1], out=sums[1:])
-        return _mixed((sums[self.end] - sums[self.start]) * np.cumprod(inverse)[self.start])
+        return word_hashes(self.data, self.start, self.end)
 
     def grams(self, hashes: np.ndarray, size: int) -> np.ndarray:
         """A hash of the ``size`` words from each word on (of what follows, where a text ends before)."""
         total = np.zeros(len(hashes), np.uint64)
         for i in range(min(size, len(hashes))):
-            total[: len(total) - i] = total[: len(total) - i] * _BASE + hashes[i:]
-        return _mixed(total)
+            total[: len(total) - i] = total[: len(total) - i] * HASH_BASE + hashes[i:]
+        return mixed(total)
 
     def whole(self, size: int) -> np.ndarray:
         """Whether ``size`` words follow from each word on within its text."""
