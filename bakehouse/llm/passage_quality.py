@@ -150,7 +150,7 @@ class PassageModel:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", folds: int = 5, fold: int = 0) -> PassageModel:
-    """Fit on up to SAMPLE_SIZE labelled documents outside the held-out fold. Without any, scores mean nothing."""
+    """Fit on about SAMPLE_SIZE labelled documents outside the held-out fold. Without any, scores mean nothing."""
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):

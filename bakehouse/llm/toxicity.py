@@ -212,7 +212,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", folds: int = 3, fold: int = 1) -> ToxicityModel:
-    """Fit on up to SAMPLE_SIZE labelled documents outside the held-out fold; the character model on all texts.
+    """Fit on about SAMPLE_SIZE labelled documents outside the held-out fold; the character model on all texts.
 
     Without labelled documents of both kinds, every text scores 0.
     """
