@@ -118,7 +118,8 @@ def exchange_clusters(pairs: np.ndarray, movable: int, classes: int, sweeps: int
             inner = table[:classes, :classes].diagonal()
             gain = (f(table[:classes] + r) - f(table[:classes])).sum(1) + (f(table[:, :classes].T + l) - f(table[:, :classes].T)).sum(1)
             gain -= f(inner + r[:classes]) + f(inner + l[:classes]) - f(inner) - f(inner + r[:classes] + l[:classes] + self_pairs)
-            after, before = table[:classes].sum(1), table[:, :classes].sum(0)
+            # Pairs with the word on the other side count for their classes wherever it goes.
+            after, before = table[:classes].sum(1) + l[:classes], table[:, :classes].sum(0) + r[:classes]
             total = r.sum() + self_pairs, l.sum() + self_pairs
             gain -= f(after + total[0]) - f(after) + f(before + total[1]) - f(before)
             now = int(np.argmax(gain))
@@ -164,6 +165,22 @@ def _places(words: pa.Array, lexicon: list[str]) -> np.ndarray:
     return pc.fill_null(pc.index_in(words, value_set=pa.array(lexicon, pa.large_string())), -1).to_numpy().astype(np.int64)
 
 
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The words more frequent than some count, at most ``most`` of them, found without sorting.
+
+    Counts are told apart to about a percent, so the words left out are little rarer than those kept.
+    """
+    step = F.floor(F.log2("n") * 64)
+    sizes = sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True)
+    least, total = 0, 0
+    for row in sizes:
+        total += row["count"]
+        if total > most:
+            least = row["step"] + 1
+            break
+    return counts.filter(step >= least)
+
+
 def fit_class_model(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     """The model of a ``text`` column, and the table (key, n) of all words' counts; keys are XXH64 hashes.
 
@@ -171,7 +188,7 @@ def fit_class_model(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     """
     counted = texts.mapInArrow(_count_words, "word string, shape int, n long")
     counts = materialize(counted.groupBy("word", "shape").agg(F.sum("n").alias("n")))
-    frequent = counts.orderBy(F.desc("n"), "word").limit(LEXICON).collect()
+    frequent = sorted(_most_frequent(counts, LEXICON).collect(), key=lambda row: (-row["n"], row["word"]))
     lexicon = [row["word"] for row in frequent]
     clustered = min(CLUSTERED, len(lexicon))
     units = clustered + SHAPES + 1
@@ -234,9 +251,9 @@ def _scorer(model: ClassModel):
             known = place >= 0
             count = np.append(model.counts, 0)[place]
             inner = np.where(known, np.log10(count + WORD_PRIOR), 0) - model.class_size[model.unit_class[unit]]
-            total += np.bincount(tokens.text, inner[tokens.word], n)
+            total = total + np.bincount(tokens.text, inner[tokens.word], n)
             base = np.bincount(tokens.text, np.where(known, np.log10(count + 1), 0)[tokens.word], n)
-            base += np.log10(model.end_count + 1) - base_size * (tokens.counts + 1)
+            base = base + np.log10(model.end_count + 1) - base_size * (tokens.counts + 1)
             # Words outside the lexicon are left to the join, by hash.
             rare = np.flatnonzero(~known)
             keys = np.zeros(len(known), np.uint64)
