@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,9 @@ from bakehouse.session import scratch_path
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 # Encoded words that a Python worker remembers.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 500_000
 # Text that is encoded at once: its distinct words are looked up once.
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 6 << 20
 
 
 class WordEncoder:
@@ -82,7 +83,10 @@ class WordEncoder:
         distinct = words.flatten().dictionary_encode()
         own = distinct.dictionary.view(pa.large_binary()).to_pylist()
         if len(self.remembered) > REMEMBERED_WORDS:
+            # Frequent words came first, so the older half is worth more.
+            older = list(islice(self.remembered.items(), REMEMBERED_WORDS // 2))
             self.remembered.clear()
+            self.remembered.update(older)
         self._learn(set(own).difference(self.remembered, (b"",)))
         self.remembered[b""] = b""
         encoded = [*map(self.remembered.__getitem__, own), np.array([end_id], "<u4").tobytes()]
