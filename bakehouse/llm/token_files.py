@@ -39,8 +39,9 @@ class WordEncoder:
     hold a special token's text are encoded as a whole.
     """
 
-    def __init__(self, tokenizer, remembered: dict[bytes, bytes]):
-        self.tokenizer, self.remembered = tokenizer, remembered
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.remembered: dict[bytes, bytes] = {}
         self.special = [t.content.encode().lower() for t in tokenizer.get_added_tokens_decoder().values()]
         suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
         vocabulary = tokenizer.get_vocab() if suffix else {}
@@ -119,11 +120,12 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, id_column: str =
 
     spark = docs.sparkSession
     kind = docs.schema[id_column].dataType.simpleString()
-    # Workers keep what a broadcast holds between tasks, and with it the words they have encoded.
-    shared = spark.sparkContext.broadcast({"tokenizer": Tokenizer.from_file(tokenizer_file), "words": {}})
+    # Workers keep what a broadcast holds between tasks, and so the encoder put there with its words.
+    shared = spark.sparkContext.broadcast({"tokenizer": Tokenizer.from_file(tokenizer_file)})
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value["tokenizer"], shared.value["words"])
+        encoder = shared.value.get("encoder") or WordEncoder(shared.value["tokenizer"])
+        shared.value["encoder"] = encoder
         before = 0
         for rows, texts in text_slices(batches, limit=ENCODED_BYTES):
             ids, counts = encoder.encode(texts, end_id)

@@ -22,7 +22,7 @@ def test_word_by_word_encoding_equals_the_tokenizers(tokenizer):
         "", "  x  ", "It's 'S don't. End., (yes).", "İstanbul ΣΑΣ ſ K", "a b c　d", "é é ́x \x00\x1f\x85 y",
         "<|endoftext|> a <|startoftext|>b", "<|ENDOFTEXT|> x", "..,, x.,'re  're 9. 3,", "한국어 日本語 🎉👍🏽 नमस्ते ﬁ Å ½ ²", "a\x0bb\x0cc\x1cd", "z" * 3000,
     ]  # invented to trip the tokenizer
-    encoder = tf.WordEncoder(tokenizer, {})
+    encoder = tf.WordEncoder(tokenizer)
     for _ in range(2):  # the second time from memory
         ids, counts = encoder.encode([t.encode() for t in texts], 1)
         for text, own in zip(texts, np.split(ids, np.cumsum(counts)[:-1]), strict=True):
