@@ -64,5 +64,5 @@ def frequent_product_sets(
         F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("support")
     )
     return sets.filter(
-        (F.size("items") >= 2) & (F.col("support") * 1000 >= F.lit(support_per_mille) * F.lit(n_sales))
+        (F.size("items") >= 2) & (F.col("support") * 1000 >= F.lit(support_per_mille * n_sales).cast("bigint"))
     ).select("items", F.size("items").cast("int").alias("size"), "support")

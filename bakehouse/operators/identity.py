@@ -45,22 +45,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(to_least.unionByName(least.select("a", F.col("m").alias("b"))))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the least node of its connected component.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``a`` and ``b``.
     """
     checkpoint_dir(nodes.sparkSession)
     current = _canonical(edges).transform(materialize)
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         nxt = _small_star(_large_star(current)).transform(materialize)
         # Both edge sets are distinct: equal sizes and one-way containment mean equal sets.
         changed = nxt.count() != current.count() or not nxt.exceptAll(current).isEmpty()
         current = nxt
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At convergence every component is a star around its least node.
     centre = current.select(F.col("b").alias("node"), F.col("a").alias("component"))
     return nodes.select("node").distinct().join(centre, "node", "left").select(

@@ -131,10 +131,11 @@ def sheet_header_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_workbook(df: DataFrame, id_col: str) -> DataFrame:
-    """Rows of each id from the least workbook path holding it (null ids form one group)."""
-    firsts = df.groupBy(id_col).agg(F.min("workbook").alias("_first"))
-    cond = df[id_col].eqNullSafe(firsts[id_col]) & (df["workbook"] == firsts["_first"])
-    return df.join(firsts, cond, "left_semi")
+    """Rows of each id from the least workbook path holding it, and all rows without an id."""
+    firsts = df.groupBy(F.col(id_col).alias("_id")).agg(F.min("workbook").alias("_first"))
+    own = firsts.filter(F.col("_id").isNotNull())
+    known = df.join(own, (df[id_col] == own["_id"]) & (df["workbook"] == own["_first"]), "left_semi")
+    return known.unionByName(df.filter(F.col(id_col).isNull()))
 
 
 def normalised_tables(rows: DataFrame, lexicon: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:

@@ -28,8 +28,11 @@ def read_if_exists(spark: SparkSession, path: str):
 
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        # A folder without data files holds a table that was never written to.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 # Column definitions of the relational model, as Spark DDL.
@@ -83,6 +86,8 @@ def create_tables(
         full = f"`{database}`.`{name}`"
         if replace:
             spark.sql(f"DROP TABLE IF EXISTS {full}")
+            # Dropping a table with a location keeps its rows; an empty write replaces them.
+            spark.createDataFrame([], ddl).write.mode("overwrite").parquet(f"{location.rstrip('/')}/{name}")
         elif spark.catalog.tableExists(f"{database}.{name}"):
             continue
         spark.sql(f"CREATE TABLE {full} ({ddl}) USING parquet LOCATION '{location.rstrip('/')}/{name}'")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +21,10 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isFile():
+        return reader.option("pathGlobFilter", location.getName()).parquet(location.getParent().toString())
     return reader.parquet(path)
 
 
@@ -41,21 +41,22 @@ def upsert_partitions(
     target: str,
     partition_col: str,
     merge: Callable[[DataFrame], DataFrame],
-) -> None:
+) -> DataFrame:
     """Merge a micro-batch into a Parquet table, rewriting only the partitions it touches.
 
     ``merge`` receives the stored rows of the touched partitions together with the batch rows
     (column ``_batch`` is 0 for stored, 1 for new) and returns the partitions' new content. The
     merged rows are checkpointed before the overwrite, so the write never reads its own output;
-    a merge that is idempotent makes replaying a batch after a failure harmless.
+    a merge that is idempotent makes replaying a batch after a failure harmless. Only the touched
+    partitions are read, by their values, and their new content is returned.
     """
     from pyspark.sql import functions as F
 
     incoming = batch.withColumn("_batch", F.lit(1))
     stored = read_if_exists(batch.sparkSession, target)
     if stored is not None:
-        touched = batch.select(partition_col).distinct()
-        old = stored.join(touched, partition_col, "left_semi").withColumn("_batch", F.lit(0))
+        touched = [row[0] for row in batch.select(partition_col).distinct().collect()]
+        old = stored.filter(F.col(partition_col).isin(touched)).withColumn("_batch", F.lit(0))
         incoming = old.unionByName(incoming, allowMissingColumns=True)
     merged = merge(incoming).drop("_batch").transform(materialize)
     (
@@ -64,3 +65,4 @@ def upsert_partitions(
         .partitionBy(partition_col)
         .parquet(target)
     )
+    return merged

@@ -1,183 +1,26 @@
 """Streaming jobs over the sale table as rows arrive in load order.
 
-Re-exports of a sale arrive later and replace its earlier version. Two patterns cover the jobs:
-
-* ``current_sale_changes`` keeps the current version of every sale in Spark's state store
-  (``applyInPandasWithState`` keyed by ``sale_id``) and emits a changelog: when a newer version
-  arrives, a retraction (sign -1) of the old version and an addition (sign +1) of the new one.
-  The changelog goes to a file sink, which Spark commits exactly once per micro-batch.
-  Aggregations over the changelog (sign-weighted sums) give per-date revenue or per-status
-  counts that always describe the current sales, however late a row arrives.
-* ``merge_sales`` upserts batches into a sales table whose merge is order-independent and
-  idempotent: the newest ``loaded_at`` wins and the set of seen load times only grows.
-
-No watermark is used: a late row must still replace its sale, so state is kept for every sale
-(the RocksDB state store keeps it on disk).
+Re-exports of a sale arrive later and replace its earlier version. Every job keeps a table of current
+sales, partitioned by ranges of the sale id: a micro-batch is merged into the ranges it touches, and
+the merge is order-independent and idempotent (the newest ``loaded_at`` wins and the set of seen load
+times only grows), so any batching or replay gives the same table.
+
+Revenue per date and sales per status come from a summary of each range, by date and status. It is
+rebuilt from the range's merged sales whenever they change, so a sale that is cancelled or moves to
+another date leaves nothing behind. A range never loses its last sale, so its summary is always
+replaced. All of it is built-in functions; no watermark is used, since a late row must still count.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bakehouse.functions.calendar import iso_weekday
 from bakehouse.functions.text import BILLED, status_key
+from bakehouse.sources.catalog import read_if_exists
 from bakehouse.streaming.common import run_until_caught_up, table_stream, upsert_partitions
 
-# Functions of this module run inside Python workers; ship them by value so executors need
-# no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-CHANGE_SCHEMA = (
-    "sale_id bigint, sign int, status_key string, sale_date date, total decimal(13,2), loaded_at timestamp"
-)
-_STATE_SCHEMA = "loaded_at timestamp, status_key string, sale_date date, total decimal(13,2)"
-_CHANGE_COLUMNS = ["sale_id", "sign", "status_key", "sale_date", "total", "loaded_at"]
-
-
-def _track_current_sale(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State transition of one sale: keep the newest version, emit retract/add on a change."""
-    newest = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        row = pdf.loc[pdf["loaded_at"].idxmax()]
-        if newest is None or row["loaded_at"] > newest["loaded_at"]:
-            newest = row
-    if newest is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and pd.Timestamp(old[0]) >= pd.Timestamp(newest["loaded_at"]):
-        return  # an older or repeated version never replaces the current one
-    out = []
-    if old is not None:
-        out.append((key[0], -1, old[1], old[2], old[3], old[0]))
-    new = (newest["loaded_at"], newest["status_key"], newest["sale_date"], newest["total"])
-    out.append((key[0], 1, new[1], new[2], new[3], new[0]))
-    state.update(new)
-    yield pd.DataFrame(out, columns=_CHANGE_COLUMNS)
-
-
-def current_sale_changes(rows: DataFrame) -> DataFrame:
-    """Changelog of current sales from a stream of sale rows (any arrival order)."""
-    prepared = rows.select(
-        "sale_id", "loaded_at", status_key("status").alias("status_key"), "sale_date", "total"
-    )
-    return prepared.groupBy("sale_id").applyInPandasWithState(
-        _track_current_sale, CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def write_changelog(spark: SparkSession, source: str, location: str, max_files_per_trigger: int | None = None) -> str:
-    """Run the changelog stream from a sale table into ``location``/changes; return that path."""
-    changes = f"{location}/changes"
-    query = (
-        current_sale_changes(table_stream(spark, source, max_files_per_trigger))
-        .writeStream.format("parquet")
-        .option("path", changes)
-        .option("checkpointLocation", f"{location}/_checkpoints/changes")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(query)
-    return changes
-
-
-# ---------------------------------------------------------------- daily billed revenue
-
-
-def _replace_dates(rows: DataFrame) -> DataFrame:
-    """Newest aggregate per date wins; dates left without billed sales are removed."""
-    w = Window.partitionBy("sale_date").orderBy(F.col("_batch").desc())
-    return rows.withColumn("_r", F.row_number().over(w)).filter((F.col("_r") == 1) & (F.col("sales") > 0)).drop("_r")
-
-
-def stream_daily_revenue(
-    spark: SparkSession, source: str, location: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Keep billed revenue per sale date current as sale rows stream in; return the table.
-
-    Changelog rows of billed versions with a total and a date are summed per date (update
-    mode: only changed dates are emitted) and upserted into a table partitioned by month.
-    """
-    changes = write_changelog(spark, source, location, max_files_per_trigger)
-    output = f"{location}/daily_revenue"
-    billed = (
-        spark.readStream.schema(CHANGE_SCHEMA)
-        .parquet(changes)
-        .filter((F.col("status_key") == BILLED) & F.col("total").isNotNull() & F.col("sale_date").isNotNull())
-    )
-    per_date = billed.groupBy("sale_date").agg(
-        F.sum(F.col("total") * F.col("sign")).cast("decimal(38,2)").alias("revenue"),
-        F.sum("sign").cast("bigint").alias("sales"),
-    )
-
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        dated = batch.withColumn("month", F.trunc("sale_date", "month"))
-        upsert_partitions(dated, output, "month", _replace_dates)
-
-    query = (
-        per_date.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", f"{location}/_checkpoints/daily_revenue")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(query)
-    return spark.read.parquet(output).select(
-        "sale_date", iso_weekday("sale_date").alias("weekday"), "revenue", "sales"
-    )
-
-
-# ---------------------------------------------------------------- sales per status
-
-
-def stream_status_counts(
-    spark: SparkSession, source: str, location: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Live count and non-null total of current sales per normalised status (null is a status)."""
-    changes = write_changelog(spark, source, location, max_files_per_trigger)
-    output = f"{location}/status_counts"
-    per_status = (
-        spark.readStream.schema(CHANGE_SCHEMA)
-        .parquet(changes)
-        .groupBy("status_key")
-        .agg(
-            F.sum("sign").cast("bigint").alias("sales"),
-            F.sum(F.when(F.col("total").isNotNull(), F.col("total") * F.col("sign"))).alias("_total"),
-            F.sum(F.when(F.col("total").isNotNull(), F.col("sign"))).alias("_totals"),
-        )
-    )
-
-    def overwrite(batch: DataFrame, _batch_id: int) -> None:
-        # Complete mode: the batch is the whole (status-sized) result.
-        batch.write.mode("overwrite").parquet(output)
-
-    query = (
-        per_status.writeStream.outputMode("complete")
-        .foreachBatch(overwrite)
-        .option("checkpointLocation", f"{location}/_checkpoints/status_counts")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(query)
-    return (
-        spark.read.parquet(output)
-        .filter(F.col("sales") > 0)
-        .select(
-            F.col("status_key").alias("status"),
-            "sales",
-            F.when(F.col("_totals") > 0, F.col("_total")).cast("decimal(38,2)").alias("billed_total"),
-        )
-    )
-
-
 # ---------------------------------------------------------------- sales table upsert
 
 SALES_TABLE_COLUMNS = ["sale_id", "customer_id", "status", "sale_date", "total", "loaded_at", "versions"]
@@ -201,7 +44,7 @@ def merge_sales(rows: DataFrame) -> DataFrame:
 def sale_versions(rows: DataFrame, bucket_width: int) -> DataFrame:
     """Sale rows shaped for ``merge_sales``: status key, bucket by sale-id range, load-time set."""
     return rows.select(
-        F.floor(F.col("sale_id") / bucket_width).alias("bucket"),
+        F.coalesce(F.floor(F.col("sale_id") / bucket_width), F.lit(-1)).alias("bucket"),
         "sale_id",
         "customer_id",
         status_key("status").alias("status"),
@@ -212,22 +55,29 @@ def sale_versions(rows: DataFrame, bucket_width: int) -> DataFrame:
     )
 
 
-def stream_sales_upsert(
-    spark: SparkSession,
-    source: str,
-    location: str,
-    max_files_per_trigger: int | None = None,
-    bucket_width: int = 1 << 16,
-) -> DataFrame:
-    """Maintain the sales table by merging each micro-batch of sale rows; return the table.
+SUMMARY_SCHEMA = "sale_date date, status string, sales bigint, totals bigint, total decimal(38,2), bucket bigint"
+
+
+def summarise_sales(sales: DataFrame) -> DataFrame:
+    """Sales, known totals and their sum per range, date and status."""
+    return sales.groupBy("bucket", "sale_date", "status").agg(
+        F.count(F.lit(1)).alias("sales"), F.count("total").alias("totals"), F.sum("total").cast("decimal(38,2)").alias("total")
+    )
 
-    The table is partitioned by sale-id range; a batch rewrites only the ranges it touches. Sales
-    arrive roughly in id order, so a batch touches few ranges.
+
+def update_sales(
+    spark: SparkSession, source: str, location: str, max_files_per_trigger: int | None = None, bucket_width: int = 1 << 16
+) -> None:
+    """Merge the sale rows that have arrived into ``location``/sales and refresh ``location``/summary.
+
+    Sales arrive roughly in id order, so a batch touches few ranges.
     """
-    output = f"{location}/sales"
 
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        upsert_partitions(merge_sales(sale_versions(batch, bucket_width)), output, "bucket", merge_sales)
+        incoming = merge_sales(sale_versions(batch, bucket_width))
+        merged = upsert_partitions(incoming, f"{location}/sales", "bucket", merge_sales)
+        summary = summarise_sales(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        summary.partitionBy("bucket").parquet(f"{location}/summary")
 
     query = (
         table_stream(spark, source, max_files_per_trigger)
@@ -237,7 +87,44 @@ def stream_sales_upsert(
         .start()
     )
     run_until_caught_up(query)
-    return spark.read.parquet(output).select(
+
+
+def _summary(spark: SparkSession, location: str) -> DataFrame:
+    stored = read_if_exists(spark, f"{location}/summary")
+    return spark.createDataFrame([], SUMMARY_SCHEMA) if stored is None else stored
+
+
+def stream_daily_revenue(
+    spark: SparkSession, source: str, location: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Billed revenue per sale date, kept current as sale rows stream in.
+
+    A date without billed sales has no row.
+    """
+    update_sales(spark, source, location, max_files_per_trigger)
+    billed = _summary(spark, location).filter((F.col("status") == BILLED) & (F.col("totals") > 0) & F.col("sale_date").isNotNull())
+    per_date = billed.groupBy("sale_date").agg(
+        F.sum("total").cast("decimal(38,2)").alias("revenue"), F.sum("totals").cast("bigint").alias("sales")
+    )
+    return per_date.select("sale_date", iso_weekday("sale_date").alias("weekday"), "revenue", "sales")
+
+
+def stream_status_counts(
+    spark: SparkSession, source: str, location: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Live count and sum of known totals of current sales per normalised status (null is a status)."""
+    update_sales(spark, source, location, max_files_per_trigger)
+    return _summary(spark, location).groupBy("status").agg(
+        F.sum("sales").cast("bigint").alias("sales"), F.sum("total").cast("decimal(38,2)").alias("billed_total")
+    )
+
+
+def stream_sales_upsert(
+    spark: SparkSession, source: str, location: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The table of current sales, maintained as sale rows stream in."""
+    update_sales(spark, source, location, max_files_per_trigger)
+    return spark.read.parquet(f"{location}/sales").select(
         *SALES_TABLE_COLUMNS[:-1], F.size("loaded_ats").cast("bigint").alias("versions")
     )
 
