@@ -7,7 +7,7 @@ of a row's columns, so repeated rows take consecutive ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bakehouse.functions.text import status_key
@@ -147,6 +147,22 @@ def feedback(sheet: DataFrame) -> DataFrame:
     return keyed.select("feedback_id", "sale_id", "rating", "comment")
 
 
+def feedback_ids(sheet: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """The reviews of ``sheet`` that ``existing`` lacks, with ids that never change once given.
+
+    ``review`` identifies a review by its sale, rating, comment and, among equal ones, its number.
+    Without ``existing`` the ids are those of ``feedback``.
+    """
+    columns = ["sale_id", "rating", "comment"]
+    copy = F.row_number().over(Window.partitionBy(*columns).orderBy(F.lit(1)))
+    numbered = sheet.select(*columns).withColumn("copy", copy)
+    # As JSON with nulls kept, so that missing values match each other.
+    named = numbered.withColumn("review", F.to_json(F.struct(*columns, "copy"), {"ignoreNullFields": "false"}))
+    return assign_keys(
+        named, "feedback_id", [*columns, "copy"], existing=existing, natural_key=["review"], distinct_rows=True
+    ).select("feedback_id", *columns, "review")
+
+
 def sale_items(sales_sheet: DataFrame, products_table: DataFrame, version_col: str = "loaded_at") -> DataFrame:
     """One item row per basket entry of each current sale, product found by exact name."""
     cur = current_sales(sales_sheet, ("basket",), version_col).select("sale_id", "basket")

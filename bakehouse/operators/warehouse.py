@@ -128,8 +128,8 @@ def bridge_ingredient_supplier(links: DataFrame, dim_ingr: DataFrame, dim_supp:
     )
 
 
-def fact_lines(purchases: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Per current sale (any status) and product: merged quantity, amount and unit price.
+def fact_lines(purchases: DataFrame, lines: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per reviewed current sale (any status) and product: merged quantity, amount and unit price.
 
     A line needs a product and a quantity; its price is the item price, else the product's list
     price; lines with neither are left out. unit_price is amount / quantity rounded half-up to
@@ -139,6 +139,7 @@ def fact_lines(purchases: DataFrame, lines: DataFrame, products: DataFrame) -> D
     prices = products.select("product_id", "list_price")
     priced = (
         distinct_lines(lines)
+        .join(reviews.select("sale_id").distinct(), "sale_id", "left_semi")
         .filter(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
         .join(prices, "product_id", "left")
         .withColumn("_price", F.coalesce(F.col("unit_price"), F.col("list_price")))

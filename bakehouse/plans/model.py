@@ -125,7 +125,7 @@ def _fact_with_dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame
         }
     )
     fact = w.fact_sales(
-        w.fact_lines(t.purchases, t.purchase_lines, t.products),
+        w.fact_lines(t.purchases, t.purchase_lines, t.products, t.reviews),
         fb,
         dims["date"],
         dims["customer"],

@@ -4,7 +4,9 @@
 the star it would produce (the fact incrementally, in proportion to the facts added), and only
 then appends, in dependency order: six dimensions, two bridges, the fact. Surrogate keys are
 assigned by Spark; dimensions already stored keep their keys and only unseen natural keys are
-added, so running the job again on the same inputs adds nothing.
+added, so running the job again on the same inputs adds nothing. Reviews have no key of their own,
+so the ids given to them are kept in ``review_ids``. If lines of a stored sale have changed, its
+facts are replaced.
 """
 
 from __future__ import annotations
@@ -130,7 +132,9 @@ def build_warehouse(tables: ShopTables, target: str) -> DataFrame:
     existing = {name: read_if_exists(spark, f"{target}/{name}") for name in STAR_ORDER}
 
     customers = n.customers(tables.shoppers, tables.name_genders)
-    feedback = n.feedback(tables.reviews).transform(materialize)
+    stored_ids = read_if_exists(spark, f"{target}/review_ids")
+    new_ids = n.feedback_ids(tables.reviews, stored_ids).transform(materialize)
+    feedback = _union_existing(stored_ids, new_ids)
     products = n.products(tables.products)
 
     # The six dimensions are independent: their key assignments run side by side.
@@ -159,7 +163,7 @@ def build_warehouse(tables: ShopTables, target: str) -> DataFrame:
             tables.ingredient_sources, full["dim_ingredient"], full["dim_supplier"]
         ),
         "fact_sales": w.fact_sales(
-            w.fact_lines(tables.purchases, tables.purchase_lines, products),
+            w.fact_lines(tables.purchases, tables.purchase_lines, products, feedback),
             feedback,
             full["dim_date"],
             full["dim_customer"],
@@ -170,17 +174,33 @@ def build_warehouse(tables: ShopTables, target: str) -> DataFrame:
     for name, df in bridges_and_fact.items():
         old = existing[name]
         # The anti join puts its key columns first; keep the table's own column order.
-        if old is not None:
+        if old is not None and name != "fact_sales":
             df = df.join(old.select(*STAR_KEYS[name]), STAR_KEYS[name], "left_anti").select(*df.columns)
         new[name] = df
+    kept_facts = None
+    if existing["fact_sales"] is not None:
+        old, facts = existing["fact_sales"], materialize(new["fact_sales"])
+        new["fact_sales"] = facts.exceptAll(old)
+        # Stored facts of the sales at hand that those no longer give.
+        stale = old.join(tables.purchases.select("sale_id").distinct(), "sale_id", "left_semi").select(*old.columns)
+        stale = materialize(stale.exceptAll(facts.select(*old.columns)))
+        if not stale.isEmpty():
+            kept_facts = existing["fact_sales"] = materialize(old.exceptAll(stale))
     # Materialise every new row once: checks and writes then read the same data.
     new = in_parallel({name: partial(materialize, df) for name, df in new.items()})
 
     violations = star_violations(new, existing)
     if not violations.isEmpty():
         raise StarViolation(f"star not written: {violations.limit(20).collect()}")
+
     def append(name: str) -> None:
-        new[name].write.mode("append").parquet(f"{target}/{name}")
+        if name == "fact_sales" and kept_facts is not None:
+            _union_existing(kept_facts, new[name]).write.mode("overwrite").parquet(f"{target}/{name}")
+        else:
+            new[name].write.mode("append").parquet(f"{target}/{name}")
+
+    # Before the dimension that uses them, so an id is never given twice.
+    new_ids.write.mode("append").parquet(f"{target}/review_ids")
 
     # Dimensions first, then bridges, then the fact; tables of one level are written together.
     for level in (STAR_ORDER[:6], STAR_ORDER[6:8], STAR_ORDER[8:]):

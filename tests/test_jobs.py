@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bakehouse.plans import dumps, model, suite
 from bakehouse.plans import warehouse as wh
+from bakehouse.plans import workbooks as wb
 from bakehouse.sources.tables import ShopTables
 
 
@@ -79,3 +80,68 @@ def test_warehouse_grows_with_new_loads_and_keeps_keys(spark, odd_dir):
     assert new_keys == list(range(len(dates_before) + 1, len(dates_after) + 1))
     keys = [r[0] for r in after["dim_date"]]
     assert len(keys) == len(set(keys))
+
+
+def _facts_by_natural_key(spark, target):
+    """The fact with its dimensions' natural columns in place of keys."""
+    read = lambda name: spark.read.parquet(f"{target}/{name}")
+    joined = (
+        read("fact_sales")
+        .join(read("dim_date").select("date_key", "full_date"), "date_key")
+        .join(read("dim_customer").select("customer_key", "customer_id"), "customer_key")
+        .join(read("dim_product").select("product_key", "product_id"), "product_key")
+        .join(read("dim_feedback").select("feedback_key", "rating", "comment"), "feedback_key")
+    )
+    columns = ["full_date", "customer_id", "product_id", "rating", "comment", "sale_id", "quantity", "unit_price", "line_total"]
+    return sorted(map(str, joined.select(*columns).collect()))
+
+
+@pytest.mark.parametrize("name", ["reviews", "purchase_lines"])
+def test_warehouse_loaded_in_two_steps_equals_a_fresh_one(spark, odd_dir, name):
+    from bakehouse.sources.tables import SHOP_TABLES
+
+    half = tempfile.mkdtemp(prefix="half-")
+    for table in SHOP_TABLES:
+        df = spark.read.parquet(f"{odd_dir}/{table}.parquet")
+        if table == name:
+            df = df.filter(F.pmod(F.xxhash64(*df.columns), F.lit(2)) == 0)
+        df.write.parquet(f"{half}/{table}.parquet")
+    grown, fresh = tempfile.mkdtemp(prefix="star-"), tempfile.mkdtemp(prefix="star-")
+    wh.build_warehouse(ShopTables(spark, half), grown)
+    keys = {r["feedback_key"]: r for r in spark.read.parquet(f"{grown}/dim_feedback").collect()}
+    wh.build_warehouse(ShopTables(spark, odd_dir), grown)
+    wh.build_warehouse(ShopTables(spark, odd_dir), fresh)
+    assert _facts_by_natural_key(spark, grown) == _facts_by_natural_key(spark, fresh)
+    after = {r["feedback_key"]: r for r in spark.read.parquet(f"{grown}/dim_feedback").collect()}
+    assert len(after) == spark.read.parquet(f"{fresh}/dim_feedback").count()
+    assert all(after[key] == row for key, row in keys.items())
+
+
+def test_a_corrected_dump_file_leaves_no_old_rows(spark):
+    line = lambda values: [("a.sql", 1, f"INSERT INTO `tb_vendas` VALUES {values};")]
+    split = lambda values: dumps.dump.parse_dump_lines(spark.createDataFrame(line(values), "dump_file string, line_no long, line_text string"))
+    target = tempfile.mkdtemp(prefix="dumps-")
+    dumps.load_dumps(split("(,2,'2024-01-01','FATURADO',3),(1,2)"), target)
+    # An empty first field counts as a field.
+    assert spark.read.parquet(f"{target}/dump_sales").count() == 1
+    assert spark.read.parquet(f"{target}/dump_rejects").count() == 1
+    dumps.load_dumps(split("(1,2)").limit(0), target)
+    for name in ("dump_sales", "dump_sale_items", "dump_products", "dump_rejects"):
+        stored = spark.read.parquet(f"{target}/{name}")
+        assert stored.count() == 0 and "dump_file" in stored.columns
+
+
+def test_rows_without_an_id_come_from_every_workbook(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 1), ("a", None), ("b", None), ("b", 2)], "workbook string, id long")
+    kept = wb.first_workbook(rows, "id").collect()
+    assert sorted(map(str, kept)) == sorted(map(str, rows.filter("not (workbook = 'b' and id <=> 1)").collect()))
+
+
+def test_replacing_catalog_tables_drops_their_rows(spark):
+    from bakehouse.sources.catalog import create_tables
+
+    location = tempfile.mkdtemp(prefix="catalog-")
+    create_tables(spark, "replaced_tables", location)
+    spark.sql("INSERT INTO replaced_tables.dim_ingredient VALUES (1, 1, 'sal')")
+    create_tables(spark, "replaced_tables", location, replace=True)
+    assert spark.table("replaced_tables.dim_ingredient").isEmpty()

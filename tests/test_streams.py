@@ -74,3 +74,18 @@ def test_product_units_stream_drops_repeated_deliveries(spark, odd_dir):
     _arrive(folder, 2)
     result = sl.stream_product_units(spark, f"{folder}/in", location, max_files_per_trigger=1)
     assert_matches(result, odd_dir, reference_sql("stream_product_units"))
+
+
+def test_a_cancelled_sale_leaves_no_date_behind(spark):
+    schema = "sale_id long, customer_id long, status string, sale_date date, total decimal(13,2), loaded_at timestamp"
+    row = lambda status, day: spark.range(1).selectExpr(
+        "7L sale_id", "1L customer_id", f"'{status}' status", "date'2024-05-01' sale_date", "cast(5 as decimal(13,2)) total",
+        f"timestamp'2024-05-0{day} 00:00:00' loaded_at",
+    )
+    folder, location = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="stream-")
+    spark.createDataFrame([], schema).write.mode("append").parquet(folder)
+    assert ss.stream_daily_revenue(spark, folder, location).isEmpty()
+    row("FATURADO", 1).write.mode("append").parquet(folder)
+    assert ss.stream_daily_revenue(spark, folder, location).count() == 1
+    row("CANCELADO", 2).write.mode("append").parquet(folder)
+    assert ss.stream_daily_revenue(spark, folder, location).isEmpty()
