@@ -12,7 +12,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bakehouse.session import in_parallel
+from bakehouse.session import in_parallel, materialize
 
 
 def basket_products(lines: DataFrame) -> DataFrame:
@@ -47,6 +47,7 @@ def frequent_product_sets(
     """
     spark = lines.sparkSession
     baskets = basket_products(lines).groupBy("sale_id").agg(F.collect_list("product_id").alias("items"))
+    baskets = materialize(baskets.select("items"))
     # Two counts fix the FP-growth threshold before it runs; they are independent jobs.
     counts = in_parallel({"sales": billed_sale_ids.count, "baskets": baskets.count})
     n_sales, n_baskets = counts["sales"], counts["baskets"]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from bakehouse.functions.calendar import iso_weekday, weekday_label
 from bakehouse.functions.formatting import money_text, percent_text
 from bakehouse.functions.text import BILLED, CANCELLED, OPEN
+from bakehouse.session import materialize
 from bakehouse.operators.sales import (
     billed_lines_with_sale,
     billed_sales,
@@ -178,6 +179,8 @@ def seasonality_matrix(seasonality: DataFrame, months: list[int] | None = None)
     from bakehouse.functions.calendar import MONTH_LABELS, month_label
 
     labelled = seasonality.withColumn("month_label", F.coalesce(month_label("month"), F.lit("NO_MONTH")))
+    if months is None:
+        labelled = materialize(labelled)  # read for the columns and again for their values
     values = None if months is None else [MONTH_LABELS[m - 1] for m in sorted(months)]
     pivoted = labelled.groupBy("product_name").pivot("month_label", values).agg(F.sum("units"))
     month_cols = sorted(c for c in pivoted.columns if c != "product_name")
@@ -293,6 +296,8 @@ def status_pivot(lines_with_status: DataFrame, products: DataFrame, statuses: li
         "product_id", F.coalesce(F.col("status_key"), F.lit("NO_STATUS")).alias("status")
     ).agg(F.sum(qty).alias("units"))
     named = products.select("product_id", "product_name").join(per_product, "product_id", "left")
+    if statuses is None:
+        named = materialize(named)  # read for the columns and again for their values
     pivoted = named.groupBy("product_name").pivot("status", statuses).agg(F.sum("units"))
     status_cols = sorted(c for c in pivoted.columns if c not in ("product_name", "null"))
     total = sum((F.col(f"`{c}`") for c in status_cols), F.lit(0).cast("bigint"))

@@ -169,12 +169,15 @@ def fact_revenue_by_quarter_and_type(spark: SparkSession, data_dir: str) -> Data
 
 def revenue_by_customer_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed revenue per customer city and state (first address after repair)."""
-    billed = billed_sales(ShopTables(spark, data_dir).purchases)
-    dc = dim_customer(spark, data_dir).select("customer_id", "city", "state")
+    t = ShopTables(spark, data_dir)
+    # One row per customer before the join, however many sales the walk-in customer has.
+    per_customer = billed_sales(t.purchases).groupBy("customer_id").agg(
+        F.sum("total").cast("decimal(38,2)").alias("revenue"), F.count(F.lit(1)).alias("sales")
+    )
     return (
-        billed.join(dc, "customer_id", "left")
+        per_customer.join(n.first_addresses(t.shoppers), "customer_id", "left")
         .groupBy("city", "state")
-        .agg(F.sum("total").cast("decimal(38,2)").alias("revenue"), F.count(F.lit(1)).alias("sales"))
+        .agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("sales").cast("bigint").alias("sales"))
     )
 
 
