@@ -9,17 +9,15 @@ repeated id keeps the rows of the least workbook path.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bakehouse.operators import constraints as k
 from bakehouse.operators import normalize as n
+from bakehouse.plans.tables import write_tables
 from bakehouse.sources import workbook as wb
 from bakehouse.sources.catalog import location_for
 from bakehouse.sources.tables import ShopTables
-from bakehouse.session import in_parallel, materialize
+from bakehouse.session import materialize
 
 # Sheet position -> {header name: (column, type)}; header names are the shop's, misspelling included.
 SHEET_COLUMNS: dict[int, dict[str, tuple[str, str]]] = {
@@ -70,53 +68,6 @@ SHEET_COLUMNS: dict[int, dict[str, tuple[str, str]]] = {
     6: {"idvenda": ("sale_id", "bigint"), "nota": ("rating", "int"), "comentario": ("comment", "string")},
 }
 
-# Tables in write order: parents before children.
-TABLE_ORDER = [
-    "product_types",
-    "products",
-    "ingredients",
-    "suppliers",
-    "supplier_addresses",
-    "supplier_ingredients",
-    "customers",
-    "customer_addresses",
-    "sales",
-    "feedback",
-    "sale_items",
-]
-
-# Write levels: every table's parents are in an earlier level.
-WRITE_LEVELS = [
-    ["product_types", "ingredients", "suppliers", "customers"],
-    ["products", "supplier_addresses", "supplier_ingredients", "customer_addresses", "sales"],
-    ["feedback", "sale_items"],
-]
-
-_KEYS = {
-    "product_types": "product_type_id",
-    "products": "product_id",
-    "ingredients": "ingredient_id",
-    "suppliers": "supplier_id",
-    "supplier_addresses": "address_id",
-    "customers": "customer_id",
-    "customer_addresses": "address_id",
-    "sales": "sale_id",
-    "feedback": "feedback_id",
-}
-
-_REFERENCES = [
-    k.Reference("products", "product_type_id", "product_types", "product_type_id"),
-    k.Reference("supplier_addresses", "supplier_id", "suppliers", "supplier_id"),
-    k.Reference("supplier_ingredients", "supplier_id", "suppliers", "supplier_id"),
-    k.Reference("supplier_ingredients", "ingredient_id", "ingredients", "ingredient_id"),
-    k.Reference("customer_addresses", "customer_id", "customers", "customer_id"),
-    k.Reference("sales", "customer_id", "customers", "customer_id"),
-    k.Reference("feedback", "sale_id", "sales", "sale_id"),
-    k.Reference("sale_items", "sale_id", "sales", "sale_id"),
-    k.Reference("sale_items", "product_id", "products", "product_id"),
-]
-
-
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sheet rows of the folder; rows equal in (workbook, sheet_index, row_index) are copies."""
     return ShopTables(spark, data_dir).sheet_rows.dropDuplicates(["workbook", "sheet_index", "row_index"])
@@ -171,54 +122,18 @@ def normalised_tables(rows: DataFrame, lexicon: DataFrame) -> tuple[dict[str, Da
     return tables, quarantined
 
 
-def load_violations(staged: dict[str, DataFrame]) -> DataFrame:
-    """Duplicate primary keys and orphan references of the loaded tables, in one report."""
-    dup = k.check_primary_keys({name: (staged[name], key) for name, key in _KEYS.items()}).select(
-        F.lit("duplicate_key").alias("kind"),
-        "table_name",
-        F.col("key_column").alias("column_name"),
-        F.col("key_value").alias("value"),
-        F.col("occurrences").alias("rows"),
-    )
-    orphan = k.check_references(staged, _REFERENCES).select(
-        F.lit("orphan_reference").alias("kind"),
-        F.col("child_table").alias("table_name"),
-        F.col("child_column").alias("column_name"),
-        F.col("value").cast("string").alias("value"),
-        "rows",
-    )
-    return dup.unionByName(orphan)
-
-
-def load_workbooks(rows: DataFrame, lexicon: DataFrame, target: str) -> DataFrame:
-    """Write the eleven tables (parents first), the quarantine list and the load's violations.
-
-    Every table is materialised once and checked for duplicate keys and orphan references
-    before anything is written; the findings (for example basket entries naming no catalogue
-    product, or an id repeated inside one sheet) go to ``load_violations`` for follow-up, while
-    workbooks missing a header are kept out entirely and listed in ``quarantine``.
+def load_workbooks(rows: DataFrame, lexicon: DataFrame, target: str, stop_on_violation: bool = False) -> DataFrame:
+    """Write the eleven tables, the quarantine list and the load's violations; return row counts.
+
+    Uploads are expected to break rules (for example basket entries naming no catalogue product, or
+    an id repeated inside one sheet), so violations are listed in ``load_violations`` for follow-up
+    unless ``stop_on_violation`` is set. Workbooks missing a header are kept out entirely and listed
+    in ``quarantine``.
     """
     tables, quarantined = normalised_tables(rows, lexicon)
-    staged = in_parallel({name: partial(materialize, df) for name, df in tables.items()})
-    load_violations(staged).write.mode("overwrite").parquet(f"{target}/load_violations")
+    counts = write_tables(tables, target, stop_on_violation)
     quarantined.write.mode("overwrite").parquet(f"{target}/quarantine")
-    def write(name: str) -> None:
-        staged[name].write.mode("overwrite").parquet(f"{target}/{name}")
-
-    # Parents before children: each level is written once the previous one is complete.
-    for level in WRITE_LEVELS:
-        in_parallel({name: partial(write, name) for name in level})
-    spark = rows.sparkSession
-    counts = [
-        spark.read.parquet(f"{target}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows"
-        )
-        for name in TABLE_ORDER
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return counts
 
 
 def workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from bakehouse.plans import dumps, model, suite
+from bakehouse.plans import dumps, model, suite, tables
 from bakehouse.plans import warehouse as wh
 from bakehouse.plans import workbooks as wb
 from bakehouse.sources.tables import ShopTables
@@ -145,3 +145,17 @@ def test_replacing_catalog_tables_drops_their_rows(spark):
     spark.sql("INSERT INTO replaced_tables.dim_ingredient VALUES (1, 1, 'sal')")
     create_tables(spark, "replaced_tables", location, replace=True)
     assert spark.table("replaced_tables.dim_ingredient").isEmpty()
+
+
+def test_table_load_writes_checked_tables(spark, odd_dir):
+    sheets = tables.tables_from_sheets(ShopTables(spark, odd_dir))
+    target = tempfile.mkdtemp(prefix="tables-")
+    with pytest.raises(tables.TableViolation):
+        tables.write_tables(sheets, target)
+    assert not glob.glob(f"{target}/*")
+    counts = dict(_rows(tables.write_tables(sheets, target, stop_on_violation=False)))
+    assert list(counts) == sorted(tables.TABLE_ORDER)
+    for name, query in (("feedback", model.feedback_table), ("products", model.products_table), ("sales", model.sales_table)):
+        assert counts[name] == query(spark, odd_dir).count() == spark.read.parquet(f"{target}/{name}").count()
+    kinds = {r["kind"] for r in spark.read.parquet(f"{target}/load_violations").select("kind").distinct().collect()}
+    assert kinds == {"orphan_reference", "column_rule"}

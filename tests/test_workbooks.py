@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import Row
 
+from bakehouse.plans.tables import TABLE_ORDER
 from bakehouse.plans import workbooks as p
 from bakehouse.sources.workbook import CELL_SCHEMA
 from tests.oracle import assert_matches, reference_sql
@@ -46,7 +47,7 @@ def test_workbook_load_builds_tables_and_quarantines(spark):
     lexicon = spark.createDataFrame([("joana", "feminino")], "first_name string, gender string")
     target = tempfile.mkdtemp(prefix="workbooks-")
     counts = {r.table_name: r.rows for r in p.load_workbooks(cells, lexicon, target).collect()}
-    assert list(counts) == p.TABLE_ORDER
+    assert list(counts) == TABLE_ORDER
     # Catalogue ids repeat in both good workbooks; each keeps one workbook's rows.
     assert counts["products"] == 2 and counts["product_types"] == 1
     assert counts["supplier_ingredients"] == 2  # repeated pairs of one sheet stay
