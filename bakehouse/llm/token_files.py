@@ -94,6 +94,7 @@ class WordEncoder:
         # Each word's ids, in the order of the text; a text's last word is the end.
         cuts = words.offsets.to_numpy()
         order = np.insert(distinct.indices.to_numpy(), cuts[1:] - cuts[0], len(own))
+        del folded, words, distinct  # as large as the text; what follows needs the room
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         lists = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(sizes)), np.frombuffer(b"".join(encoded), np.int32))
         ids = lists.take(pa.array(order)).flatten().to_numpy()
