@@ -11,7 +11,6 @@ from bakehouse.llm import class_model as cm
 from bakehouse.llm import passage_quality as pq
 from bakehouse.llm import toxicity as tx
 from bakehouse.llm.batches import held_out
-from tests.llm.conftest import prose
 
 # Mild words stand in for insults.
 INSULTS = ("numpty", "wazzock", "pillock")
