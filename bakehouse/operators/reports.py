@@ -8,10 +8,15 @@ data is aggregated per product (or product and month) *before* it meets the prod
 so a hot product never concentrates raw lines in one join task. Grand totals (revenue shares,
 support thresholds) are lazy scalar subqueries, never a window over one partition. Extremes
 over small aggregated results use ``min_by`` with explicit tie-breaks.
+
+Reports with a ``by`` argument give one report for each value of those columns, such as a branch
+of the shop; all of their inputs must have these columns.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +34,8 @@ from bakehouse.operators.sales import (
 )
 
 MONEY = "decimal(38,2)"
+# Measures of the status matrix, in column order.
+STATUS_UNITS = ["billed_units", "cancelled_units", "open_units", "no_status_units", "total_units"]
 
 
 def _revenue(col: str = "total") -> Column:
@@ -42,20 +49,20 @@ def _sales() -> Column:
 # ---------------------------------------------------------------- Report 1: periods
 
 
-def revenue_by_month(billed: DataFrame) -> DataFrame:
+def revenue_by_month(billed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Billed revenue and sales per calendar month number; years pooled; null date is one row."""
     return (
-        billed.groupBy(F.month("sale_date").alias("month"))
+        billed.groupBy(*by, F.month("sale_date").alias("month"))
         .agg(_revenue(), _sales())
-        .orderBy(F.col("month").asc_nulls_first())
+        .orderBy(*by, F.col("month").asc_nulls_first())
     )
 
 
-def revenue_by_quarter(billed: DataFrame) -> DataFrame:
+def revenue_by_quarter(billed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (
-        billed.groupBy(F.quarter("sale_date").alias("quarter"))
+        billed.groupBy(*by, F.quarter("sale_date").alias("quarter"))
         .agg(_revenue(), _sales())
-        .orderBy(F.col("quarter").asc_nulls_first())
+        .orderBy(*by, F.col("quarter").asc_nulls_first())
     )
 
 
@@ -67,30 +74,30 @@ def revenue_by_year_month(billed: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_weekday(billed: DataFrame) -> DataFrame:
+def revenue_by_weekday(billed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per ISO weekday (1 Monday .. 7 Sunday) with Portuguese label; best revenue first."""
     return (
-        billed.groupBy(iso_weekday("sale_date").alias("weekday"))
+        billed.groupBy(*by, iso_weekday("sale_date").alias("weekday"))
         .agg(_revenue(), _sales())
-        .select("weekday", weekday_label("weekday").alias("label"), "revenue", "sales")
-        .orderBy(F.col("revenue").desc(), F.col("weekday").asc_nulls_last())
+        .select(*by, "weekday", weekday_label("weekday").alias("label"), "revenue", "sales")
+        .orderBy(*by, F.col("revenue").desc(), F.col("weekday").asc_nulls_last())
     )
 
 
 # ---------------------------------------------------------------- Report 2: days and weekends
 
 
-def daily_revenue(billed: DataFrame) -> DataFrame:
+def daily_revenue(billed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Billed revenue per sale date that has billed sales; undated sales are left out."""
     return (
         billed.filter(F.col("sale_date").isNotNull())
-        .groupBy("sale_date")
+        .groupBy(*by, "sale_date")
         .agg(_revenue(), _sales())
-        .select("sale_date", iso_weekday("sale_date").alias("weekday"), "revenue", "sales")
+        .select(*by, "sale_date", iso_weekday("sale_date").alias("weekday"), "revenue", "sales")
     )
 
 
-def weekend_viability(daily: DataFrame, threshold_tenths: int = 8) -> DataFrame:
+def weekend_viability(daily: DataFrame, threshold_tenths: int = 8, by: Sequence[str] = ()) -> DataFrame:
     """Mean daily revenue of weekend dates against weekday dates.
 
     Viable when weekend_mean >= threshold x weekday_mean, decided exactly on the decimal
@@ -98,7 +105,7 @@ def weekend_viability(daily: DataFrame, threshold_tenths: int = 8) -> DataFrame:
     An empty group gives a null mean and ``viable = false``.
     """
     weekend = F.col("weekday") >= 6
-    agg = daily.agg(
+    agg = daily.groupBy(*by).agg(
         F.count(F.when(~weekend, 1)).alias("weekday_days"),
         F.sum(F.when(~weekend, F.col("revenue"))).alias("weekday_sum"),
         F.count(F.when(weekend, 1)).alias("weekend_days"),
@@ -109,6 +116,7 @@ def weekend_viability(daily: DataFrame, threshold_tenths: int = 8) -> DataFrame:
     lhs = F.lit(10).cast("decimal(2,0)") * we_sum * wd_days.cast("decimal(20,0)")
     rhs = F.lit(threshold_tenths).cast("decimal(2,0)") * wd_sum * we_days.cast("decimal(20,0)")
     return agg.select(
+        *by,
         wd_days,
         F.try_divide(wd_sum.cast("double"), wd_days).alias("weekday_mean"),
         we_days,
@@ -139,11 +147,12 @@ def weekday_extremes(by_weekday: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- Report 3: ticket
 
 
-def average_ticket(billed: DataFrame) -> DataFrame:
+def average_ticket(billed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row: billed revenue (0 if none), number of billed sales, revenue / sales."""
-    agg = billed.agg(F.sum("total").alias("s"), F.count(F.lit(1)).alias("sales"))
+    agg = billed.groupBy(*by).agg(F.sum("total").alias("s"), F.count(F.lit(1)).alias("sales"))
     revenue = F.coalesce(F.col("s"), F.lit(0)).cast(MONEY)
     return agg.select(
+        *by,
         revenue.alias("revenue"),
         "sales",
         F.try_divide(F.col("s").cast("double"), F.col("sales")).alias("average_ticket"),
@@ -153,20 +162,20 @@ def average_ticket(billed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- Report 4: seasonality
 
 
-def product_seasonality(billed_lines: DataFrame, products: DataFrame) -> DataFrame:
+def product_seasonality(billed_lines: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Billed units per exact product name and calendar month (years pooled).
 
     Lines are first summed per (product_id, month) - a partial aggregate the size of the
     catalogue times twelve - and only then joined to the catalogue and merged by name.
     """
-    per_product = billed_lines.groupBy("product_id", F.month("sale_date").alias("month")).agg(
+    per_product = billed_lines.groupBy(*by, "product_id", F.month("sale_date").alias("month")).agg(
         F.sum("quantity").alias("units")
     )
-    named = per_product.join(products.select("product_id", "product_name"), "product_id", "inner")
+    named = per_product.join(products.select(*by, "product_id", "product_name"), [*by, "product_id"], "inner")
     return (
-        named.groupBy("product_name", "month")
+        named.groupBy(*by, "product_name", "month")
         .agg(F.sum("units").cast("bigint").alias("units"))
-        .orderBy("product_name", F.col("month").asc_nulls_first())
+        .orderBy(*by, "product_name", F.col("month").asc_nulls_first())
     )
 
 
@@ -190,10 +199,12 @@ def seasonality_matrix(seasonality: DataFrame, months: list[int] | None = None)
 # ---------------------------------------------------------------- Report 5: ranking
 
 
-def product_totals(billed_lines: DataFrame, products: DataFrame) -> DataFrame:
+def product_totals(billed_lines: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every catalogue product with billed units and item revenue (unsold: 0 and 0)."""
-    per_product = product_units_revenue(billed_lines)
-    return products.select("product_id", "product_name").join(per_product, "product_id", "left").select(
+    per_product = product_units_revenue(billed_lines, by)
+    catalogue = products.select(*by, "product_id", "product_name")
+    return catalogue.join(per_product, [*by, "product_id"], "left").select(
+        *by,
         "product_id",
         "product_name",
         F.coalesce(F.col("units"), F.lit(0)).cast("bigint").alias("units"),
@@ -255,7 +266,7 @@ def product_extremes(totals: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- Reports 6 and 7: status
 
 
-def status_matrix(lines_with_status: DataFrame, products: DataFrame) -> DataFrame:
+def status_matrix(lines_with_status: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Units per exact product name and status key, with a row total; largest total first.
 
     ``lines_with_status`` holds distinct lines with their current sale's ``status_key``
@@ -268,19 +279,18 @@ def status_matrix(lines_with_status: DataFrame, products: DataFrame) -> DataFram
     def units_when(cond: Column) -> Column:
         return F.sum(F.when(cond, qty).otherwise(F.lit(0).cast("bigint")))
 
-    per_product = lines_with_status.groupBy("product_id").agg(
+    per_product = lines_with_status.groupBy(*by, "product_id").agg(
         units_when(key == BILLED).alias("billed_units"),
         units_when(key == CANCELLED).alias("cancelled_units"),
         units_when(key == OPEN).alias("open_units"),
         units_when(key.isNull()).alias("no_status_units"),
         F.sum(qty).alias("total_units"),
     )
-    measures = ["billed_units", "cancelled_units", "open_units", "no_status_units", "total_units"]
-    joined = products.select("product_id", "product_name").join(per_product, "product_id", "left")
+    joined = products.select(*by, "product_id", "product_name").join(per_product, [*by, "product_id"], "left")
     return (
-        joined.groupBy("product_name")
-        .agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in measures])
-        .orderBy(F.col("total_units").desc(), F.col("product_name").asc())
+        joined.groupBy(*by, "product_name")
+        .agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in STATUS_UNITS])
+        .orderBy(*by, F.col("total_units").desc(), F.col("product_name").asc())
     )
 
 

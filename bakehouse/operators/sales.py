@@ -15,6 +15,8 @@ a hot product never concentrates raw lines in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,11 +84,11 @@ def lines_with_current_status(purchases: DataFrame, lines: DataFrame) -> DataFra
     return distinct_lines(lines).join(cur, "sale_id", "left")
 
 
-def product_units_revenue(lines: DataFrame) -> DataFrame:
+def product_units_revenue(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per product: units (null quantity as 0) and revenue (null quantity or price as 0)."""
     qty = F.coalesce(F.col("quantity"), F.lit(0))
     price = F.coalesce(F.col("unit_price"), F.lit(0).cast("decimal(13,2)"))
-    return lines.groupBy("product_id").agg(
+    return lines.groupBy(*by, "product_id").agg(
         F.sum(qty.cast("bigint")).alias("units"),
         F.sum(qty.cast("decimal(13,0)") * price).alias("revenue"),
     )

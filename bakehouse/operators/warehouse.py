@@ -129,17 +129,21 @@ def bridge_ingredient_supplier(links: DataFrame, dim_ingr: DataFrame, dim_supp:
 
 
 def fact_lines(purchases: DataFrame, lines: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The merged lines of reviewed sales from raw purchases and item lines, which may hold copies."""
+    cur = current_sales(purchases, ("customer_id", "sale_date")).select("sale_id", "customer_id", "sale_date")
+    return reviewed_lines(cur, distinct_lines(lines), products, reviews)
+
+
+def reviewed_lines(sales: DataFrame, lines: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per reviewed current sale (any status) and product: merged quantity, amount and unit price.
 
     A line needs a product and a quantity; its price is the item price, else the product's list
     price; lines with neither are left out. unit_price is amount / quantity rounded half-up to
     cents, null when the quantity is 0.
     """
-    cur = current_sales(purchases, ("customer_id", "sale_date")).select("sale_id", "customer_id", "sale_date")
     prices = products.select("product_id", "list_price")
     priced = (
-        distinct_lines(lines)
-        .join(reviews.select("sale_id").distinct(), "sale_id", "left_semi")
+        lines.join(reviews.select("sale_id").distinct(), "sale_id", "left_semi")
         .filter(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
         .join(prices, "product_id", "left")
         .withColumn("_price", F.coalesce(F.col("unit_price"), F.col("list_price")))
@@ -152,7 +156,9 @@ def fact_lines(purchases: DataFrame, lines: DataFrame, products: DataFrame, revi
     unit = F.when(
         F.col("quantity") != 0, F.round(F.try_divide(F.col("line_total"), F.col("quantity").cast("decimal(20,0)")), 2)
     ).cast("decimal(13,2)")
-    return merged.withColumn("unit_price", unit).join(cur, "sale_id", "inner")
+    return merged.withColumn("unit_price", unit).join(
+        sales.select("sale_id", "customer_id", "sale_date"), "sale_id", "inner"
+    )
 
 
 def fact_sales(

@@ -1,16 +1,17 @@
 """The warehouse build job and catalog table creation.
 
-``build_warehouse`` derives the star from the shop's tables, checks keys and foreign keys of
+``build_star`` derives the star from the shop's normalised tables, checks keys and foreign keys of
 the star it would produce (the fact incrementally, in proportion to the facts added), and only
 then appends, in dependency order: six dimensions, two bridges, the fact. Surrogate keys are
 assigned by Spark; dimensions already stored keep their keys and only unseen natural keys are
 added, so running the job again on the same inputs adds nothing. Reviews have no key of their own,
 so the ids given to them are kept in ``review_ids``. If lines of a stored sale have changed, its
-facts are replaced.
+facts are replaced. ``build_warehouse`` does this for the shop's raw tables.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from bakehouse.operators import constraints as k
 from bakehouse.operators import normalize as n
 from bakehouse.operators import warehouse as w
+from bakehouse.operators.sales import distinct_lines
+from bakehouse.plans.tables import TABLE_ORDER
 from bakehouse.sources.catalog import create_tables, location_for, read_if_exists
 from bakehouse.sources.tables import ShopTables
 from bakehouse.session import in_parallel, materialize
@@ -126,44 +129,59 @@ def star_violations(
     return out
 
 
-def build_warehouse(tables: ShopTables, target: str) -> DataFrame:
+@dataclass(frozen=True)
+class StarInputs:
+    """What a star is built from: normalised tables, each without copies of a row's id.
+
+    ``first_addresses`` has each customer's city and state; ``lines`` has sale, product, quantity and
+    the item's price, which may be null.
+    """
+
+    customers: DataFrame
+    first_addresses: DataFrame
+    sales: DataFrame
+    lines: DataFrame
+    products: DataFrame
+    product_types: DataFrame
+    ingredients: DataFrame
+    suppliers: DataFrame
+    reviews: DataFrame
+    product_ingredients: DataFrame
+    supplier_ingredients: DataFrame
+
+
+def build_star(inputs: StarInputs, target: str) -> DataFrame:
     """Append the star's new rows under ``target`` once they pass the checks; return row counts."""
-    spark = tables.spark
+    spark = inputs.sales.sparkSession
     existing = {name: read_if_exists(spark, f"{target}/{name}") for name in STAR_ORDER}
 
-    customers = n.customers(tables.shoppers, tables.name_genders)
     stored_ids = read_if_exists(spark, f"{target}/review_ids")
-    new_ids = n.feedback_ids(tables.reviews, stored_ids).transform(materialize)
+    new_ids = n.feedback_ids(inputs.reviews, stored_ids).transform(materialize)
     feedback = _union_existing(stored_ids, new_ids)
-    products = n.products(tables.products)
 
     # The six dimensions are independent: their key assignments run side by side.
     new: dict[str, DataFrame] = in_parallel(
         {
-            "dim_date": lambda: w.dim_date(n.sales(tables.purchases), existing["dim_date"]),
+            "dim_date": lambda: w.dim_date(inputs.sales, existing["dim_date"]),
             "dim_customer": lambda: w.dim_customer(
-                customers, n.first_addresses(tables.shoppers), existing["dim_customer"]
-            ),
-            "dim_product": lambda: w.dim_product(
-                products, n.product_types(tables.product_kinds), existing["dim_product"]
+                inputs.customers, inputs.first_addresses, existing["dim_customer"]
             ),
-            "dim_ingredient": lambda: w.dim_ingredient(
-                n.ingredients(tables.ingredient_sources), existing["dim_ingredient"]
-            ),
-            "dim_supplier": lambda: w.dim_supplier(n.suppliers(tables.providers), existing["dim_supplier"]),
+            "dim_product": lambda: w.dim_product(inputs.products, inputs.product_types, existing["dim_product"]),
+            "dim_ingredient": lambda: w.dim_ingredient(inputs.ingredients, existing["dim_ingredient"]),
+            "dim_supplier": lambda: w.dim_supplier(inputs.suppliers, existing["dim_supplier"]),
             "dim_feedback": lambda: w.dim_feedback(feedback, existing["dim_feedback"]),
         }
     )
     full = {name: _union_existing(existing[name], df) for name, df in new.items()}
     bridges_and_fact = {
         "bridge_product_ingredient": w.bridge_product_ingredient(
-            tables.recipe_links, full["dim_product"], full["dim_ingredient"]
+            inputs.product_ingredients, full["dim_product"], full["dim_ingredient"]
         ),
         "bridge_ingredient_supplier": w.bridge_ingredient_supplier(
-            tables.ingredient_sources, full["dim_ingredient"], full["dim_supplier"]
+            inputs.supplier_ingredients, full["dim_ingredient"], full["dim_supplier"]
         ),
         "fact_sales": w.fact_sales(
-            w.fact_lines(tables.purchases, tables.purchase_lines, products, feedback),
+            w.reviewed_lines(inputs.sales, inputs.lines, inputs.products, feedback),
             feedback,
             full["dim_date"],
             full["dim_customer"],
@@ -182,7 +200,7 @@ def build_warehouse(tables: ShopTables, target: str) -> DataFrame:
         old, facts = existing["fact_sales"], materialize(new["fact_sales"])
         new["fact_sales"] = facts.exceptAll(old)
         # Stored facts of the sales at hand that those no longer give.
-        stale = old.join(tables.purchases.select("sale_id").distinct(), "sale_id", "left_semi").select(*old.columns)
+        stale = old.join(inputs.sales.select("sale_id"), "sale_id", "left_semi").select(*old.columns)
         stale = materialize(stale.exceptAll(facts.select(*old.columns)))
         if not stale.isEmpty():
             kept_facts = existing["fact_sales"] = materialize(old.exceptAll(stale))
@@ -217,6 +235,98 @@ def build_warehouse(tables: ShopTables, target: str) -> DataFrame:
     return out
 
 
+def build_warehouse(tables: ShopTables, target: str) -> DataFrame:
+    """Build or extend the star under ``target`` from the shop's raw tables."""
+    inputs = StarInputs(
+        customers=n.customers(tables.shoppers, tables.name_genders),
+        first_addresses=n.first_addresses(tables.shoppers),
+        sales=n.sales(tables.purchases),
+        lines=distinct_lines(tables.purchase_lines),
+        products=n.products(tables.products),
+        product_types=n.product_types(tables.product_kinds),
+        ingredients=n.ingredients(tables.ingredient_sources),
+        suppliers=n.suppliers(tables.providers),
+        reviews=tables.reviews,
+        product_ingredients=tables.recipe_links,
+        supplier_ingredients=tables.ingredient_sources,
+    )
+    return build_star(inputs, target)
+
+
+def build_from_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Build or extend the star under ``target`` from the normalised tables written under ``source``.
+
+    Their items have no price of their own, so each takes its product's. Without a table that links
+    products to ingredients that bridge is empty.
+    """
+    read = {name: spark.read.parquet(f"{source}/{name}") for name in TABLE_ORDER}
+    place = F.min_by(F.struct("city", "state"), "address_id").alias("_a")
+    links = read_if_exists(spark, f"{source}/product_ingredients")
+    if links is None:
+        links = spark.createDataFrame([], "product_id bigint, ingredient_id bigint")
+    inputs = StarInputs(
+        customers=read["customers"],
+        first_addresses=read["customer_addresses"].groupBy("customer_id").agg(place).select("customer_id", "_a.*"),
+        sales=read["sales"],
+        lines=read["sale_items"].withColumn("unit_price", F.lit(None).cast("decimal(13,2)")),
+        products=read["products"],
+        product_types=read["product_types"],
+        ingredients=read["ingredients"],
+        suppliers=read["suppliers"],
+        reviews=read["feedback"],
+        product_ingredients=links,
+        supplier_ingredients=read["supplier_ingredients"],
+    )
+    return build_star(inputs, target)
+
+
+def resolved_facts(spark: SparkSession, star: str) -> DataFrame:
+    """The facts of a stored star with what their keys stand for: date, customer, product and review."""
+    read = {name: spark.read.parquet(f"{star}/{name}") for name in STAR_ORDER}
+    return (
+        read["fact_sales"]
+        .join(read["dim_date"].select("date_key", "full_date"), "date_key")
+        .join(read["dim_customer"].select("customer_key", "customer_id", "city"), "customer_key")
+        .join(read["dim_product"].select("product_key", "product_id", "type_name"), "product_key")
+        .join(read["dim_feedback"].select("feedback_key", "rating", "comment"), "feedback_key")
+        .select(
+            "sale_id",
+            "full_date",
+            "customer_id",
+            "city",
+            "product_id",
+            "type_name",
+            "rating",
+            "comment",
+            "quantity",
+            "unit_price",
+            "line_total",
+        )
+    )
+
+
+def dimension_keys(spark: SparkSession, star: str) -> DataFrame:
+    """Every row of a stored star's dimensions: its natural key as text and its surrogate key.
+
+    A review is named by its sale, rating, comment and number among equal reviews, joined by ``|``
+    with ``\\N`` for a missing value.
+    """
+    parts = []
+    for name, (natural,) in NATURAL_KEYS.items():
+        dimension, key = spark.read.parquet(f"{star}/{name}"), STAR_KEYS[name][0]
+        text = F.col(natural).cast("string")
+        if name == "dim_feedback":
+            ids = spark.read.parquet(f"{star}/review_ids")
+            copy = F.get_json_object("review", "$.copy")
+            named = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("\\N")) for c in ("sale_id", "rating", "comment")], copy)
+            dimension, text = dimension.select(key, natural).join(ids.select(natural, named.alias("_name")), natural), F.col("_name")
+        parts.append(dimension.select(F.lit(name).alias("table_name"), text.alias("natural_key"), F.col(key).alias("key")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole warehouse job over a folder of shop tables; output beside the session's warehouse."""
     return build_warehouse(ShopTables(spark, data_dir), location_for(spark, "star", data_dir))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from bakehouse.operators import normalize as n
 from bakehouse.plans.tables import write_tables
+from bakehouse.plans.warehouse import build_from_tables, resolved_facts
 from bakehouse.sources import workbook as wb
-from bakehouse.sources.catalog import location_for
+from bakehouse.sources.catalog import create_tables, location_for
 from bakehouse.sources.tables import ShopTables
 from bakehouse.session import materialize
 
@@ -140,3 +141,19 @@ def workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole workbook job over the folder's ``sheet_rows`` and first-name lexicon."""
     t = ShopTables(spark, data_dir)
     return load_workbooks(_cells(spark, data_dir), t.name_genders, location_for(spark, "workbooks", data_dir))
+
+
+def workbooks_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the folder's workbooks, build the star from the tables this wrote, and return its facts.
+
+    The star fills tables of a catalog database, so users can query it by name.
+    """
+    t = ShopTables(spark, data_dir)
+    tables, star = location_for(spark, "workbook_tables", data_dir), location_for(spark, "workbook_star", data_dir)
+    load_workbooks(_cells(spark, data_dir), t.name_genders, tables)
+    database = f"bakehouse_workbooks_{star.rsplit('-', 1)[-1]}"
+    create_tables(spark, database, star)
+    build_from_tables(spark, tables, star)
+    for table in spark.catalog.listTables(database):
+        spark.catalog.refreshTable(f"{database}.{table.name}")
+    return resolved_facts(spark, star)
