@@ -91,3 +91,25 @@ def identity_groups(shoppers: DataFrame) -> DataFrame:
     nodes = people.select(F.col("customer_id").alias("node"))
     groups = connected_components(nodes, edges)
     return groups.select(F.col("node").alias("customer_id"), F.col("component").alias("group_id"))
+
+
+def merged_customers(groups: DataFrame, customers: DataFrame, billed: DataFrame) -> DataFrame:
+    """One row per person: what is known of them under their ids, and the billed sales of all these ids.
+
+    ``groups`` is the result of ``identity_groups``. Name, tax id and birth date each come from the
+    lowest id that has them. Sales are summed per id first, so a customer with very many is small.
+    """
+    sales = billed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_sales"), F.sum("total").alias("_revenue"))
+
+    def known(column: str) -> Column:
+        return F.min_by(column, F.when(F.col(column).isNotNull(), F.col("customer_id"))).alias(column)
+
+    people = groups.join(customers, "customer_id", "left").join(sales, "customer_id", "left").groupBy("group_id")
+    return people.agg(
+        F.count(F.lit(1)).alias("registrations"),
+        known("name"),
+        known("tax_id"),
+        known("birth_date"),
+        F.coalesce(F.sum("_sales"), F.lit(0)).alias("sales"),
+        F.coalesce(F.sum("_revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+    ).withColumnRenamed("group_id", "customer_id")

@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 from bakehouse.operators import baskets as b
 from bakehouse.operators import estimates as e
+from bakehouse.operators import forecast as fc
+from bakehouse.operators import history as h
 from bakehouse.operators import learning as ml
 from bakehouse.operators import normalize as n
 from bakehouse.operators import products as pr
 from bakehouse.operators import sales as s
-from bakehouse.operators.identity import identity_groups
+from bakehouse.operators.identity import identity_groups, merged_customers as merge_customers
+from bakehouse.operators.reports import daily_revenue
+from bakehouse.session import materialize
 from bakehouse.sources.catalog import location_for
 from bakehouse.sources.tables import ShopTables
 
+# The revenue forecast covers this quarter and learns from what was loaded before it began.
+FORECAST_FIRST, FORECAST_LAST = "2024-10-01", "2024-12-31"
+
 
 def _billed_lines(t: ShopTables, sale_cols=()) -> DataFrame:
     return s.billed_lines_with_sale(t.purchases, t.purchase_lines, sale_cols)
@@ -67,6 +74,43 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_groups(ShopTables(spark, data_dir).shoppers)
 
 
+def merged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One customer per person, credited with the sales of all the person's registrations.
+
+    Writes the merged table and the surviving id of every old one, and returns the former.
+    """
+    t, target = ShopTables(spark, data_dir), location_for(spark, "merged_customers", data_dir)
+    groups = materialize(identity_groups(t.shoppers))
+    groups.withColumnRenamed("group_id", "surviving_id").write.mode("overwrite").parquet(f"{target}/customer_ids")
+    merged = merge_customers(groups, n.customers(t.shoppers, t.name_genders), s.billed_sales(t.purchases))
+    merged.write.mode("overwrite").parquet(f"{target}/customers")
+    return spark.read.parquet(f"{target}/customers")
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first month buy again in later months."""
+    return h.customer_retention(s.billed_sales(ShopTables(spark, data_dir).purchases))
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's billed revenue when it closed and now."""
+    return h.month_close_restatement(ShopTables(spark, data_dir).purchases)
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and actual revenue of each day of a quarter; the fitted model is kept for reuse."""
+    purchases = ShopTables(spark, data_dir).purchases
+    known = purchases.filter(F.col("loaded_at") < F.lit(f"{FORECAST_FIRST}T00:00:00Z").cast("timestamp"))
+    model = fc.fit_revenue(daily_revenue(s.billed_sales(known)), FORECAST_FIRST)
+    if model is not None:
+        model.write().overwrite().save(location_for(spark, "revenue_model", data_dir))
+    actual = daily_revenue(s.billed_sales(purchases)).select("sale_date", F.col("revenue").alias("actual"))
+    forecast = fc.forecast_revenue(spark, model, FORECAST_FIRST, FORECAST_LAST)
+    return forecast.join(actual, "sale_date", "left").na.fill({"actual": 0}).select(
+        "sale_date", "forecast", F.col("actual").cast("decimal(38,2)")
+    )
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return e.approx_distinct_customers_by_month(s.billed_sales(ShopTables(spark, data_dir).purchases))
 
