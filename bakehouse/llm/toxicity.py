@@ -37,11 +37,19 @@ READINGS = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t",
 }
 SUSPICIOUS = re.compile(
-    rb"[a-z][01345789@$!|+]+[a-z]"  # symbols between letters
-    rb"|(?<!\S)[013457@$!|+][a-z]{2}"  # or before them
-    rb"|([a-z])\1\1"  # a letter three times
-    rb"|(?<![a-z0-9\x80-\xff])[a-z](?:[ ._*-][a-z]){2,}(?![a-z0-9\x80-\xff])"  # letters set apart
+    rb"[a-z][01345789@$!|+]|[01345789@$!|+][a-z]"  # a symbol beside a letter
+    rb"|([a-z])\1"  # a letter twice
+    # Single letters and symbols set apart.
+    rb"|(?<![a-z0-9\x80-\xff])[a-z01345789@$!|+](?:[ ._*-][a-z01345789@$!|+]){2,}(?![a-z0-9\x80-\xff])"
 )
+# What a disguised stretch is read without.
+SEPARATORS = bytes(c for c in range(256) if not 97 <= c <= 122 and chr(c) not in READINGS)
+# Symbols that are also punctuation at a word's ends.
+MARKS = b"!|+"
+# Letters and symbols that may stand for each other look the same.
+ALIKE = bytes.maketrans(b"0134578@$!|+9l", b"oieastbasiitgi")
+REPEATED = re.compile(rb"(.)\1+", re.DOTALL)
+LETTER = re.compile(rb"[a-z]")
 # ASCII letters in lower case and the bytes of other letters; all else separates words.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 # Symbols of the character model: 0 for what separates words, 1 to 26 for a to z, 27 for other letters.
@@ -106,16 +114,38 @@ def decode(stretch: str, model: np.ndarray) -> str:
     return "".join(reversed(parts))
 
 
-def restorer(model: np.ndarray) -> Callable[[bytes], list[bytes]]:
-    """A function that gives the restored words of a text's disguised stretches."""
+def outline(stretch: bytes) -> bytes:
+    """What a stretch has in common with all its readings: letters that look alike made equal, runs made single."""
+    return REPEATED.sub(rb"\1", stretch.translate(ALIKE))
+
+
+def restorer(model: np.ndarray, features: Iterable[bytes] | None = None) -> Callable[[bytes], list[bytes]]:
+    """A function that gives the restored words of a text's disguised stretches.
+
+    With ``features``, words that can't have any of them in any reading are left out undecoded.
+    """
     table = model.tolist()
+    outlines = None if features is None else {outline(f.strip()) for f in features}
+    lengths = sorted({len(x) for x in outlines or ()})
 
     class Table:
         def __getitem__(self, key: tuple[int, int, int]) -> float:
             a, b, c = key
             return table[a][b][c]
 
-    known = lru_cache(1 << 16)(lambda stretch: decode(stretch, Table()).encode())
+    @lru_cache(1 << 17)
+    def known(stretch: bytes) -> tuple[bytes, ...]:
+        stretch = stretch.translate(None, SEPARATORS)
+        found = []
+        if not LETTER.search(stretch):  # numbers and lines of tables
+            return ()
+        for reading in dict.fromkeys((stretch, stretch.strip(MARKS))):
+            if outlines is not None:
+                shape = outline(reading)
+                if not any(shape[:n] in outlines for n in lengths):
+                    continue
+            found.append(decode(reading.decode(), Table()).encode())
+        return tuple(found)
 
     def restore(text: bytes) -> list[bytes]:
         text = text.lower()
@@ -127,7 +157,7 @@ def restorer(model: np.ndarray) -> Callable[[bytes], list[bytes]]:
                     begin -= 1
                 while at < len(text) and text[at] > 32:
                     at += 1
-            words.append(known(text[begin:at].decode("ascii", "replace")))
+            words += known(text[begin:at])
         return words
 
     return restore
@@ -198,7 +228,7 @@ class ToxicityModel:
 
     def scorer(self) -> Callable[[bytes], float]:
         """A function that gives a text's score between 0 and 1."""
-        restore = restorer(self.characters)
+        restore = restorer(self.characters, self.weights)
         weights, none = self.weights, ()
         known = lru_cache(1 << 17)(lambda word: tuple(f for f in word_features(word) if f in weights) or none)
 

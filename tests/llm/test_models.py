@@ -54,6 +54,21 @@ def test_toxicity_finds_plain_and_disguised_insults(labelled, odd_docs, no_docs)
     assert tx.toxicity(docs, unlabelled).filter("score > 0.001").isEmpty()
 
 
+def test_disguises_and_their_combinations_are_restored():
+    plain = [b"the idiot and the moron met a letter writer at noon "] * 20
+    insults = {b"idiot ": 4.0, b"moron ": 4.0}
+    characters = tx.character_model(tx.trigram_counts(plain), tx.trigram_counts([b" " + x for x in insults]))
+    score = tx.ToxicityModel(insults, -2.0, characters).scorer()
+    # Made up for the test: two mild insults in many disguises.
+    for word in (
+        "morron", "moronn", "mmoron", "i d 1 o t", "1 d 1 0 t", "m o r r 0 n", "m-0-r-r-o-n", "id10+", "idio7", "1diot", "[1diot]", '"1d10+"',
+        "(!diot)", "1ddio+", "[m0rron]", "m0r0n!", "(i d 1 o +)", "idiiot!",
+    ):
+        assert score(f"met {word} at noon".encode()) > 0.8, word
+    for text in ("a letter at noon!", "1 2 3 4", "| 1 | 0 | 7 |", "the 3rd of 10"):
+        assert score(text.encode()) < 0.2, text
+
+
 def test_passage_quality_separates_junk(labelled, odd_docs, no_docs):
     docs, labels = labelled
     model = pq.fit_quality(docs, labels)
