@@ -12,6 +12,7 @@ order, the sums are accumulated to the range that holds the cut, and so on withi
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -91,7 +92,7 @@ def mixing_plan(
     docs: DataFrame,
     levels: Levels,
     weights: Weights,
-    share: float = 1.0,
+    share: float | None = 1.0,
     max_epochs: float = 4.0,
     power: float = 0.5,
     seed: int = 42,
@@ -100,6 +101,9 @@ def mixing_plan(
 ) -> DataFrame:
     """What each leaf of the tree contributes to a mix of ``share`` times the tokens of ``docs``.
 
+    Without a ``share`` the mix is as large as it must be for the leaf most above its target to be
+    used once: no document is left out but those of weight 0, and scarcer leaves repeat, up to
+    ``max_epochs`` times. What they can't use makes the others' part larger.
     ``weights`` maps paths of names from the root to weights among siblings; others weigh their
     supply to the power of ``power``. Returns a row per leaf: its levels, ``supply``, ``budget``,
     ``epochs`` (whole ones) and ``cut``, the last place in the seeded order of the next epoch that
@@ -108,6 +112,10 @@ def mixing_plan(
     names = _names(levels)
     rows = materialize(_placed(docs, levels, id_column, text_column, token_count(text_column).alias("tokens")))
     leaves = rows.groupBy(*names).agg(F.sum("tokens").cast("double").alias("supply"))
+    if share is None:
+        leaves = materialize(leaves)
+        targets = leaf_budgets(leaves, names, F.sum("supply"), weights, math.inf, power)
+        share = targets.agg(F.max(F.when(F.col("budget") > 0, F.col("supply") / F.col("budget")))).first()[0] or 1.0
     planned = leaf_budgets(leaves, names, F.sum("supply") * share, weights, max_epochs, power)
     # A billionth absorbs rounding of the shares.
     whole = F.floor(F.col("budget") / F.col("supply") + 1e-9)

@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from bakehouse.llm import batches, decontamination, mixing, near_duplicates, token_files, toxicity
 from bakehouse.session import scratch_path
 
-# Of the tokens that reach the mix, the share that it keeps; each document enters once at most.
-MIX_SHARE = 0.9
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a model of the labelled ones finds clean."""
@@ -33,9 +30,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """A part of the corpus that is nearer to the target weights: what goes comes from sources above them."""
+    """Every document at least once, and those of scarce sources again, as near to the target weights as four passes allow."""
     levels = mixing.document_levels()
-    plan = mixing.mixing_plan(docs, levels, mixing.DOCUMENT_WEIGHTS, share=MIX_SHARE, max_epochs=1)
+    plan = mixing.mixing_plan(docs, levels, mixing.DOCUMENT_WEIGHTS, share=None)
     epoch = batches.fresh_name(docs, "epoch")
     return mixing.mix(docs, plan, levels, epoch=epoch).drop(epoch)
 
