@@ -39,6 +39,21 @@ def fresh_name(df: DataFrame, base: str) -> str:
     return name
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows with a higher count ``n`` than some bound, at most ``most`` of them, found without sorting.
+
+    Counts are told apart to about a percent, so the rows left out are little rarer than those kept.
+    """
+    step = F.floor(F.log2("n") * 64)
+    least, total = 0, 0
+    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        total += row["count"]
+        if total > most:
+            least = row["step"] + 1
+            break
+    return counts.filter(step >= least)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
