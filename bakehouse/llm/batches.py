@@ -93,11 +93,25 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+class RangeHashes:
+    """64-bit hashes of ranges of some bytes, from running sums of the bytes times powers of a constant."""
+
+    def __init__(self, data: np.ndarray):
+        n = len(data) + 1
+        powers, self.inverse = np.full(n, HASH_BASE), np.full(n, _BASE_INVERSE)
+        powers[0] = self.inverse[0] = 1
+        self.sums = np.zeros(n, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * np.cumprod(powers)[:-1], out=self.sums[1:])
+        self.inverse = np.cumprod(self.inverse)
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[end] - self.sums[start]) * self.inverse[start])
+
+    def all_of(self, size: int) -> np.ndarray:
+        """The hashes of all ranges of ``size`` bytes."""
+        return mixed((self.sums[size:] - self.sums[:-size]) * self.inverse[:-size])
+
+
 def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each range of the bytes, from running sums of the bytes times powers of a constant."""
-    n = len(data) + 1
-    powers, inverse = np.full(n, HASH_BASE), np.full(n, _BASE_INVERSE)
-    powers[0] = inverse[0] = 1
-    sums = np.zeros(n, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * np.cumprod(powers)[:-1], out=sums[1:])
-    return mixed((sums[end] - sums[start]) * np.cumprod(inverse)[start])
+    """A 64-bit hash of each range of the bytes."""
+    return RangeHashes(data).of(start, end)
