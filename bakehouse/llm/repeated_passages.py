@@ -5,11 +5,12 @@ Sampled splitters deal them over buckets by range, each bucket is sorted by mult
 neighbours are compared within buckets and across their boundaries: equal suffixes end up side by
 side, also where so many are equal that they fill several buckets.
 
-A suffix for every byte would be many times the text, so the array is built twice. First it holds
-about one suffix in ``length`` / 4 bytes: every window of ``length`` bytes has an anchor, the least of
-the short strings that begin in its first half, and equal windows have equal anchors at the same place.
-Where anchors have the same surroundings as another, all their windows are repeated. Where only
-the text after an anchor is, a second array holds the suffixes of all its windows.
+A suffix for every byte would be many times the text, so the array is built in rounds, for ranges of
+windows of ``length`` bytes. First, a range has one anchor: the least of the short strings that begin in
+the first half of its windows; equal windows have equal anchors at the same place. Suffixes start with
+what all windows of a range share. Where nothing else begins so, no window is repeated; where
+another range is wholly equal, all are; only the rest is looked at again in smaller ranges, and at last
+window by window.
 """
 
 from __future__ import annotations
@@ -35,7 +36,12 @@ PIECE_BYTES = 1 << 20
 BUCKET_ROWS = 4_000_000
 
 KEY = ["key_1", "key_2"]
-SUFFIX = ["key_1", "key_2", "first", "last"]
+# A range of windows: its anchor, and where its first and last window begin in the text.
+RANGE = ["anchor", "first", "last"]
+# Hashes of either half of what all windows of a range share, and of all that the range covers.
+TOKENS = ["half_1", "half_2", "whole"]
+# Windows in a range in each round after the first.
+ROUNDS = (12, 1)
 
 
 def multikey_quicksort(tokens: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -86,8 +92,8 @@ def neighbours(suffixes: DataFrame, tokens: Sequence[str], rows: int, least: int
         yield from table.to_batches(1 << 16)
 
     partitions = int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The text's key deals equal suffixes over several buckets.
-    dealt = suffixes.repartitionByRange(max(partitions, -(-rows // BUCKET_ROWS)), *tokens, *kept[:1])
+    # The text's key and the place deal equal suffixes over several buckets.
+    dealt = suffixes.repartitionByRange(max(partitions, -(-rows // BUCKET_ROWS)), *tokens, *kept[:3])
     found = materialize(dealt.mapInArrow(sort, f"{fields}, before int, after int, end int, bucket int"))
     # Two rows for each bucket: the last suffix of one is followed by the first of the next.
     along = Window.orderBy("bucket", "end")
@@ -148,56 +154,76 @@ def _pieces(texts: list[bytes], length: int) -> Iterator[list[tuple[int, int, by
         yield some
 
 
+def _tokens(hashes: RangeHashes, length: int, anchor: np.ndarray, first: np.ndarray, last: np.ndarray, near: np.ndarray, far: np.ndarray) -> list[np.ndarray]:
+    """The tokens of ranges whose windows begin between ``near`` and ``far`` bytes before their anchor."""
+    start, end = anchor - near, anchor - far + length
+    middle = (start + end) // 2
+    extent = ((anchor - first) * length + last - first).astype(np.uint64)
+    whole = np.where(near == far, np.uint64(0), mixed(hashes.of(first, last + length) + extent))
+    return [x.view(np.int64) for x in (hashes.of(start, middle), hashes.of(middle, end), whole)]
+
+
 def _anchor_suffixes(length: int):
-    half = length // 2
+    """One suffix for each anchor. Of those that repeat within a text two are sent, the second with the ranges of the ``others``."""
 
     def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
             keys = [rows.column(k).to_numpy() for k in KEY]
             for pieces in _pieces(texts, length):
                 data, starts = joined([p for _, _, p in pieces])
-                piece, at, first, last = anchors([p for _, _, p in pieces], length)
-                hashes = RangeHashes(data)
-                # Equal windows agree in at least ``length - half`` bytes after their anchor.
-                cuts = [at, at + (length - half) // 2, at + length - half, last + length]
-                tokens = [hashes.of(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-                tokens.append(mixed(hashes.of(first, at) + ((at - first) * length + last - first).astype(np.uint64)))
+                piece, anchor, first, last = anchors([p for _, _, p in pieces], length)
+                near, far = np.zeros_like(anchor), np.full_like(anchor, length // 2)
+                tokens = _tokens(RangeHashes(data), length, anchor, first, last, near, far)
                 text = np.array([i for i, _, _ in pieces])[piece]
-                # Of suffixes that repeat within a text two are enough to show it; the others are known to be repeated.
+                offset = np.array([a for _, a, _ in pieces])[piece] - starts[piece]
+                places = [(x + offset).astype(np.int32) for x in (anchor, first, last)]
                 alike = text.astype(np.uint64)
                 for t in tokens:
-                    alike = mixed(alike + t)
+                    alike = mixed(alike + t.view(np.uint64))
                 order = np.argsort(alike, kind="stable")
-                third = np.zeros(len(alike), bool)
-                third[order[2:]] = alike[order[2:]] == alike[order[:-2]]
-                offset = np.array([a for _, a, _ in pieces])[piece] - starts[piece]
-                columns = [*(k[text] for k in keys), (first + offset).astype(np.int32), (last + offset).astype(np.int32)]
-                yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, columns), *[pa.array(t.view(np.int64)) for t in tokens], pa.array(third)], [*SUFFIX, "a", "b", "c", "d", "known"]
-                )
+                third = np.flatnonzero(alike[order[2:]] == alike[order[:-2]]) + 2
+                others: list[list | None] = [None] * len(order)
+                second = 0
+                for at in third.tolist():
+                    if at < 3 or alike[order[at - 3]] != alike[order[at]]:
+                        second = order[at - 1]
+                        others[second] = []
+                    own, (low, high) = others[second], (int(x[order[at]]) for x in places[1:])
+                    if own and own[-1]["last"] + 1 >= low:
+                        own[-1]["last"] = high
+                    else:
+                        own.append({"first": low, "last": high})
+                sent = np.ones(len(order), bool)
+                sent[order[third]] = False
+                ranges = pa.array(others, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))
+                columns = [*(k[text] for k in keys), *places, *tokens, ranges]
+                batch = pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], [*KEY, *RANGE, *TOKENS, "others"])
+                yield batch.filter(pa.array(sent))
 
     return suffixes
 
 
-def _window_suffixes(length: int):
-    half = length // 2
+def _range_suffixes(length: int, width: int):
+    """Suffixes of the ``ranges`` of each text, cut into smaller ones of ``width`` windows, counted from their anchors."""
 
     def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
             keys = [rows.column(k).to_numpy() for k in KEY]
-            ranges = [(i, r["first"], r["last"]) for i, own in enumerate(rows.column("ranges").to_pylist()) for r in own]
+            ranges = [(i, r["anchor"], r["first"], r["last"]) for i, own in enumerate(rows.column("ranges").to_pylist()) for r in own]
             for begin in range(0, len(ranges), 2000):
                 part = ranges[begin : begin + 2000]
-                data, starts = joined([texts[i][a : b + length] for i, a, b in part])
-                text, first, last = np.array(part).T
-                counts = last - first + 1
-                within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                at = within + np.repeat(starts, counts)
-                hashes = RangeHashes(data)
-                tokens = [hashes.of(at, at + half), hashes.of(at + half, at + length)]
-                owner = np.repeat(text, counts)
-                columns = [*(k[owner] for k in keys), np.repeat(first, counts).astype(np.int32), (np.repeat(first, counts) + within).astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *[pa.array(t.view(np.int64)) for t in tokens]], [*SUFFIX, "a", "b"])
+                data, starts = joined([texts[i][a : b + length] for i, _, a, b in part])
+                text, anchor, first, last = np.array(part).T
+                low, high = (anchor - last) // width, (anchor - first) // width
+                counts = high - low + 1
+                step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - low, counts)
+                offset = np.repeat(first - starts, counts)
+                text, anchor, first, last = (np.repeat(x, counts) for x in (text, anchor, first, last))
+                near, far = step * width, step * width + width - 1
+                first, last = np.maximum(first, anchor - far), np.minimum(last, anchor - near)
+                tokens = _tokens(RangeHashes(data), length, anchor - offset, first - offset, last - offset, near, far)
+                columns = [*(k[text] for k in keys), *(x.astype(np.int32) for x in (anchor, first, last)), *tokens]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], [*KEY, *RANGE, *TOKENS])
 
     return suffixes
 
@@ -208,23 +234,24 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     Together the windows of these ranges cover every byte that a repeated string of ``length`` bytes
     covers. ``texts`` holds different texts, named by their keys.
     """
-    key = "key_1 long, key_2 long"
-    suffixes = texts.mapInArrow(_anchor_suffixes(length), f"{key}, first int, last int, a long, b long, c long, d long, known boolean")
-    suffixes = suffixes.persist(StorageLevel.DISK_ONLY)
-    rows = suffixes.count()
-    near = materialize(neighbours(suffixes.filter("not known").drop("known"), ["a", "b", "c", "d"], rows, 2))
-    known = materialize(suffixes.filter("known").select(*SUFFIX))
-    suffixes.unpersist()
-    same = near.filter(F.greatest("before", "after") == 4).select(*SUFFIX)
-    # The text after these anchors is that of a neighbour, but not all of their surroundings.
-    partly = near.filter("before in (2, 3) or after in (2, 3)")
-    size = partly.agg(F.sum(F.col("last") - F.col("first") + 1)).first()[0] or 0
-    ranges = partly.groupBy(*KEY).agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    windows = texts.join(ranges, KEY).mapInArrow(_window_suffixes(length), f"{key}, first int, last int, a long, b long")
-    found = neighbours(windows, ["a", "b"], size, 2)
+    schema = ", ".join([f"{k} long" for k in KEY] + [f"{k} int" for k in RANGE] + [f"{k} long" for k in TOKENS])
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    suffixes = texts.mapInArrow(_anchor_suffixes(length), f"{schema}, others array<struct<first:int,last:int>>")
+    # A random text has an anchor about every quarter of the length.
+    found = neighbours(suffixes, TOKENS, 4 * size // length, 2)
+    others = found.select(*KEY, F.inline("others"))
+    repeated = []
+    for width in (*ROUNDS, None):
+        repeated.append(found.filter(F.greatest("before", "after") == 3).select(*KEY, *RANGE))
+        if width is None:
+            break
+        partly = found.filter("before = 2 or after = 2")
+        size = partly.agg(F.sum((F.col("last") - F.col("first")) / width + 2)).first()[0] or 0
+        ranges = partly.groupBy(*KEY).agg(F.collect_list(F.struct(*RANGE)).alias("ranges"))
+        found = neighbours(texts.join(ranges, KEY).mapInArrow(_range_suffixes(length, width), schema), TOKENS, int(size), 2)
     # All windows of an anchor overlap, so the first and last repeated one tell what they cover.
-    edges = found.groupBy(*KEY, "first").agg(F.min("last").alias("low"), F.max("last").alias("high"))
-    return same.unionByName(known).unionByName(edges.select(*KEY, F.col("low").alias("first"), F.col("high").alias("last")))
+    covered = reduce(DataFrame.unionByName, repeated).groupBy(*KEY, "anchor").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return covered.drop("anchor").unionByName(others)
 
 
 def _without_spans(length: int):
