@@ -8,14 +8,14 @@ document id across and within files: a file covers a range of ids.
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 import zlib
-from collections.abc import Iterable, Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,89 +25,101 @@ from bakehouse.session import scratch_path
 # Bytes of a row group and of a page; together they set how little a selective read can touch.
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
-# Encoded words that a Python worker remembers.
-REMEMBERED_WORDS = 500_000
-# Text that is encoded at once: its distinct words are looked up once.
-ENCODED_BYTES = 6 << 20
+# Stands for the end of a word while its bytes are merged.
+WORD_END = "\x01"
+# Kinds of characters; 0 is one that the fast way doesn't know.
+SPACE, LETTER, NUMBER, SIGN = 1, 2, 3, 4
+
+
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """Kind and lower case of the code points that the fast way knows.
+
+    These are all up to U+024F and common punctuation and currency signs. Normalisation leaves them
+    as they are, and each has one lower-case letter. The word-end mark itself is not among them.
+    """
+    known = [*range(0x250), *range(0x2010, 0x2028), *range(0x2030, 0x205F), *range(0x20A0, 0x20C1)]
+    kind, lower = np.zeros(0x20C1, np.int8), np.arange(0x20C1, dtype="<u4")
+    for c in known:
+        if c == ord(WORD_END) or len(chr(c).lower()) != 1:
+            continue
+        category = unicodedata.category(chr(c))
+        is_space = category[0] == "Z" or chr(c) in "\t\n\v\f\r\x85"
+        kind[c] = SPACE if is_space else {"L": LETTER, "N": NUMBER}.get(category[0], SIGN)
+        lower[c] = ord(chr(c).lower())
+    return kind, lower
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the words' ids.
+    """Encodes texts for a lower-casing BPE tokenizer whose tokens tell whether they end a word.
 
-    For tokenizers that ignore case, never join text across white space, and separate a letter from a
-    full stop or comma after it: a text's ids are then those of its words in turn. Texts that may
-    hold a special token's text are encoded as a whole.
+    Words are found with NumPy and get a mark at their end, which stands for the tokenizer's own
+    suffix; a fast encoder then merges the bytes of each marked word. Texts with other characters, or
+    with the name of a special token, are left to the tokenizer itself.
     """
 
     def __init__(self, tokenizer):
+        import tiktoken
+
         self.tokenizer = tokenizer
-        self.remembered: dict[bytes, bytes] = {}
-        self.special = [t.content.encode().lower() for t in tokenizer.get_added_tokens_decoder().values()]
-        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
-        vocabulary = tokenizer.get_vocab() if suffix else {}
-        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self.marks = {m: self._whole(m) for m in (b".", b",")}
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Encode new words; a word with a mark after its last letter is encoded without it."""
-        marked = [w for w in words if w[-1:] in self.marks and w[-2:-1].isalpha()]
-        fresh = list((words.difference(marked) | {w[:-1] for w in marked}).difference(self.remembered))
-        texts = b" ".join(fresh).decode("utf-8", "replace").split(" ") if fresh else []
-        plain, other = [], []
-        for word, text in zip(fresh, texts, strict=True):
-            (plain if text.isalpha() and text.lower().isalpha() and len(self.ends_word) > 1 else other).append((word, text))
-        for begin in range(0, len(plain), 5000):
-            # Words of letters alone have one token each that ends a word.
-            part = plain[begin : begin + 5000]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(t for _, t in part)], add_special_tokens=False)[0].ids, "<u4")
-            self._remember(part, ids, np.append(0, np.flatnonzero(self.ends_word[ids]) + 1))
-        for begin in range(0, len(other), 1000):
-            part = other[begin : begin + 1000]
-            found = self.tokenizer.encode([t for _, t in part], is_pretokenized=True, add_special_tokens=False)
-            cuts = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part) + 1))
-            self._remember(part, np.array(found.ids, "<u4"), cuts)
-        known, marks = self.remembered, self.marks
-        known.update({w: known[w[:-1]] + marks[w[-1:]] for w in marked})
-
-    def _remember(self, words: list[tuple[bytes, str]], ids: np.ndarray, cuts: np.ndarray) -> None:
-        data, at = ids.tobytes(), (4 * cuts).tolist()
-        self.remembered.update({w: data[a:b] for (w, _), a, b in zip(words, at[:-1], at[1:], strict=True)})
+        self.special = [t.content.lower() for t in tokenizer.get_added_tokens_decoder().values()]
+        # Most texts hold none of these, so they need not be searched for the names.
+        self.signs = {c for name in self.special for c in (name[0], name[0].upper())}
+        model = json.loads(tokenizer.to_str())["model"]
+        # Bytes are written as printable characters: themselves where they are, else from U+0100 on in turn.
+        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        others = iter(range(256, 512))
+        character = {chr(b if b in printable else next(others)): b for b in range(256)}
+        ranks, suffix = {}, model["end_of_word_suffix"]
+        for ends_word in (False, True):
+            for token, i in model["vocab"].items():
+                if token.endswith(suffix) == ends_word and token.lower() not in self.special:
+                    ranks[bytes(character[c] for c in token.removesuffix(suffix)) + WORD_END.encode() * ends_word] = i
+        self.fast = tiktoken.Encoding("word-ends", pat_str=f"[^{WORD_END}]*{WORD_END}", mergeable_ranks=ranks, special_tokens={})
+        self.kind, self.lower = _characters()
+
+    def _marked(self, text: str) -> str | None:
+        """The words of a text in lower case, each with a mark at its end, or None if it needs the tokenizer."""
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        if codes.max() >= len(self.kind):
+            return None
+        kind, lower = self.kind[codes], self.lower[codes]
+        if not kind.all():
+            return None
+        after = np.append(kind[1:], np.int8(SPACE))
+        ends = (kind != SPACE) & ((kind != after) | (kind == NUMBER))
+        # An apostrophe that follows no other sign makes a word with s, t, m, d, re, ve or ll after it.
+        quotes = np.flatnonzero((lower == ord("'")) & (np.append(np.int8(SPACE), kind[:-1]) != SIGN))
+        if len(quotes):
+            padded = np.append(lower, [0, 0])
+            next_1, next_2 = padded[quotes + 1], padded[quotes + 2]
+            short = np.isin(next_1, [ord(c) for c in "stmd"])
+            long = np.isin(next_1 * 256 + next_2, [ord(a) * 256 + ord(b) for a, b in ("re", "ve", "ll")]) & (next_2 < 256)
+            ends[quotes[short | long]] = False
+            ends[quotes[short] + 1] = True
+            ends[quotes[long] + 2] = True
+        shown = kind != SPACE
+        places = np.cumsum(shown.astype(np.int64) + ends)
+        marked = np.full(places[-1], ord(WORD_END), "<u4")
+        marked[(places - ends - 1)[shown]] = lower[shown]
+        return marked.tobytes().decode("utf-32-le")
+
+    def ids(self, text: str) -> Sequence[int]:
+        if not text:
+            return []
+        named = any(c in text for c in self.signs) and any(name in text.lower() for name in self.special)
+        marked = None if named else self._marked(text)
+        if marked is None:
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(marked)
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in turn, ``end_id`` after each, and how many each has."""
-        folded = pc.ascii_lower(pa.array(texts, pa.large_binary()).view(pa.large_string()))
-        special = np.zeros(len(texts), bool)
-        for content in self.special:
-            special |= pc.match_substring(folded, content.decode()).to_numpy(zero_copy_only=False)
-        words = pc.ascii_split_whitespace(folded)
-        distinct = words.flatten().dictionary_encode()
-        own = distinct.dictionary.view(pa.large_binary()).to_pylist()
-        if len(self.remembered) > REMEMBERED_WORDS:
-            # Frequent words came first, so the older half is worth more.
-            older = list(islice(self.remembered.items(), REMEMBERED_WORDS // 2))
-            self.remembered.clear()
-            self.remembered.update(older)
-        self._learn(set(own).difference(self.remembered, (b"",)))
-        self.remembered[b""] = b""
-        encoded = [*map(self.remembered.__getitem__, own), np.array([end_id], "<u4").tobytes()]
-        # Each word's ids, in the order of the text; a text's last word is the end.
-        cuts = words.offsets.to_numpy()
-        order = np.insert(distinct.indices.to_numpy(), cuts[1:] - cuts[0], len(own))
-        del folded, words, distinct  # as large as the text; what follows needs the room
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        lists = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(sizes)), np.frombuffer(b"".join(encoded), np.int32))
-        ids = lists.take(pa.array(order)).flatten().to_numpy()
-        ends = np.append(0, np.cumsum(sizes[order]))[cuts[1:] - cuts[0] + np.arange(1, len(texts) + 1)]
-        if special.any():
-            parts = np.split(ids, ends[:-1])
-            for i in np.flatnonzero(special):
-                parts[i] = np.append(np.frombuffer(self._whole(texts[i]), np.int32), np.int32(end_id))
-            ids, ends = np.concatenate(parts), np.cumsum([len(x) for x in parts])
-        return ids, np.diff(ends, prepend=0)
-
-    def _whole(self, text: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
+        """The ids of all texts in turn, ``end_id`` after each, and how many each has. A text equal to the one before is not encoded again."""
+        last, own, parts = None, None, []
+        for text in texts:
+            if text != last:
+                last, own = text, np.append(self.ids(text.decode("utf-8", "replace")), end_id).astype(np.int32)
+            parts.append(own)
+        return np.concatenate(parts), np.array([len(x) for x in parts], np.int64)
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -121,14 +133,14 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, id_column: str =
 
     spark = docs.sparkSession
     kind = docs.schema[id_column].dataType.simpleString()
-    # Workers keep what a broadcast holds between tasks, and so the encoder put there with its words.
+    # Workers keep what a broadcast holds between tasks, and so the encoder put there.
     shared = spark.sparkContext.broadcast({"tokenizer": Tokenizer.from_file(tokenizer_file)})
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value.get("encoder") or WordEncoder(shared.value["tokenizer"])
         shared.value["encoder"] = encoder
         before = 0
-        for rows, texts in text_slices(batches, limit=ENCODED_BYTES):
+        for rows, texts in text_slices(batches):
             ids, counts = encoder.encode(texts, end_id)
             ends = np.cumsum(counts)
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids))
