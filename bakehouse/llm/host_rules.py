@@ -102,8 +102,8 @@ def host_verdicts(checked: DataFrame, rules: list[str]) -> DataFrame:
 def host_rules(docs: DataFrame, host: str = "source", id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document with its measures, its own verdicts and its host's.
 
-    ``base_failed``: too short or too repetitive. ``rules_failed``: too many symbols or copied lines.
-    ``kept``: neither, and the host did not fail. Documents without a host are judged together.
+    ``base_failed``: too short or too repetitive. ``rules_failed``: too many symbols or copied lines; this
+    counts against the host alone. ``kept``: the document passed the first and its host did not fail. Documents without a host are judged together.
     """
     measured = docs.select(F.col(id_column).alias("doc_id"), F.col(host).alias("host"), *[c.alias(n) for n, c in text_measures(F.col(text_column)).items()])
     flat = measured.select("doc_id", "host", "words.*", "lines.*", "n_symbols")
@@ -118,7 +118,7 @@ def host_rules(docs: DataFrame, host: str = "source", id_column: str = "doc_id",
     base, own = F.col("too_short") | F.col("repetitive"), F.col("symbols") | F.col("copied_lines")
     return joined.select(
         "doc_id", "host", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
-        base.alias("base_failed"), own.alias("rules_failed"), "host_failed", (~base & ~own & ~F.col("host_failed")).alias("kept"),
+        base.alias("base_failed"), own.alias("rules_failed"), "host_failed", (~base & ~F.col("host_failed")).alias("kept"),
     )
 
 

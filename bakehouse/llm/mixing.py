@@ -14,11 +14,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bakehouse.llm.batches import read
+from bakehouse.llm.batches import fresh_name, read
 from bakehouse.session import materialize
 
 # Bits of the random order that one step towards the cut looks at.
@@ -53,23 +54,33 @@ def _order(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col("epochs"), F.col("row_hash"))
 
 
-def _weight(path: list[str], weights: Weights, power: float) -> Column:
-    """A node's listed weight, else its supply to the power of ``power``."""
-    own = F.pow(F.col("supply"), F.lit(power))
+def _listed(path: list[str], weights: Weights) -> Column:
+    """A node's weight in ``weights``, or null."""
     listed = {k: float(v) for k, v in weights.items() if len(k) == len(path)}
     if not listed:
-        return own
+        return F.lit(None).cast("double")
     table = F.create_map(*[F.lit(x) for k, v in sorted(listed.items()) for x in ("\x1f".join(k), v)])
-    return F.coalesce(table[F.concat_ws("\x1f", *path)], own)
+    return table[F.concat_ws("\x1f", *path)]
+
+
+def _weight(path: list[str], weights: Weights, power: float) -> Column:
+    """A node's listed weight, else its supply to the power of ``power``, on the scale of its listed siblings."""
+    own, listed = F.pow(F.col("supply"), F.lit(power)), _listed(path, weights)
+    siblings = Window.partitionBy(*path[:-1])
+    scale = F.sum(F.when(listed > 0, listed)).over(siblings) / F.sum(F.when(listed > 0, own)).over(siblings)
+    return F.coalesce(listed, own * F.coalesce(scale, F.lit(1.0)))
 
 
 def leaf_budgets(leaves: DataFrame, names: list[str], total: Column, weights: Weights, max_epochs: float, power: float) -> DataFrame:
     """Add each leaf's ``budget``; ``leaves`` has the level columns ``names`` and its tokens as ``supply``."""
     above = leaves.groupBy().agg(total.alias("given"))
+    # What lies below a weight of 0 can't be used, at no level.
+    barred = reduce(Column.__or__, [F.coalesce(_listed(names[:depth], weights) <= 0, F.lit(False)) for depth in range(1, len(names) + 1)])
+    leaves = leaves.withColumn("limit", F.when(barred, 0.0).otherwise(F.col("supply") * max_epochs))
     for depth in range(1, len(names) + 1):
         path, parent = names[:depth], names[: depth - 1]
-        nodes = leaves.groupBy(*path).agg(F.sum("supply").alias("supply")).withColumn("weight", _weight(path, weights, power))
-        nodes = nodes.withColumn("limit", F.when(F.col("weight") > 0, F.col("supply") * max_epochs).otherwise(0.0))
+        nodes = leaves.groupBy(*path).agg(F.sum("supply").alias("supply"), F.sum("limit").alias("limit"))
+        nodes = nodes.withColumn("weight", F.when(F.col("limit") > 0, _weight(path, weights, power)).otherwise(0.0))
         nodes = nodes.join(above, parent) if parent else nodes.join(F.broadcast(above))
         # In the order in which siblings reach their limits as all are filled in step with their weights.
         filling = Window.partitionBy(*parent).orderBy(
@@ -85,7 +96,7 @@ def leaf_budgets(leaves: DataFrame, names: list[str], total: Column, weights: We
         open_weight = F.sum(F.when(~F.col("full"), F.col("weight"))).over(siblings)
         share = F.when(F.col("full"), F.col("limit")).otherwise((F.col("given") - used) * F.col("weight") / open_weight)
         above = nodes.select(*path, F.least(share, F.col("limit")).alias("given"))
-    return leaves.join(above.withColumnRenamed("given", "budget"), names)
+    return leaves.drop("limit").join(above.withColumnRenamed("given", "budget"), names)
 
 
 def mixing_plan(
@@ -105,7 +116,7 @@ def mixing_plan(
     used once: no document is left out but those of weight 0, and scarcer leaves repeat, up to
     ``max_epochs`` times. What they can't use makes the others' part larger.
     ``weights`` maps paths of names from the root to weights among siblings; others weigh their
-    supply to the power of ``power``. Returns a row per leaf: its levels, ``supply``, ``budget``,
+    supply to the power of ``power``, in proportion to their listed siblings. A null text counts as an empty one, with one token. Returns a row per leaf: its levels, ``supply``, ``budget``,
     ``epochs`` (whole ones) and ``cut``, the last place in the seeded order of the next epoch that
     still fits (null: none). Rows that are equal in id and text share a place and stay together.
     """
@@ -152,7 +163,7 @@ def mixing_plan(
 def mix(
     docs: DataFrame, plan: DataFrame, levels: Levels, seed: int = 42, id_column: str = "doc_id", text_column: str = "text", epoch: str = "epoch"
 ) -> DataFrame:
-    """The mixed corpus: a row of ``docs`` for each epoch in which it is taken, numbered in ``epoch``."""
+    """The mixed corpus: a row of ``docs`` for each epoch in which it is taken, numbered in ``epoch``; null texts are taken like others."""
     names = _names(levels)
     taken = F.col("epochs") + F.when(_order(seed) <= F.col("cut"), 1).otherwise(0)
     whole = F.struct(*docs.columns).alias("doc")  # keeps the documents' column names apart from those used here
@@ -173,5 +184,6 @@ def document_levels() -> Levels:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents enter a mix as large as the corpus, in which epochs, and the place in the tree that earned it."""
     docs, levels = read(spark, data_dir, "documents"), document_levels()
-    chosen = mix(docs, mixing_plan(docs, levels, DOCUMENT_WEIGHTS), levels)
-    return chosen.select("doc_id", "epoch", length_domain().alias("domain"), "lang", "source", token_count().alias("n_tokens"))
+    epoch = fresh_name(docs, "epoch")
+    chosen = mix(docs, mixing_plan(docs, levels, DOCUMENT_WEIGHTS), levels, epoch=epoch)
+    return chosen.select("doc_id", F.col(epoch).alias("epoch"), length_domain().alias("domain"), "lang", "source", token_count().alias("n_tokens"))

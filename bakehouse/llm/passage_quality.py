@@ -18,9 +18,8 @@ from bakehouse.llm.batches import HASH_BASE, held_out, joined, mixed, read, runs
 from bakehouse.llm.labelled import labelled_sample
 
 PASSAGE_WORDS = 50
-# Labelled documents the model is fitted on, and the most passages of one of them (evenly spaced).
+# Labelled documents the model is fitted on, each with all its passages.
 SAMPLE_SIZE = 10_000
-SAMPLE_PASSAGES = 32
 HIDDEN = 16
 ATTENTION = 8
 
@@ -155,10 +154,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", fold
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
             measures, offsets = passages(texts)
-            bags = []
-            for a, b in zip(offsets[:-1], offsets[1:], strict=True):
-                chosen = np.unique(np.linspace(a, b - 1, min(b - a, SAMPLE_PASSAGES)).astype(int))
-                bags.append(measures[chosen].ravel())
+            bags = [measures[a:b].ravel() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([rows.column("label"), pa.array(bags, pa.list_(pa.float32()))], ["label", "bag"])
 
     sample = labelled_sample(docs, labels, label, folds, fold, SAMPLE_SIZE).mapInArrow(measure, "label int, bag array<float>").toArrow()

@@ -11,7 +11,9 @@ decides which candidates are reported too.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -59,9 +61,16 @@ CUE_PATTERNS = {kind: re.compile(words, re.I) for kind, words in CUES.items()}
 # Votes of a labeller.
 ABSTAIN, NO, YES = 0, 1, 2
 LABELLERS = 3
-# Features of a span: its kind, its length in steps of eight, its share of digits in quarters, brackets.
+# How often a labeller is taken to abstain, object and agree on false and on true spans before any are
+# seen. Words before a span that name another kind of number are hardly ever wrong.
+USUAL = ((0.4, 0.45, 0.15), (0.4, 0.15, 0.45))
+TELLING = ((0.4, 0.55, 0.05), (0.4, 0.05, 0.55))
+STARTS = np.array((USUAL, USUAL, TELLING))
+# Features of a span: its kind, its length in steps of eight, its share of digits in quarters, brackets,
+# and what gazetteers and the words before it say.
 LENGTH_STEPS, DIGIT_STEPS = 5, 5
-FEATURES = len(KINDS) + LENGTH_STEPS + DIGIT_STEPS + 1
+EVIDENCE = len(KINDS) + LENGTH_STEPS + DIGIT_STEPS + 1
+FEATURES = EVIDENCE + 6
 
 
 def passes_luhn(digits: str) -> bool:
@@ -95,9 +104,13 @@ def sure_spans(text: str) -> list[spans.Span]:
 def weak_spans(text: str, taken: list[spans.Span]) -> list[spans.Span]:
     """Looser candidates that don't touch the spans already taken."""
     found = []
+    taken = sorted((a, b) for _, a, b in taken)
+    starts, reach = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
     for kind, pattern in zip(WEAK_KINDS, (NUMBER, ADDRESS, NAME), strict=True):
         for hit in pattern.finditer(text):
-            if all(hit.end() <= a or b <= hit.start() for _, a, b in taken):
+            # Spans that begin before the candidate's end must all end before it begins.
+            earlier = bisect_left(starts, hit.end())
+            if not earlier or reach[earlier - 1] <= hit.start():
                 found.append((kind, *hit.span()))
     return found
 
@@ -112,7 +125,8 @@ def form_vote(kind: str, value: str) -> int:
     if kind in ("card", "phone", "number") and len(set(digits)) < 3:
         return NO
     if kind == "number":
-        return YES if len(digits) in (9, 10) else NO
+        # Their pattern lets only this form through, so it tells nothing.
+        return ABSTAIN if len(digits) in (9, 10) else NO
     return YES if kind in ("card", "address") or kind == "phone" and len(digits) >= 10 else ABSTAIN
 
 
@@ -137,12 +151,13 @@ def context_vote(kind: str, before: str) -> int:
     return YES if CUE_PATTERNS[kind].search(before) else NO if OTHER_CUES.search(before) else ABSTAIN
 
 
-def features(kind: str, value: str) -> list[int]:
-    """The span's features that hold, by number."""
+def features(kind: str, value: str, listed: int, context: int) -> list[int]:
+    """The span's features that hold, by number, given the votes of gazetteers and context."""
     share = sum(c.isdigit() for c in value) / len(value)
     held = [KINDS.index(kind), len(KINDS) + min(len(value) // 8, LENGTH_STEPS - 1)]
     held.append(len(KINDS) + LENGTH_STEPS + int(share * (DIGIT_STEPS - 1)))
-    return held + [FEATURES - 1] * any(c in value for c in "()[]")
+    held += [EVIDENCE - 1] * any(c in value for c in "()[]")
+    return [*held, EVIDENCE + listed, EVIDENCE + 3 + context]
 
 
 def _propose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,10 +168,10 @@ def _propose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sure = sure_spans(text)
             own = []
             for name, a, b in sure + weak_spans(text, sure):
-                value, votes = text[a:b], 0
-                for vote in (form_vote(name, value), gazetteer_vote(name, value), context_vote(name, text[max(0, a - CUE_WINDOW) : a])):
-                    votes = 3 * votes + vote
-                own.append({"kind": name, "start": a, "end": b, "votes": votes, "features": features(name, value)})
+                value = text[a:b]
+                listed, context = gazetteer_vote(name, value), context_vote(name, text[max(0, a - CUE_WINDOW) : a])
+                votes = (3 * form_vote(name, value) + listed) * 3 + context
+                own.append({"kind": name, "start": a, "end": b, "votes": votes, "features": features(name, value, listed, context)})
             found.append(own)
         yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(found, kind)], ["doc_id", "found"])
 
@@ -168,8 +183,7 @@ def vote_probabilities(kinds: np.ndarray, votes: np.ndarray, n: np.ndarray, roun
     Expectation-maximisation: given the probabilities, how often a labeller casts each vote on true
     and false spans; given those, the probabilities. Starts from labellers that are mostly right.
     """
-    cast = np.full((votes.shape[1], 2, 3), 1 / 3)
-    cast[:, 0], cast[:, 1] = (0.4, 0.45, 0.15), (0.4, 0.15, 0.45)
+    cast = STARTS.copy()
     prior = np.full(len(KINDS), 0.5)
     true = np.zeros(len(votes))
     for _ in range(rounds):
@@ -180,10 +194,12 @@ def vote_probabilities(kinds: np.ndarray, votes: np.ndarray, n: np.ndarray, roun
         for k in range(votes.shape[1]):
             for label, weight in enumerate((n * (1 - true), n * true)):
                 # The starting point counts as ten spans, so a vote never cast stays possible.
-                start = np.array((4.0, 1.5, 4.5) if label else (4.0, 4.5, 1.5))
-                counts = np.bincount(votes[:, k], weight, 3) + start
+                counts = np.bincount(votes[:, k], weight, 3) + 10 * STARTS[k, label]
                 cast[k, label] = counts / counts.sum()
-        prior = (np.bincount(kinds, n * true, len(KINDS)) + 1) / (np.bincount(kinds, n, len(KINDS)) + 2)
+        # Drawn half way to an even share: a kind for which one labeller alone tells spans apart would
+        # otherwise drift to all or none.
+        share = (np.bincount(kinds, n * true, len(KINDS)) + 1) / (np.bincount(kinds, n, len(KINDS)) + 2)
+        prior = (share + 0.5) / 2
     return true, cast
 
 

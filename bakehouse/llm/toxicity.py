@@ -39,8 +39,9 @@ READINGS = {
 SUSPICIOUS = re.compile(
     rb"[a-z][01345789@$!|+]|[01345789@$!|+][a-z]"  # a symbol beside a letter
     rb"|([a-z])\1"  # a letter twice
+    rb"|[a-z][._*-][a-z]"  # a mark within a word
     # Single letters and symbols set apart.
-    rb"|(?<![a-z0-9\x80-\xff])[a-z01345789@$!|+](?:[ ._*-][a-z01345789@$!|+]){2,}(?![a-z0-9\x80-\xff])"
+    rb"|(?<![a-z0-9\x80-\xff])[a-z01345789@$!|+](?:[ ._*-]{1,2}[a-z01345789@$!|+]){2,}(?![a-z0-9\x80-\xff])"
 )
 # What a disguised stretch is read without.
 SEPARATORS = bytes(c for c in range(256) if not 97 <= c <= 122 and chr(c) not in READINGS)
@@ -49,6 +50,7 @@ MARKS = b"!|+"
 # Letters and symbols that may stand for each other look the same.
 ALIKE = bytes.maketrans(b"0134578@$!|+9l", b"oieastbasiitgi")
 REPEATED = re.compile(rb"(.)\1+", re.DOTALL)
+LONG_RUN = re.compile(rb"(.)\1{2,}", re.DOTALL)
 LETTER = re.compile(rb"[a-z]")
 # ASCII letters in lower case and the bytes of other letters; all else separates words.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -77,8 +79,8 @@ def character_model(corpus: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
 def decode(stretch: str, model: np.ndarray) -> str:
     """The most likely letters behind a disguised stretch.
 
-    Separators between single letters are dropped, a run of one letter is read as one or two, and
-    a symbol as any letter it resembles. Every letter read gets the mean information of a letter
+    A space between single letters is dropped or parts two words, a run of one letter is read as one
+    or two, and a symbol as any letter it resembles. Every letter read gets the mean information of a letter
     back, so that readings of different length compare fairly.
     """
     bonus = 2.3
@@ -92,15 +94,15 @@ def decode(stretch: str, model: np.ndarray) -> str:
         while end < len(stretch) and stretch[end] == char:
             end += 1
         letters = READINGS.get(char, char if "a" <= char <= "z" else "")
-        steps = [("", at + 1)] if not letters else [(x, at + 1) for x in letters]
+        steps = [("", at + 1), *[(" ", at + 1)] * (char == " ")] if not letters else [(x, at + 1) for x in letters]
         if end - at >= 2 and letters:
             steps += [(x, end) for x in letters] + [(x + x, end) for x in letters]
         for (a, b), (score, path) in states.items():
             for text, to in steps:
                 x, y, total = a, b, score
                 for letter in text:
-                    code = ord(letter) - 96
-                    total += model[x, y, code] + bonus
+                    code = 0 if letter == " " else ord(letter) - 96
+                    total += model[x, y, code] + bonus * (code > 0)
                     x, y = y, code
                 there = best.setdefault(to, {})
                 if (x, y) not in there or there[x, y][0] < total:
@@ -135,16 +137,19 @@ def restorer(model: np.ndarray, features: Iterable[bytes] | None = None) -> Call
 
     @lru_cache(1 << 17)
     def known(stretch: bytes) -> tuple[bytes, ...]:
-        stretch = stretch.translate(None, SEPARATORS)
+        words = [w for part in stretch.split(b" ") if (w := part.translate(None, SEPARATORS))]
+        spaced, stretch = LONG_RUN.sub(rb"\1\1", b" ".join(words)), LONG_RUN.sub(rb"\1\1", b"".join(words))
         found = []
         if not LETTER.search(stretch):  # numbers and lines of tables
             return ()
-        for reading in dict.fromkeys((stretch, stretch.strip(MARKS))):
+        # Letters set apart by spaces may be one word or several.
+        for reading in dict.fromkeys((stretch, stretch.strip(MARKS), spaced)):
             if outlines is not None:
-                shape = outline(reading)
-                if not any(shape[:n] in outlines for n in lengths):
+                shape = outline(reading.replace(b" ", b""))
+                begins = range(len(shape)) if b" " in reading else (0,)
+                if not any(shape[i : i + n] in outlines for i in begins for n in lengths):
                     continue
-            found.append(decode(reading.decode(), Table()).encode())
+            found += decode(reading.decode(), Table()).encode().split()
         return tuple(found)
 
     def restore(text: bytes) -> list[bytes]:

@@ -31,6 +31,18 @@ def test_shortage_goes_to_siblings_before_ancestors(corpus, levels):
     assert budgets(plan) == {("de", "a"): 100, ("en", "a"): 700, ("en", "b"): 300}
 
 
+def test_unlisted_names_weigh_in_proportion_to_listed_ones(corpus, levels):
+    # en has 0.6 of the listed weight; de's square root of tokens is 10 beside en's 34.6.
+    got = budgets(mixing.mixing_plan(corpus, levels, {("en",): 0.6}, power=0.5))
+    assert got["de", "a"] == pytest.approx(1300 * 10 / (10 + 1200**0.5), abs=0.01)
+
+
+def test_what_a_weight_of_zero_bars_is_left_to_siblings_elsewhere(corpus, levels):
+    # Without its source a, en has 300 to give in one pass; the rest comes from de.
+    got = budgets(mixing.mixing_plan(corpus, levels, {("en",): 1, ("de",): 1, ("en", "a"): 0}, share=400 / 1300, max_epochs=1))
+    assert got == {("en", "a"): 0, ("en", "b"): 300, ("de", "a"): 100}
+
+
 def test_leaves_take_whole_epochs_and_the_longest_prefix(corpus, levels):
     plan = mixing.mixing_plan(corpus, levels, {("en",): 1, ("de",): 1}, max_epochs=3)
     taken = mixing.mix(corpus, plan, levels)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -42,7 +43,8 @@ def test_toxicity_finds_plain_and_disguised_insults(labelled, odd_docs, no_docs)
     model = tx.fit_toxicity(docs, labels)
     assert accuracy(tx.toxicity(docs, model), labels, "toxic", 0.7, 3, 1) > 0.95
     restore = tx.restorer(model.characters)
-    assert restore(b"such a num9ty w a z z o c k and pilllock")[1:] == [b"wazzock", b"pillock"]
+    restored = restore(b"such a num9ty w a z z o c k and pilllock")
+    assert b"wazzock" in restored and restored[-1] == b"pillock"
     score = model.scorer()
     assert score(b"mino p1ll0ck tara") == pytest.approx(score(b"mino pillock tara"))
     kept = tx.without_toxic(docs, model)
@@ -62,13 +64,42 @@ def test_disguises_and_their_combinations_are_restored():
     # Made up for the test: two mild insults in many disguises.
     for word in (
         "morron", "moronn", "mmoron", "i d 1 o t", "1 d 1 0 t", "m o r r 0 n", "m-0-r-r-o-n", "id10+", "idio7", "1diot", "[1diot]", '"1d10+"',
-        "(!diot)", "1ddio+", "[m0rron]", "m0r0n!", "(i d 1 o +)", "idiiot!",
+        "(!diot)", "1ddio+", "[m0rron]", "m0r0n!", "(i d 1 o +)", "idiiot!", "a m o r o n", "a m.o.r.o.n.", "mo-ron", "m  o  r  o  n",
     ):
         assert score(f"met {word} at noon".encode()) > 0.8, word
     for text in ("a letter at noon!", "1 2 3 4", "| 1 | 0 | 7 |", "the 3rd of 10"):
         assert score(text.encode()) < 0.2, text
 
 
+def test_the_decoder_finds_the_best_of_all_readings():
+    draw = np.random.default_rng(2)
+    model = np.log(draw.dirichlet(np.ones(tx.SYMBOLS), (tx.SYMBOLS, tx.SYMBOLS)))
+
+    def readings(stretch):
+        if not stretch:
+            return [""]
+        run = len(stretch) - len(stretch.lstrip(stretch[0]))
+        letters = tx.READINGS.get(stretch[0], stretch[0])
+        if letters == " ":
+            return [x + rest for x in ("", " ") for rest in readings(stretch[1:])]
+        found = [x + rest for x in letters for rest in readings(stretch[1:])]
+        return found + [x * n + rest for x in letters if run > 1 for n in (1, 2) for rest in readings(stretch[run:])]
+
+    def score(text):
+        codes = [0, 0, *(0 if c == " " else ord(c) - 96 for c in text), 0]
+        return sum(model[codes[i], codes[i + 1], codes[i + 2]] for i in range(len(codes) - 2)) + 2.3 * len(text.replace(" ", ""))
+
+    for stretch in ("id1ot", "m o r 0 n", "b00k", "a 1 1 b", "+e$t", "hhi !"):
+        assert tx.decode(stretch, model) == max(readings(stretch), key=score), stretch
+
+
+def test_long_runs_take_no_time():
+    restore = tx.restorer(np.zeros((tx.SYMBOLS,) * 3))
+    started = time.monotonic()
+    restore(b"a" * 100_000 + b" " + b"1" * 100_000 + b"b")
+    assert time.monotonic() - started < 1
+
+
 def test_passage_quality_separates_junk(labelled, odd_docs, no_docs):
     docs, labels = labelled
     model = pq.fit_quality(docs, labels)

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 
@@ -38,6 +39,21 @@ def test_reliable_labellers_are_recognised():
     assert ((found > 0.5) == truth).mean() > 0.93
 
 
+def test_context_tells_numbers_of_one_form_apart(spark):
+    texts = [f"{word} {300 + i}.555.{1000 + i}" for i in range(40) for word in ("call", "phone", "version", "order")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in pd.personal_data(docs).collect():
+        assert bool(row["spans"]) == texts[row["doc_id"]].startswith(("call", "phone"))
+
+
+def test_many_spans_take_no_time():
+    text = "10.1.2.3 743-555-3824 jo@shop.example\n" * 7000
+    started = time.monotonic()
+    sure = pd.sure_spans(text)
+    assert len(pd.weak_spans(text, sure)) == 7000
+    assert time.monotonic() - started < 1
+
+
 def test_personal_data_of_odd_documents(spark, odd_docs, no_docs):
     texts = ["mail jo@shop.example now", "call (743) 555-3824", "write to jo (at) shop (dot) com", "version 743.555.3824", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
