@@ -196,10 +196,9 @@ def vote_probabilities(kinds: np.ndarray, votes: np.ndarray, n: np.ndarray, roun
                 # The starting point counts as ten spans, so a vote never cast stays possible.
                 counts = np.bincount(votes[:, k], weight, 3) + 10 * STARTS[k, label]
                 cast[k, label] = counts / counts.sum()
-        # Drawn half way to an even share: a kind for which one labeller alone tells spans apart would
-        # otherwise drift to all or none.
+        # Kept near the middle: a kind whose spans only one labeller tells apart would drift to all or none.
         share = (np.bincount(kinds, n * true, len(KINDS)) + 1) / (np.bincount(kinds, n, len(KINDS)) + 2)
-        prior = (share + 0.5) / 2
+        prior = np.clip(share, 0.35, 0.65)
     return true, cast
 
 
