@@ -1,11 +1,11 @@
-"""How billed sales develop: months restated after their close, and customers who buy again."""
+"""How sales develop: months restated after their close, customers who buy again, and orders that are open."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bakehouse.functions.text import BILLED, status_key
+from bakehouse.functions.text import BILLED, OPEN, collapse_spaces_lower, status_key
 
 MONEY = "decimal(38,2)"
 
@@ -70,3 +70,40 @@ def customer_retention(billed: DataFrame) -> DataFrame:
         (F.col("active_customers") / F.col("cohort_customers")).alias("retention"),
         "revenue",
     )
+
+
+def open_orders_by_day(purchases: DataFrame) -> DataFrame:
+    """Orders open at the end of every day (UTC), and their value, as known at that moment.
+
+    A version of a sale is in force from its load until the next version's. Only each sale's last
+    version of a day matters, and only its change against the one before; changes are summed by day
+    and added up along the calendar. Rows loaded later never change an earlier day.
+    """
+    day = F.floor(F.unix_seconds("loaded_at") / 86_400).cast("int")
+    is_open = F.coalesce(collapse_spaces_lower("status") == OPEN.lower(), F.lit(False)).cast("long")
+    value = F.coalesce(F.when(is_open == 1, F.col("total")), F.lit(0)).cast(MONEY)
+    versions = purchases.select("sale_id", "loaded_at", day.alias("_day"), is_open.alias("_open"), value.alias("_value"))
+    last = versions.groupBy("sale_id", "_day").agg(F.max_by(F.struct("_open", "_value"), "loaded_at").alias("_now"))
+    before = F.lag("_now").over(Window.partitionBy("sale_id").orderBy("_day"))
+    changes = last.withColumn("_before", before).select(
+        "_day",
+        F.col("_now._open").alias("_open"),
+        F.coalesce("_before._open", F.lit(0)).alias("_was_open"),
+        (F.col("_now._value") - F.coalesce("_before._value", F.lit(0))).alias("_change"),
+    )
+    by_day = changes.groupBy("_day").agg(
+        F.count_if(F.col("_open") > F.col("_was_open")).alias("opened"), F.count_if(F.col("_open") < F.col("_was_open")).alias("closed"), F.sum("_change").alias("_change")
+    )
+    # One row a day from here on.
+    span = by_day.agg(F.min("_day").alias("first"), F.max("_day").alias("last")).filter("first is not null")
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("_day"))
+    so_far = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
+    zero = F.lit(0).cast("long")
+    opened, closed = F.coalesce("opened", zero), F.coalesce("closed", zero)
+    return calendar.join(by_day, "_day", "left").select(
+        F.date_add(F.lit("1970-01-01").cast("date"), F.col("_day")).alias("day"),
+        F.sum(opened - closed).over(so_far).alias("open_sales"),
+        F.coalesce(F.sum("_change").over(so_far), F.lit(0)).cast(MONEY).alias("open_total"),
+        opened.alias("opened"),
+        closed.alias("closed"),
+    )

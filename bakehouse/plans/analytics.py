@@ -10,14 +10,16 @@ from bakehouse.operators import estimates as e
 from bakehouse.operators import forecast as fc
 from bakehouse.operators import history as h
 from bakehouse.operators import learning as ml
+from bakehouse.operators import matching as m
 from bakehouse.operators import normalize as n
 from bakehouse.operators import products as pr
+from bakehouse.operators import references as rf
 from bakehouse.operators import sales as s
 from bakehouse.operators.identity import identity_groups, merged_customers as merge_customers
 from bakehouse.operators.reports import daily_revenue
 from bakehouse.session import materialize
 from bakehouse.sources.catalog import location_for
-from bakehouse.sources.tables import ShopTables
+from bakehouse.sources.tables import TYPED_TABLES, ShopTables
 
 # The revenue forecast covers this quarter and learns from what was loaded before it began.
 FORECAST_FIRST, FORECAST_LAST = "2024-10-01", "2024-12-31"
@@ -143,3 +145,20 @@ def gender_from_first_name(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ml.fit_name_model(t.name_genders)
     customers = n.customers(t.shoppers, t.name_genders)
     return ml.infer_unknown_genders(model, customers, t.name_genders)
+
+
+def repaired_basket_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product meant by every basket entry that names none exactly."""
+    t = ShopTables(spark, data_dir)
+    return m.repaired_basket_entries(t.purchases, t.products)
+
+
+def open_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and value of the orders open at the end of every day, as known then."""
+    return h.open_orders_by_day(ShopTables(spark, data_dir).purchases)
+
+
+def discovered_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the shop's tables refer to which others, judged by their values alone."""
+    t = ShopTables(spark, data_dir)
+    return rf.discovered_references({name: getattr(t, name) for name in TYPED_TABLES})

@@ -8,6 +8,9 @@ re-exports) and ``reviews`` the feedback sheet.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,52 +20,86 @@ from bakehouse.operators import normalize as n
 from bakehouse.operators import warehouse as w
 from bakehouse.operators.sales import billed_sales
 from bakehouse.session import in_parallel
+from bakehouse.sources.catalog import location_for
 from bakehouse.sources.tables import ShopTables
 
+
+
+def _written(name: str) -> Callable:
+    """Make a builder of rows a load of table ``name``: it writes the table and returns it as read back.
+
+    A rerun on the same folder replaces the table with the same rows. ``rows`` of the result builds
+    them without writing.
+    """
+
+    def load(rows: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+        @wraps(rows)
+        def query(spark: SparkSession, data_dir: str) -> DataFrame:
+            path = f"{location_for(spark, 'tables', data_dir)}/{name}"
+            rows(spark, data_dir).write.mode("overwrite").parquet(path)
+            return spark.read.parquet(path)
+
+        query.rows = rows
+        return query
+
+    return load
+
+
 # ---------------------------------------------------------------- normalised tables
 
 
+@_written("customers")
 def customers_table(spark: SparkSession, data_dir: str) -> DataFrame:
     t = ShopTables(spark, data_dir)
     return n.customers(t.shoppers, t.name_genders)
 
 
+@_written("customer_addresses")
 def customer_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return n.customer_addresses(ShopTables(spark, data_dir).shoppers)
 
 
+@_written("suppliers")
 def suppliers_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return n.suppliers(ShopTables(spark, data_dir).providers)
 
 
+@_written("supplier_addresses")
 def supplier_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return n.supplier_addresses(ShopTables(spark, data_dir).providers)
 
 
+@_written("ingredients")
 def ingredients_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return n.ingredients(ShopTables(spark, data_dir).ingredient_sources)
 
 
+@_written("supplier_ingredients")
 def supplier_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
     return n.supplier_ingredients(ShopTables(spark, data_dir).ingredient_sources)
 
 
+@_written("product_types")
 def product_types_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return n.product_types(ShopTables(spark, data_dir).product_kinds)
 
 
+@_written("products")
 def products_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return n.products(ShopTables(spark, data_dir).products)
 
 
+@_written("sales")
 def sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return n.sales(ShopTables(spark, data_dir).purchases)
 
 
+@_written("feedback")
 def feedback_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return n.feedback(ShopTables(spark, data_dir).reviews)
 
 
+@_written("sale_items")
 def sale_items_from_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     t = ShopTables(spark, data_dir)
     return n.sale_items(t.purchases, t.products)
@@ -71,41 +108,49 @@ def sale_items_from_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- star tables
 
 
+@_written("dim_date")
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return w.dim_date(n.sales(ShopTables(spark, data_dir).purchases))
 
 
+@_written("dim_customer")
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     t = ShopTables(spark, data_dir)
     return w.dim_customer(n.customers(t.shoppers, t.name_genders), n.first_addresses(t.shoppers))
 
 
+@_written("dim_product")
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     t = ShopTables(spark, data_dir)
     return w.dim_product(n.products(t.products), n.product_types(t.product_kinds))
 
 
+@_written("dim_ingredient")
 def dim_ingredient(spark: SparkSession, data_dir: str) -> DataFrame:
-    return w.dim_ingredient(ingredients_table(spark, data_dir))
+    return w.dim_ingredient(ingredients_table.rows(spark, data_dir))
 
 
+@_written("dim_supplier")
 def dim_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return w.dim_supplier(suppliers_table(spark, data_dir))
+    return w.dim_supplier(suppliers_table.rows(spark, data_dir))
 
 
+@_written("dim_feedback")
 def dim_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    return w.dim_feedback(feedback_table(spark, data_dir))
+    return w.dim_feedback(feedback_table.rows(spark, data_dir))
 
 
+@_written("bridge_product_ingredient")
 def bridge_product_ingredient(spark: SparkSession, data_dir: str) -> DataFrame:
     t = ShopTables(spark, data_dir)
-    return w.bridge_product_ingredient(t.recipe_links, dim_product(spark, data_dir), dim_ingredient(spark, data_dir))
+    return w.bridge_product_ingredient(t.recipe_links, dim_product.rows(spark, data_dir), dim_ingredient.rows(spark, data_dir))
 
 
+@_written("bridge_ingredient_supplier")
 def bridge_ingredient_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     t = ShopTables(spark, data_dir)
     return w.bridge_ingredient_supplier(
-        t.ingredient_sources, dim_ingredient(spark, data_dir), dim_supplier(spark, data_dir)
+        t.ingredient_sources, dim_ingredient.rows(spark, data_dir), dim_supplier.rows(spark, data_dir)
     )
 
 
@@ -115,12 +160,12 @@ def _fact_with_dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     The four dimensions the fact needs are keyed independently, so they are built side by side.
     """
     t = ShopTables(spark, data_dir)
-    fb = feedback_table(spark, data_dir)
+    fb = feedback_table.rows(spark, data_dir)
     dims = in_parallel(
         {
-            "date": lambda: dim_date(spark, data_dir),
-            "customer": lambda: dim_customer(spark, data_dir),
-            "product": lambda: dim_product(spark, data_dir),
+            "date": lambda: dim_date.rows(spark, data_dir),
+            "customer": lambda: dim_customer.rows(spark, data_dir),
+            "product": lambda: dim_product.rows(spark, data_dir),
             "feedback": lambda: w.dim_feedback(fb),
         }
     )
@@ -135,6 +180,7 @@ def _fact_with_dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return fact, dims["date"], dims["product"]
 
 
+@_written("fact_sales")
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fact_with_dimensions(spark, data_dir)[0]
 

@@ -23,6 +23,8 @@ SHOP_TABLES = (
     "dump_lines",
     "sheet_rows",
 )
+# Those with typed columns; the others hold text yet to be parsed.
+TYPED_TABLES = SHOP_TABLES[:10]
 
 
 def table_path(data_dir: str, name: str) -> str:
