@@ -1,11 +1,13 @@
 """Scoring documents with a class-based bigram model, after Brown and others.
 
-Frequent words are put into classes by exchange clustering: a word moves to the class that best
-predicts what stands beside it, until none moves. Rarer words belong to a class by their shape. A word
-costs the probability of its class after the class before, times its own share in the class.
-
-Counts cover every training token. Frequent words' counts go to all tasks; a text's other words are
-joined with the table of all counts.
+Every word of the training texts belongs to a class learned by exchange clustering: a word moves to the
+class that best predicts what stands beside it, until few move. The most frequent words are exchanged one
+by one. Then Spark counts every other word's neighbours by class and moves all words at once, first those
+of a lexicon of bounded size, then all the rest.
+
+A word costs the probability of its class after the class of the word before, times its own share in the
+class. As words before, those outside the lexicon count as one class, so no task needs the classes of all
+words: a text's rare words are joined with the table of their counts and classes.
 """
 
 from __future__ import annotations
@@ -21,36 +23,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bakehouse.llm.batches import held_out, read, text_slices
+from bakehouse.llm.batches import held_out, most_frequent, read, text_slices
 from bakehouse.session import materialize
 
-# Words that are clustered, their classes, and words whose counts every task gets.
+# Words exchanged one by one, classes, and words whose counts and classes every task gets.
 CLUSTERED = 1_000
 CLASSES = 50
 LEXICON = 100_000
+# Other words are exchanged until fewer than this share of them move, at most so many times.
+FEW, SWEEPS = 0.02, 4
 # Added to a word's count within its class, and weight of a class's overall share in its transitions.
 WORD_PRIOR = 0.5
 CLASS_PRIOR = 5.0
 SLICE_BYTES = 4 << 20
 HASH_SEED = 42
 
-# Classes of rarer words: other, full stop at the end, comma at the end, digits or symbols, non-ASCII letters.
-SHAPES = 5
-
-
-def shapes(words: pa.Array) -> np.ndarray:
-    """The shape class of each word."""
-    tests = [
-        pc.match_substring_regex(words, r"[^\x00-\x7F]"),
-        pc.match_substring_regex(words, r"[^a-z.,\x80-\x{10FFFF}]"),
-        pc.ends_with(words, ","),
-        pc.ends_with(words, "."),
-    ]
-    found = np.zeros(len(words), np.int64)
-    for shape, test in zip((4, 3, 2, 1), tests, strict=True):
-        found[test.to_numpy(zero_copy_only=False)] = shape
-    return found
-
 
 @dataclass
 class Tokens:
@@ -86,8 +73,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.bincount(tokens.word, minlength=len(tokens.distinct))
         used = np.flatnonzero(counts)
         words = tokens.distinct.take(pa.array(used))
-        columns = [words.cast(pa.string()), pa.array(shapes(words).astype(np.int32)), pa.array(counts[used])]
-        yield pa.RecordBatch.from_arrays(columns, ["word", "shape", "n"])
+        yield pa.RecordBatch.from_arrays([words.cast(pa.string()), pa.array(counts[used])], ["word", "n"])
 
 
 def exchange_clusters(pairs: np.ndarray, movable: int, classes: int, sweeps: int = 12) -> np.ndarray:
@@ -139,66 +125,127 @@ def exchange_clusters(pairs: np.ndarray, movable: int, classes: int, sweeps: int
     return own
 
 
+def _information(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1e-12))
+
+
+def best_classes(offsets: np.ndarray, context: np.ndarray, n: np.ndarray, tables: list[np.ndarray], sides: int) -> tuple[np.ndarray, int]:
+    """The class of each word after one exchange for each of ``tables``, and how many words the last one moved.
+
+    Word i stands ``n[k]`` times in context ``context[k]`` for k from ``offsets[i]`` to ``offsets[i + 1]``, each
+    time in ``sides`` contexts. A table holds the counts of contexts by class before its exchange; those of the
+    words themselves are part of all but the first.
+    """
+    words = len(offsets) - 1
+    own, moved, first = np.zeros(words, np.int64), words, offsets[:-1]
+    word, total = np.repeat(np.arange(words), np.diff(offsets)), np.add.reduceat(n, first) / sides if words else n
+    for step, table in enumerate(tables):
+        size = table.sum(0) / sides
+        gain = np.add.reduceat(_information(table[context] + n[:, None]) - _information(table)[context], first)
+        gain -= sides * (_information(size + total[:, None]) - _information(size))
+        if step:
+            # A word's present class is judged without the word.
+            here = table[context, own[word]]
+            stay = np.add.reduceat(_information(here) - _information(here - n), first)
+            stay -= sides * (_information(size[own]) - _information(size[own] - total))
+            gain[np.arange(words), own] = stay + 1e-9
+        was, own = own, gain.argmax(1)
+        moved = int((own != was).sum()) if step else words
+    return own, moved
+
+
+def _exchanged(batches: Iterable[pa.RecordBatch], tables: list[np.ndarray], sides: int):
+    """Slices of (key, contexts, counts) rows with the class of each word and the number of moved words."""
+    for batch in batches:
+        for begin in range(0, len(batch), 1_000):
+            part = batch.slice(begin, 1_000)
+            lists = part.column("contexts")
+            offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            context, n = lists.flatten().to_numpy(), part.column("counts").flatten().to_numpy().astype(np.float64)
+            yield part.column("key"), offsets, context, n, *best_classes(offsets, context, n, tables, sides)
+
+
+def exchange_words(contexts: DataFrame, table: np.ndarray, sides: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Put words into classes by their contexts; all words move at once, until few do.
+
+    ``contexts`` has a row (key, contexts, counts) for each word, ``table`` the counts of contexts by class of
+    words that stay where they are. Returns (key, n, class), the table with all words, and the words of each class.
+    """
+    classes, tables = table.shape[1], [table]
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The cells of the table, then the words of each class, then the moved ones.
+        cells = np.zeros(table.size + classes + 1)
+        for _, offsets, context, n, own, moved in _exchanged(batches, tables, sides):
+            cells[: table.size] += np.bincount(context * classes + np.repeat(own, np.diff(offsets)), n, table.size)
+            cells[table.size : -1] += np.bincount(own, minlength=classes)
+            cells[-1] += moved
+        used = np.flatnonzero(cells)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(cells[used])], ["cell", "n"])
+
+    for _ in range(SWEEPS):
+        cells = np.zeros(table.size + classes + 1)
+        for cell, n in contexts.mapInArrow(tally, "cell long, n double").groupBy("cell").agg(F.sum("n")).collect():
+            cells[cell] = n
+        kinds, full = cells[table.size : -1], table + cells[: table.size].reshape(table.shape)
+        if cells[-1] <= FEW * kinds.sum():
+            break
+        tables = [*tables, full]
+    final = tables if len(tables) <= SWEEPS else tables[:-1]
+
+    def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, offsets, _, n, own, _ in _exchanged(batches, final, sides):
+            total = (np.add.reduceat(n, offsets[:-1]) / sides).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([key, pa.array(total), pa.array(own.astype(np.int32))], ["key", "n", "class"])
+
+    return contexts.mapInArrow(assign, "key long, n long, class int"), full, kinds
+
+
 @dataclass
 class ClassModel:
-    """What a task needs to score texts: counts of frequent words, classes, and log10 probabilities."""
+    """What a task needs to score texts: the lexicon with its counts and classes, and log10 probabilities.
+
+    Rows of ``transition`` are what stands before: a class, a word outside the lexicon, or the beginning.
+    Its columns are what follows: a class, or the end. ``unseen`` is the probability of a word without a count.
+    """
 
     words: list[str]
     counts: np.ndarray
-    unit_class: np.ndarray
+    word_class: np.ndarray
     transition: np.ndarray
     class_size: np.ndarray
+    unseen: np.ndarray
     end_count: int
     tokens: int
     distinct: int
 
-    def units(self, place: np.ndarray, shape: np.ndarray) -> np.ndarray:
-        return word_units(place, shape, len(self.unit_class) - SHAPES - 1)
-
-
-def word_units(place: np.ndarray, shape: np.ndarray, clustered: int) -> np.ndarray:
-    """The unit of each word, given its place in the lexicon (-1: none): itself, or its shape's."""
-    return np.where((place >= 0) & (place < clustered), place, clustered + shape)
-
 
 def _places(words: pa.Array, lexicon: list[str]) -> np.ndarray:
     return pc.fill_null(pc.index_in(words, value_set=pa.array(lexicon, pa.large_string())), -1).to_numpy().astype(np.int64)
 
 
-def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
-    """The words more frequent than some count, at most ``most`` of them, found without sorting.
+def _keys(words: pa.Array) -> np.ndarray:
+    """The XXH64 hashes of words."""
+    return np.array([xxhash.xxh64_intdigest(w, HASH_SEED) for w in words.view(pa.large_binary()).to_pylist()], np.uint64).view(np.int64)
 
-    Counts are told apart to about a percent, so the words left out are little rarer than those kept.
-    """
-    step = F.floor(F.log2("n") * 64)
-    sizes = sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True)
-    least, total = 0, 0
-    for row in sizes:
-        total += row["count"]
-        if total > most:
-            least = row["step"] + 1
-            break
-    return counts.filter(step >= least)
 
+def _contexts(cells: DataFrame) -> DataFrame:
+    """One row for each key with the lists of its contexts and their counts."""
+    return cells.groupBy("key").agg(F.collect_list("context").alias("contexts"), F.collect_list("n").alias("counts"))
 
-def fit_class_model(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """The model of a ``text`` column, and the table (key, n) of all words' counts; keys are XXH64 hashes.
 
-    The lexicon and the pairs of units have a fixed largest size; all else stays distributed.
+def _head_classes(texts: DataFrame, heads: list[str], classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of the most frequent words, and their counts by the classes before and after them.
+
+    All other words together, and the end, have classes of their own.
     """
-    counted = texts.mapInArrow(_count_words, "word string, shape int, n long")
-    counts = materialize(counted.groupBy("word", "shape").agg(F.sum("n").alias("n")))
-    frequent = sorted(_most_frequent(counts, LEXICON).collect(), key=lambda row: (-row["n"], row["word"]))
-    lexicon = [row["word"] for row in frequent]
-    clustered = min(CLUSTERED, len(lexicon))
-    units = clustered + SHAPES + 1
-    heads = lexicon[:clustered]
+    units = len(heads) + 2
 
     def count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part in text_slices(batches, limit=SLICE_BYTES):
             tokens = Tokens.of(part)
-            unit = word_units(_places(tokens.distinct, heads), shapes(tokens.distinct), clustered)
-            before, after, _ = tokens.pairs(unit, units - 1)
+            place = _places(tokens.distinct, heads)
+            before, after, _ = tokens.pairs(np.where(place < 0, units - 2, place), units - 1)
             pairs, n = np.unique(before * units + after, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
@@ -206,72 +253,146 @@ def fit_class_model(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     for row in texts.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toLocalIterator():
         pairs[row["pair"]] = row["n"]
     pairs = pairs.reshape(units, units)
-    unit_class = exchange_clusters(pairs, clustered, min(CLASSES, max(1, clustered)))
-    member = np.eye(unit_class.max() + 1)[unit_class]
-    table = member.T @ pairs @ member
-    share = (table.sum(0) + 1) / (table.sum() + len(table))
-    transition = np.log10((table + CLASS_PRIOR * share) / (table.sum(1, keepdims=True) + CLASS_PRIOR))
-
-    # Distinct words of each class, for the smoothing of words within it.
-    kinds = np.bincount(unit_class[:clustered], minlength=len(table))
-    tail = dict(counts.groupBy("shape").count().collect())
-    head_shapes = np.bincount([row["shape"] for row in frequent[:clustered]], minlength=SHAPES)
-    for shape in range(SHAPES):
-        kinds[unit_class[clustered + shape]] += tail.get(shape, 0) - head_shapes[shape]
+    own = exchange_clusters(pairs, len(heads), classes)
+    member = np.eye(classes + 2)[own]
+    sides = np.concatenate([member.T @ pairs, member.T @ pairs.T])
+    return own[:-2], sides[:, :-2] @ member[:-2, :classes]
+
+
+def _lexicon_classes(texts: DataFrame, lexicon: list[str], classes: int) -> np.ndarray:
+    """The class of every word of the lexicon."""
+    clustered = min(CLUSTERED, len(lexicon))
+    head_class, table = _head_classes(texts, lexicon[:clustered], classes)
+    states = classes + 2
+    class_of = np.concatenate([head_class, np.full(len(lexicon) - clustered, classes), [classes, classes + 1]])
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, part in text_slices(batches, limit=SLICE_BYTES):
+            tokens = Tokens.of(part)
+            place = _places(tokens.distinct, lexicon)
+            before, after, _ = tokens.pairs(np.where(place < 0, len(lexicon), place), len(lexicon) + 1)
+            movable = lambda unit: (unit >= clustered) & (unit < len(lexicon))
+            left, right = movable(after), movable(before)
+            cells = np.concatenate([after[left] * 2 * states + class_of[before[left]], (before[right] * 2 + 1) * states + class_of[after[right]]])
+            cells, n = np.unique(cells, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
+
+    cells = texts.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    key, context = F.expr(f"cell div {2 * states}"), (F.col("cell") % (2 * states)).cast("int")
+    found, _, _ = exchange_words(materialize(_contexts(cells.select(key.alias("key"), context.alias("context"), "n"))), table, 2)
+    word_class = class_of[: len(lexicon)]
+    for row in found.select("key", "class").toLocalIterator():
+        word_class[row["key"]] = row["class"]
+    return word_class
+
+
+def fit_class_model(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
+    """The model of a ``text`` column, and the table (key, n, class) of the words outside the lexicon.
+
+    Keys are XXH64 hashes. The lexicon and the pairs of classes have a fixed largest size; all else stays distributed.
+    """
+    counts = materialize(texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    frequent = sorted(most_frequent(counts, LEXICON).collect(), key=lambda row: (-row["n"], row["word"]))
+    lexicon = [row["word"] for row in frequent]
+    classes = max(1, min(CLASSES, CLUSTERED, len(lexicon)))
+    word_class = _lexicon_classes(texts, lexicon, classes)
+    class_of = np.append(word_class, [classes, classes + 1])
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["rare", "key", "context", "n"]
+        known = np.zeros((classes + 2) ** 2, np.int64)
+        for _, part in text_slices(batches, limit=SLICE_BYTES):
+            tokens = Tokens.of(part)
+            place = _places(tokens.distinct, lexicon)
+            rare = np.flatnonzero(place < 0)
+            # Rare words are numbered after the lexicon and the end.
+            place[rare] = len(lexicon) + 2 + np.arange(len(rare))
+            before, after, _ = tokens.pairs(place, len(lexicon) + 1)
+            before, seldom = class_of[np.where(before > len(lexicon) + 1, len(lexicon), before)], after > len(lexicon) + 1
+            known += np.bincount(class_of[after[~seldom]] * (classes + 2) + before[~seldom], minlength=len(known))
+            cells, n = np.unique((after[seldom] - len(lexicon) - 2) * (classes + 2) + before[seldom], return_counts=True)
+            keys = _keys(tokens.distinct.take(pa.array(rare)))[cells // (classes + 2)]
+            columns = [np.ones(len(n), bool), keys, (cells % (classes + 2)).astype(np.int32), n]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names)
+        used = np.flatnonzero(known)
+        columns = [np.zeros(len(used), bool), used // (classes + 2), (used % (classes + 2)).astype(np.int32), known[used]]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names)
+
+    # No rare word has many rows, so they are sent to their places without being summed first.
+    cells = texts.mapInArrow(count, "rare boolean, key long, context int, n long").repartition("key")
+    cells = cells.groupBy("key", "rare", "context").agg(F.sum("n").alias("n"))
+    seen = materialize(cells.groupBy("key", "rare").agg(F.collect_list("context").alias("contexts"), F.collect_list("n").alias("counts")))
+    table = np.zeros((classes + 2, classes + 2))
+    for row in seen.filter("not rare").collect():
+        table[row["contexts"], row["key"]] = row["counts"]
+    ends = table[:, -1:]
+    rare, table, kinds = exchange_words(seen.filter("rare").drop("rare"), table[:, :classes], 1)
+
+    size = table.sum(0) + WORD_PRIOR * (kinds + np.bincount(word_class, minlength=classes) + 1)
+    table = np.concatenate([table, ends], 1)
+    share = (table.sum(0) + 1) / (table.sum() + classes + 1)
+    chance = (table + CLASS_PRIOR * share) / (table.sum(1, keepdims=True) + CLASS_PRIOR)
     total = counts.agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
-    ends = int(pairs[-1].sum())
+    end_count = int(ends.sum())
     model = ClassModel(
         words=lexicon,
         counts=np.array([row["n"] for row in frequent], np.float64),
-        unit_class=unit_class,
-        transition=transition,
-        class_size=np.log10(table.sum(0) + WORD_PRIOR * (kinds + 1)),
-        end_count=ends,
-        tokens=total["n"] + ends,
-        distinct=total["words"] + bool(ends),
+        word_class=word_class,
+        transition=np.log10(chance),
+        class_size=np.log10(size),
+        unseen=np.log10(chance[:, :classes] @ (WORD_PRIOR / size)),
+        end_count=end_count,
+        tokens=total["n"] + end_count,
+        distinct=total["words"] + bool(end_count),
     )
-    return model, counts.select(F.xxhash64("word").alias("key"), "n")
+    return model, rare
 
 
 def _scorer(model: ClassModel):
     base_size = np.log10(model.tokens + model.distinct + 1)
+    classes = len(model.class_size)
+    # A word outside the lexicon gets nothing here; the end is alone in its class.
+    class_of = np.append(model.word_class, [classes, classes + 1])
+    share = np.append(np.log10(model.counts + WORD_PRIOR) - model.class_size[model.word_class], [0, 0])
+    transition = np.insert(model.transition, classes, 0, axis=1)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
-        end = len(model.unit_class) - 1
         for rows, texts in text_slices(batches, limit=SLICE_BYTES):
             tokens = Tokens.of(texts)
             place = _places(tokens.distinct, model.words)
-            unit = model.units(place, shapes(tokens.distinct))
-            before, after, text = tokens.pairs(unit, end)
-            before, after = model.unit_class[before], model.unit_class[after]
-            n = len(texts)
-            total = np.bincount(text, model.transition[before, after], n)
-            # Shares of words within their classes; the end is alone in its class.
-            known = place >= 0
-            count = np.append(model.counts, 0)[place]
-            inner = np.where(known, np.log10(count + WORD_PRIOR), 0) - model.class_size[model.unit_class[unit]]
-            total = total + np.bincount(tokens.text, inner[tokens.word], n)
-            base = np.bincount(tokens.text, np.where(known, np.log10(count + 1), 0)[tokens.word], n)
+            known, n = place >= 0, len(texts)
+            before, after, text = tokens.pairs(np.where(known, place, len(model.words)), len(model.words) + 1)
+            before = class_of[before]
+            total = np.bincount(text, transition[before, class_of[after]] + share[after], n)
+            base = np.bincount(tokens.text, np.where(known, np.log10(np.append(model.counts, 0)[place] + 1), 0)[tokens.word], n)
             base = base + np.log10(model.end_count + 1) - base_size * (tokens.counts + 1)
-            # Words outside the lexicon are left to the join, by hash.
+            # Words outside the lexicon are left to the join, by hash, with the class before them.
             rare = np.flatnonzero(~known)
-            keys = np.zeros(len(known), np.uint64)
-            keys[rare] = [xxhash.xxh64_intdigest(w, HASH_SEED) for w in tokens.distinct.take(pa.array(rare)).view(pa.large_binary()).to_pylist()]
+            keys = np.zeros(len(known), np.int64)
+            keys[rare] = _keys(tokens.distinct.take(pa.array(rare)))
             is_rare = ~known[tokens.word]
-            cuts = np.append(0, np.cumsum(np.bincount(tokens.text[is_rare], minlength=n)))
-            lists = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(keys[tokens.word[is_rare]].view(np.int64)))
+            cuts = pa.array(np.append(0, np.cumsum(np.bincount(tokens.text[is_rare], minlength=n))).astype(np.int32))
+            lists = [keys[tokens.word[is_rare]], before[after == len(model.words)].astype(np.int8)]
             n_known = np.bincount(tokens.text, known[tokens.word], n).astype(np.int64) + (model.end_count > 0)
             columns = [np.arange(row, row + n), tokens.counts + 1, n_known, base, total]
             yield pa.RecordBatch.from_arrays(
-                [rows.column("id"), *map(pa.array, columns), lists], ["id", "row", "n_tokens", "n_known", "base", "total", "rare"]
+                [rows.column("id"), *map(pa.array, columns), *(pa.ListArray.from_arrays(cuts, pa.array(x)) for x in lists)],
+                ["id", "row", "n_tokens", "n_known", "base", "total", "rare", "before"],
             )
             row += n
 
     return score
 
 
-def class_scores(docs: DataFrame, model: ClassModel, counts: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _rare_chances(spark: SparkSession, model: ClassModel) -> DataFrame:
+    """Log10 probability of each class (-1: of a word never seen) after each, less the size of the class."""
+    sized = np.column_stack([model.transition[:, :-1] - model.class_size, model.unseen])
+    rows = [(h, c if c < len(model.class_size) else -1, float(x)) for h, line in enumerate(sized) for c, x in enumerate(line)]
+    return spark.createDataFrame(rows, "before byte, class int, chance double")
+
+
+def class_scores(docs: DataFrame, model: ClassModel, rare_words: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per document: ``id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     A document's tokens are its white-space separated words, ASCII letters in lower case, and an end.
@@ -280,15 +401,18 @@ def class_scores(docs: DataFrame, model: ClassModel, counts: DataFrame, id_colum
     """
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    schema = f"id {kind}, row long, n_tokens long, n_known long, base double, total double, rare array<long>"
+    schema = f"id {kind}, row long, n_tokens long, n_known long, base double, total double, rare array<long>, before array<byte>"
     scored = materialize(texts.mapInArrow(_scorer(model), schema))
-    rare = scored.select("row", F.explode("rare").alias("key")).join(counts, "key", "left")
-    n = F.coalesce("n", F.lit(0))
+    rare = scored.select("row", F.inline(F.arrays_zip(F.col("rare").alias("key"), F.col("before").alias("before"))))
+    rare = rare.join(rare_words, "key", "left").withColumn("class", F.coalesce("class", F.lit(-1)))
+    rare = rare.join(F.broadcast(_rare_chances(docs.sparkSession, model)), ["before", "class"])
     rest = rare.groupBy("row").agg(
-        F.sum(F.log10(n + 1)).alias("more_base"), F.sum(F.log10(n + WORD_PRIOR)).alias("more"), F.count("n").alias("more_known")
+        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more_base"),
+        F.sum(F.col("chance") + F.coalesce(F.log10(F.col("n") + WORD_PRIOR), F.lit(0))).alias("more"),
+        F.count("n").alias("more_known"),
     )
     add = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
-    return scored.drop("rare").join(rest, "row", "left").select(
+    return scored.drop("rare", "before").join(rest, "row", "left").select(
         "id", "n_tokens", add("n_known", "more_known").alias("n_known"), add("base", "more_base").alias("base_score"), add("total", "more").alias("score")
     )
 
@@ -296,8 +420,8 @@ def class_scores(docs: DataFrame, model: ClassModel, counts: DataFrame, id_colum
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under a model of those outside the held-out fold."""
     docs = read(spark, data_dir, "documents")
-    model, counts = fit_class_model(docs.filter(~held_out("doc_id", 7, 2)).select("text"))
-    return class_scores(docs, model, counts).select(
+    model, rare_words = fit_class_model(docs.filter(~held_out("doc_id", 7, 2)).select("text"))
+    return class_scores(docs, model, rare_words).select(
         F.col("id").alias("doc_id"),
         held_out("id", 7, 2).alias("held_out"),
         "n_tokens",

@@ -137,13 +137,81 @@ def test_exchange_finds_the_classes_that_made_the_pairs():
     assert len(set(zip(own.tolist(), kind.tolist(), strict=True))) == 3
 
 
+def test_words_move_to_the_class_that_raises_the_likelihood_most():
+    draw = np.random.default_rng(7)
+    words = draw.poisson(0.6, (40, 6)).astype(float)
+    words[:, 0] += 1
+    offsets = np.append(0, np.cumsum((words > 0).sum(1)))
+    context, n = np.nonzero(words)[1], words[words > 0]
+    fixed = draw.poisson(30, (6, 4)).astype(float)
+
+    def likelihood(table):
+        return sum(x * math.log(x) for x in table.flat if x) - sum(x * math.log(x) for x in table.sum(0) if x)
+
+    def best(table, w, own):
+        out = table.copy()
+        if own is not None:
+            out[:, own] -= words[w]
+        return max(range(4), key=lambda c: likelihood(out + np.outer(words[w], np.eye(4)[c])))
+
+    first, moved = cm.best_classes(offsets, context, n, [fixed], 1)
+    assert first.tolist() == [best(fixed, w, None) for w in range(40)] and moved == 40
+    full = fixed + words.T @ np.eye(4)[first]
+    second, moved = cm.best_classes(offsets, context, n, [fixed, full], 1)
+    assert second.tolist() == [best(full, w, first[w]) for w in range(40)] and moved == (first != second).sum()
+
+
+def test_every_word_has_a_learned_class_and_scores_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(cm, "LEXICON", 60)
+    monkeypatch.setattr(cm, "CLUSTERED", 20)
+    monkeypatch.setattr(cm, "CLASSES", 4)
+    draw = random.Random(8)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.6)) % 400}" for _ in range(draw.randint(0, 60))) for _ in range(150)]
+    model, rare_words = cm.fit_class_model(spark.createDataFrame([(t,) for t in texts], "text string"))
+    count = Counter(w for t in texts for w in t.split())
+    class_of = dict(zip(model.words, model.word_class.tolist(), strict=True))
+    rare = {r["key"]: r for r in rare_words.collect()}
+    frequent = set(class_of)
+    for word in set(count) - frequent:
+        row = rare.pop(int(cm._keys(cm.pa.array([word.encode()], cm.pa.large_binary()).view(cm.pa.large_string()))[0]))
+        assert row["n"] == count[word] and 0 <= row["class"] < 4
+        class_of[word] = row["class"]
+    assert not rare and len(frequent) < len(count)
+
+    def steps(text):
+        before = "begin"
+        for word in [*text.split(), None]:
+            yield before, word
+            before = class_of[word] if word in frequent else "rare"
+
+    pairs = Counter((h, class_of[w] if w else "end") for t in texts for h, w in steps(t))
+    after, first, members = Counter(), Counter(), Counter(class_of.values())
+    for (h, c), n in pairs.items():
+        after[c] += n
+        first[h] += n
+
+    def chance(h, c):
+        share = (after[c] + 1) / (sum(after.values()) + 5)
+        return (pairs[h, c] + cm.CLASS_PRIOR * share) / (first[h] + cm.CLASS_PRIOR)
+
+    def cost(h, w):
+        if w is None:
+            return math.log10(chance(h, "end"))
+        share = lambda c: (count[w] + cm.WORD_PRIOR) / (after[c] + cm.WORD_PRIOR * (members[c] + 1))
+        return math.log10(sum(chance(h, c) * share(c) for c in ([class_of[w]] if w in class_of else range(4))))
+
+    tried = [(i, t + " never seen") for i, t in enumerate(texts)]
+    got = dict(cm.class_scores(spark.createDataFrame(tried, "doc_id long, text string"), model, rare_words).select("id", "score").collect())
+    assert got == {i: pytest.approx(sum(cost(h, w) for h, w in steps(t))) for i, t in tried}
+
+
 def test_scores_are_log_probabilities_over_all_counts(spark, odd_docs, no_docs, monkeypatch):
     monkeypatch.setattr(cm, "LEXICON", 50)  # so that most words take the way over the join
     monkeypatch.setattr(cm, "CLUSTERED", 20)
     draw = random.Random(6)
     texts = [" ".join(f"{draw.choice('abAB')}{int(draw.paretovariate(0.7)) % 300}{draw.choice(['', '', '.', ','])}" for _ in range(draw.randint(0, 80))) for _ in range(200)]
     train = spark.createDataFrame([(t,) for t in texts], "text string")
-    model, counts = cm.fit_class_model(train)
+    model, rare_words = cm.fit_class_model(train)
     tokens = [[*t.encode().lower().split(), None] for t in texts]
     known = Counter(w for own in tokens for w in own)
     assert (model.tokens, model.distinct) == (sum(known.values()), len(known))
@@ -153,7 +221,7 @@ def test_scores_are_log_probabilities_over_all_counts(spark, odd_docs, no_docs,
             own = [*(row["text"] or "").encode().lower().split(), None]
             base = sum(math.log10((known[w] + 1) / (model.tokens + model.distinct + 1)) for w in own)
             want.append((str(row["doc_id"]), len(own), sum(w in known for w in own), pytest.approx(base)))
-        got = [(str(r["id"]), r["n_tokens"], r["n_known"], r["base_score"]) for r in cm.class_scores(frame, model, counts).collect()]
+        got = [(str(r["id"]), r["n_tokens"], r["n_known"], r["base_score"]) for r in cm.class_scores(frame, model, rare_words).collect()]
         assert sorted(got, key=lambda r: (r[0], r[1], r[3])) == sorted(want, key=lambda r: (r[0], r[1], r[3].expected))
     # Probabilities of all classes after any class add up to one.
     assert np.allclose((10.0**model.transition).sum(1), 1, atol=1e-6)
