@@ -129,6 +129,14 @@ def _information(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1e-12))
 
 
+def _added(table: np.ndarray, row: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """What adding ``n`` to rows of a table adds to their information; equal additions are worked out once."""
+    widest = n.max(initial=0) + 1
+    pairs, place = np.unique(row * widest + n, return_inverse=True)
+    line = (pairs // widest).astype(np.int64)
+    return (_information(table[line] + (pairs % widest)[:, None]) - _information(table)[line])[place]
+
+
 def best_classes(offsets: np.ndarray, context: np.ndarray, n: np.ndarray, tables: list[np.ndarray], sides: int) -> tuple[np.ndarray, int]:
     """The class of each word after one exchange for each of ``tables``, and how many words the last one moved.
 
@@ -141,8 +149,7 @@ def best_classes(offsets: np.ndarray, context: np.ndarray, n: np.ndarray, tables
     word, total = np.repeat(np.arange(words), np.diff(offsets)), np.add.reduceat(n, first) / sides if words else n
     for step, table in enumerate(tables):
         size = table.sum(0) / sides
-        gain = np.add.reduceat(_information(table[context] + n[:, None]) - _information(table)[context], first)
-        gain -= sides * (_information(size + total[:, None]) - _information(size))
+        gain = np.add.reduceat(_added(table, context, n), first) - sides * _added(size[None], np.zeros(words, np.int64), total)
         if step:
             # A word's present class is judged without the word.
             here = table[context, own[word]]
@@ -229,9 +236,14 @@ def _keys(words: pa.Array) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w, HASH_SEED) for w in words.view(pa.large_binary()).to_pylist()], np.uint64).view(np.int64)
 
 
-def _contexts(cells: DataFrame) -> DataFrame:
-    """One row for each key with the lists of its contexts and their counts."""
-    return cells.groupBy("key").agg(F.collect_list("context").alias("contexts"), F.collect_list("n").alias("counts"))
+def _spread(cells: DataFrame) -> DataFrame:
+    """The rows by key over all shuffle partitions: exchanging words takes long for the size of the rows."""
+    return cells.repartition(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key")
+
+
+def _contexts(cells: DataFrame, *keys: str) -> DataFrame:
+    """One row for each word with the lists of its contexts and their counts."""
+    return cells.groupBy(*keys).agg(F.collect_list("context").alias("contexts"), F.collect_list("n").alias("counts"))
 
 
 def _head_classes(texts: DataFrame, heads: list[str], classes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -279,7 +291,8 @@ def _lexicon_classes(texts: DataFrame, lexicon: list[str], classes: int) -> np.n
 
     cells = texts.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     key, context = F.expr(f"cell div {2 * states}"), (F.col("cell") % (2 * states)).cast("int")
-    found, _, _ = exchange_words(materialize(_contexts(cells.select(key.alias("key"), context.alias("context"), "n"))), table, 2)
+    cells = _spread(cells.select(key.alias("key"), context.alias("context"), "n"))
+    found, _, _ = exchange_words(materialize(_contexts(cells, "key")), table, 2)
     word_class = class_of[: len(lexicon)]
     for row in found.select("key", "class").toLocalIterator():
         word_class[row["key"]] = row["class"]
@@ -319,9 +332,8 @@ def fit_class_model(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
         yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names)
 
     # No rare word has many rows, so they are sent to their places without being summed first.
-    cells = texts.mapInArrow(count, "rare boolean, key long, context int, n long").repartition("key")
-    cells = cells.groupBy("key", "rare", "context").agg(F.sum("n").alias("n"))
-    seen = materialize(cells.groupBy("key", "rare").agg(F.collect_list("context").alias("contexts"), F.collect_list("n").alias("counts")))
+    cells = _spread(texts.mapInArrow(count, "rare boolean, key long, context int, n long"))
+    seen = materialize(_contexts(cells.groupBy("key", "rare", "context").agg(F.sum("n").alias("n")), "key", "rare"))
     table = np.zeros((classes + 2, classes + 2))
     for row in seen.filter("not rare").collect():
         table[row["contexts"], row["key"]] = row["counts"]
