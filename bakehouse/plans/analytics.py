@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bakehouse.operators import audience as a
 from bakehouse.operators import baskets as b
 from bakehouse.operators import estimates as e
 from bakehouse.operators import forecast as fc
@@ -162,3 +163,16 @@ def discovered_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of the shop's tables refer to which others, judged by their values alone."""
     t = ShopTables(spark, data_dir)
     return rf.discovered_references({name: getattr(t, name) for name in TYPED_TABLES})
+
+
+def customer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers that any two months or product types share, estimated from one stored summary per group."""
+    t, target = ShopTables(spark, data_dir), location_for(spark, "customer_sketches", data_dir)
+    a.customer_sketches(s.billed_sales(t.purchases), t.purchase_lines, t.products).write.mode("overwrite").parquet(target)
+    return a.shared_customers(spark.read.parquet(target))
+
+
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that at least one in twenty customers buy one after another on later visits."""
+    t = ShopTables(spark, data_dir)
+    return a.purchase_sequences(s.billed_sales(t.purchases), t.purchase_lines)

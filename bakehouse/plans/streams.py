@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bakehouse.sources.catalog import location_for
 from bakehouse.sources.tables import ShopTables, table_path
 from bakehouse.streaming import lines as sl
+from bakehouse.streaming import overdue
 from bakehouse.streaming import sales as ss
 
 
@@ -42,3 +43,10 @@ def stream_product_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return sl.stream_product_units(
         spark, table_path(data_dir, "purchase_lines"), location_for(spark, "stream_product_units", data_dir)
     )
+
+
+def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for orders that stay open for 30 days."""
+    return overdue.stream_overdue_orders(
+        spark, table_path(data_dir, "purchases"), location_for(spark, "stream_overdue_orders", data_dir)
+    )

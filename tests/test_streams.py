@@ -11,11 +11,12 @@ from bakehouse.plans import streams
 from bakehouse.sources.tables import table_path
 from bakehouse.streaming import lines as sl
 from bakehouse.streaming import sales as ss
+from bakehouse.streaming.overdue import stream_overdue_orders
 from tests.oracle import assert_matches, reference_sql
 
 
 @pytest.mark.parametrize("name", ["sales_upsert", "stream_sales_upsert", "stream_daily_revenue",
-                                  "stream_status_counts", "stream_product_units"])
+                                  "stream_status_counts", "stream_product_units", "stream_overdue_orders"])
 def test_stream_query_matches_reference(spark, odd_dir, name):
     df = getattr(streams, name)(spark, odd_dir)
     assert_matches(df, odd_dir, reference_sql(name))
@@ -65,6 +66,19 @@ def test_sale_streams_survive_batches_and_restarts(spark, odd_dir, job, referenc
     assert_matches(result, odd_dir, reference_sql(reference))
 
 
+def test_overdue_orders_are_the_same_for_any_batches_and_after_a_restart(spark, odd_dir):
+    # Alerts need rows in the order of their load.
+    loaded = f"{tempfile.mkdtemp(prefix='loaded-')}/purchases"
+    spark.read.parquet(table_path(odd_dir, "purchases")).coalesce(1).sortWithinPartitions("loaded_at").write.parquet(loaded)
+    folder, location = _split_into_files(spark, loaded, 5), tempfile.mkdtemp(prefix="stream-")
+    for i in range(5):
+        _arrive(folder, i)
+        if i in (1, 4):
+            alerts = stream_overdue_orders(spark, f"{folder}/in", location, max_files_per_trigger=1)
+            alerts.collect()
+    assert_matches(alerts, odd_dir, reference_sql("stream_overdue_orders"))
+
+
 def test_product_units_stream_drops_repeated_deliveries(spark, odd_dir):
     folder = _split_into_files(spark, table_path(odd_dir, "purchase_lines"), 3)
     location = tempfile.mkdtemp(prefix="stream-")
