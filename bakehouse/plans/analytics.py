@@ -11,19 +11,27 @@ from bakehouse.operators import estimates as e
 from bakehouse.operators import forecast as fc
 from bakehouse.operators import history as h
 from bakehouse.operators import learning as ml
+from bakehouse.operators import levels as lv
 from bakehouse.operators import matching as m
 from bakehouse.operators import normalize as n
+from bakehouse.operators import privacy as pv
 from bakehouse.operators import products as pr
+from bakehouse.operators import recommendations as rc
 from bakehouse.operators import references as rf
 from bakehouse.operators import sales as s
 from bakehouse.operators.identity import identity_groups, merged_customers as merge_customers
 from bakehouse.operators.reports import daily_revenue
+from bakehouse.plans import model
 from bakehouse.session import materialize
 from bakehouse.sources.catalog import location_for
 from bakehouse.sources.tables import TYPED_TABLES, ShopTables
 
 # The revenue forecast covers this quarter and learns from what was loaded before it began.
 FORECAST_FIRST, FORECAST_LAST = "2024-10-01", "2024-12-31"
+# The days on which the shop's sales are followed.
+CALENDAR_FIRST, CALENDAR_LAST = "2021-01-01", "2024-12-31"
+# Suggestions are learned from sales before this date and judged by later ones.
+SUGGESTED_FROM = "2024-10-01"
 
 
 def _billed_lines(t: ShopTables, sale_cols=()) -> DataFrame:
@@ -176,3 +184,39 @@ def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that at least one in twenty customers buy one after another on later visits."""
     t = ShopTables(spark, data_dir)
     return a.purchase_sequences(s.billed_sales(t.purchases), t.purchase_lines)
+
+
+def product_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a catalogue product's daily sales settled on a higher or lower level."""
+    t = ShopTables(spark, data_dir)
+    lines = _billed_lines(t, ("sale_date",)).filter(F.col("quantity").isNotNull())
+    daily = lines.groupBy("product_id", "sale_date").agg(F.sum(F.col("quantity").cast("bigint")).alias("units"))
+    return lv.level_changes(daily.join(t.products, "product_id", "left_semi"), CALENDAR_FIRST, CALENDAR_LAST)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten further products for each customer, and whether they bought them later; the fitted model is kept for reuse."""
+    t = ShopTables(spark, data_dir)
+    bought = materialize(rc.purchases_by_customer(s.billed_sales(t.purchases), t.purchase_lines))
+    early = F.col("sale_date") < F.lit(SUGGESTED_FROM).cast("date")
+    known = bought.filter(early)
+    tastes = rc.fit_tastes(known, t.products)
+    if tastes is not None:
+        tastes.save(location_for(spark, "tastes", data_dir))
+    later = bought.filter(~early).select("customer_id", "product_id", F.lit(True).alias("_later")).distinct()
+    return rc.suggestions(tastes, known, t.products).join(later, ["customer_id", "product_id"], "left").select(
+        "customer_id", "rank", "product_id", F.coalesce("_later", F.lit(False)).alias("bought")
+    )
+
+
+def anonymous_sales_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the sales for outside analysts, with pseudonyms for customers and without rare traits.
+
+    The secret behind the pseudonyms is made on the first run and kept in a folder of its own, which must
+    not be published.
+    """
+    target = location_for(spark, "anonymous_sales", data_dir)
+    secret = pv.stored_secret(spark, location_for(spark, "pseudonym_secret", data_dir))
+    sales = s.current_sales(ShopTables(spark, data_dir).purchases, s.SALE_COLUMNS)
+    pv.anonymous_sales(sales, model.dim_customer.rows(spark, data_dir), secret).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
