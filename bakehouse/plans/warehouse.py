@@ -1,12 +1,15 @@
 """The warehouse build job and catalog table creation.
 
 ``build_star`` derives the star from the shop's normalised tables, checks keys and foreign keys of
-the star it would produce (the fact incrementally, in proportion to the facts added), and only
-then appends, in dependency order: six dimensions, two bridges, the fact. Surrogate keys are
-assigned by Spark; dimensions already stored keep their keys and only unseen natural keys are
-added, so running the job again on the same inputs adds nothing. Reviews have no key of their own,
-so the ids given to them are kept in ``review_ids``. If lines of a stored sale have changed, its
-facts are replaced. ``build_warehouse`` does this for the shop's raw tables.
+the star it would produce (the fact only where it changes), and only then writes, in dependency
+order: six dimensions, two bridges, the fact. Surrogate keys are assigned by Spark; dimensions
+already stored keep their keys and only unseen natural keys are added, so running the job again on
+the same inputs adds nothing. Reviews have no key of their own, so the ids given to them are kept in
+``review_ids``. ``build_warehouse`` does this for the shop's raw tables.
+
+The fact is stored by ranges of sale ids, with a row count and digest of each range in
+``fact_ranges``. A load compares its facts with these few rows, then reads and replaces only the
+ranges that differ.
 """
 
 from __future__ import annotations
@@ -79,28 +82,14 @@ def _union_existing(existing: DataFrame | None, new: DataFrame) -> DataFrame:
     return new if existing is None else existing.select(*new.columns).unionByName(new)
 
 
-def _collisions(new: DataFrame, existing: DataFrame | None, table: str, cols: list[str]) -> DataFrame | None:
-    """New rows whose key is already stored."""
-    if existing is None:
-        return None
-    hits = new.select(*cols).join(existing.select(*cols).distinct(), cols, "left_semi")
-    return hits.groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences")).select(
-        F.lit(table).alias("table_name"),
-        F.lit(",".join(cols)).alias("key_column"),
-        F.concat_ws(",", *[F.col(c).cast("string") for c in cols]).alias("key_value"),
-        "occurrences",
-    )
-
-
 def star_violations(
     new: dict[str, DataFrame], existing: dict[str, DataFrame | None] | None = None
 ) -> DataFrame:
     """Key and reference violations of the star as it would be after appending ``new``.
 
     Dimensions and bridges are checked whole (stored plus new rows): they are small next to the
-    fact. The fact is checked incrementally - its stored rows passed these checks when they were
-    written - so a load costs in proportion to the facts it adds: new keys must be unique among
-    themselves and unseen in the stored fact, and every new fact must find its dimensions.
+    fact. Of the fact, ``new`` holds the whole content of every range of sales that changes. Facts of
+    one key share a range, so that is enough to find repeated ones.
     """
     existing = existing or {name: None for name in new}
     whole = {name: _union_existing(existing.get(name), df) for name, df in new.items() if name != "fact_sales"}
@@ -109,11 +98,7 @@ def star_violations(
         k.check_primary_keys({name: (whole[name], cols) for name, cols in NATURAL_KEYS.items()}),
     ]
     if "fact_sales" in new:
-        fact_key = STAR_KEYS["fact_sales"]
-        checks.append(k.key_duplicates(new["fact_sales"], "fact_sales", fact_key))
-        hit = _collisions(new["fact_sales"], existing.get("fact_sales"), "fact_sales", fact_key)
-        if hit is not None:
-            checks.append(hit)
+        checks.append(k.key_duplicates(new["fact_sales"], "fact_sales", STAR_KEYS["fact_sales"]))
     refs = k.check_references({**whole, **{n: df for n, df in new.items() if n == "fact_sales"}}, STAR_REFERENCES)
     checks.append(
         refs.select(
@@ -129,6 +114,76 @@ def star_violations(
     return out
 
 
+# Sale ids in one stored range of the fact. A star keeps the width it was first built with.
+FACT_RANGE = 1 << 22
+
+
+def _range_summaries(facts: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Row count and digest of the facts in each of ``ranges``; equal facts give equal ones in any order."""
+    columns = [c for c in facts.columns if c != "sale_range"]
+    # Hashing skips nulls, so which columns are null is hashed as well.
+    row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).cast("decimal(20,0)")
+    found = facts.groupBy("sale_range").agg(F.count(F.lit(1)).alias("facts"), F.sum(row).alias("digest"))
+    zero = F.lit(0)
+    return ranges.join(found, "sale_range", "left").select(
+        "sale_range",
+        F.coalesce("facts", zero).cast("bigint").alias("facts"),
+        F.coalesce("digest", zero).cast("decimal(30,0)").alias("digest"),
+    )
+
+
+@dataclass(frozen=True)
+class FactChange:
+    """New content of the ranges of the stored fact that a load changes, and their summaries."""
+
+    facts: DataFrame
+    summaries: DataFrame
+
+    def write(self, target: str) -> None:
+        """Replace these ranges one by one; all others stay untouched.
+
+        Their summaries are voided first, so a load that dies in between is noticed by the next one.
+        """
+        in_ranges = lambda df, name: (
+            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sale_range").parquet(f"{target}/{name}")
+        )
+        in_ranges(self.summaries.withColumn("facts", F.lit(-1).cast("bigint")), "fact_ranges")
+        in_ranges(self.facts.repartitionByRange("sale_id", "product_key", "feedback_key"), "fact_sales")
+        # Ranges without rows are not replaced by the write above.
+        for row in self.summaries.filter("facts = 0").select("sale_range").collect():
+            empty = self.facts.limit(0).drop("sale_range")
+            empty.write.mode("overwrite").parquet(f"{target}/fact_sales/sale_range={row[0]}")
+        in_ranges(self.summaries, "fact_ranges")
+
+
+def changed_facts(
+    facts: DataFrame, sales: DataFrame, stored: DataFrame | None, summaries: DataFrame | None, width: int = FACT_RANGE
+) -> FactChange:
+    """What storing ``facts``, all those of ``sales``, changes. Stored facts of other sales stay.
+
+    The numbers of the changed ranges come to the driver so that only their files are read: one for
+    every ``width`` sale ids at most.
+    """
+    sale_range = F.floor(F.col("sale_id") / width).cast("bigint").alias("sale_range")
+    facts = materialize(facts.select("*", sale_range))
+    ranges = materialize(sales.select(sale_range).filter("sale_range is not null").distinct())
+    if stored is None:
+        # A table without any row still needs a file that names its columns.
+        ranges = sales.sparkSession.range(1).select(F.col("id").alias("sale_range")) if ranges.isEmpty() else ranges
+        return FactChange(facts, materialize(_range_summaries(facts, ranges)))
+
+    def differing(found: DataFrame) -> DataFrame:
+        return found if summaries is None else found.join(summaries, ["sale_range", "facts", "digest"], "left_anti")
+
+    touched = [row[0] for row in differing(_range_summaries(facts, ranges)).select("sale_range").collect()]
+    in_touched = F.col("sale_range").isin(touched)
+    others = stored.filter(in_touched).join(sales.select("sale_id"), "sale_id", "left_anti").select(*facts.columns)
+    merged = materialize(others.unionByName(facts.filter(in_touched)))
+    # Ranges may differ only because this load does not hold all their sales.
+    changed = materialize(differing(_range_summaries(merged, ranges.filter(in_touched))))
+    return FactChange(merged.join(changed.select("sale_range"), "sale_range", "left_semi").select(*facts.columns), changed)
+
+
 @dataclass(frozen=True)
 class StarInputs:
     """What a star is built from: normalised tables, each without copies of a row's id.
@@ -150,8 +205,8 @@ class StarInputs:
     supplier_ingredients: DataFrame
 
 
-def build_star(inputs: StarInputs, target: str) -> DataFrame:
-    """Append the star's new rows under ``target`` once they pass the checks; return row counts."""
+def build_star(inputs: StarInputs, target: str, fact_range: int = FACT_RANGE) -> DataFrame:
+    """Store the star's new and changed rows under ``target`` once they pass the checks; return row counts."""
     spark = inputs.sales.sparkSession
     existing = {name: read_if_exists(spark, f"{target}/{name}") for name in STAR_ORDER}
 
@@ -195,15 +250,10 @@ def build_star(inputs: StarInputs, target: str) -> DataFrame:
         if old is not None and name != "fact_sales":
             df = df.join(old.select(*STAR_KEYS[name]), STAR_KEYS[name], "left_anti").select(*df.columns)
         new[name] = df
-    kept_facts = None
-    if existing["fact_sales"] is not None:
-        old, facts = existing["fact_sales"], materialize(new["fact_sales"])
-        new["fact_sales"] = facts.exceptAll(old)
-        # Stored facts of the sales at hand that those no longer give.
-        stale = old.join(inputs.sales.select("sale_id"), "sale_id", "left_semi").select(*old.columns)
-        stale = materialize(stale.exceptAll(facts.select(*old.columns)))
-        if not stale.isEmpty():
-            kept_facts = existing["fact_sales"] = materialize(old.exceptAll(stale))
+    fact_change = changed_facts(
+        new["fact_sales"], inputs.sales, existing.pop("fact_sales"), read_if_exists(spark, f"{target}/fact_ranges"), fact_range
+    )
+    new["fact_sales"] = fact_change.facts
     # Materialise every new row once: checks and writes then read the same data.
     new = in_parallel({name: partial(materialize, df) for name, df in new.items()})
 
@@ -212,8 +262,9 @@ def build_star(inputs: StarInputs, target: str) -> DataFrame:
         raise StarViolation(f"star not written: {violations.limit(20).collect()}")
 
     def append(name: str) -> None:
-        if name == "fact_sales" and kept_facts is not None:
-            _union_existing(kept_facts, new[name]).write.mode("overwrite").parquet(f"{target}/{name}")
+        if name == "fact_sales":
+            if not fact_change.summaries.isEmpty():
+                fact_change.write(target)
         else:
             new[name].write.mode("append").parquet(f"{target}/{name}")
 
@@ -235,7 +286,7 @@ def build_star(inputs: StarInputs, target: str) -> DataFrame:
     return out
 
 
-def build_warehouse(tables: ShopTables, target: str) -> DataFrame:
+def build_warehouse(tables: ShopTables, target: str, fact_range: int = FACT_RANGE) -> DataFrame:
     """Build or extend the star under ``target`` from the shop's raw tables."""
     inputs = StarInputs(
         customers=n.customers(tables.shoppers, tables.name_genders),
@@ -250,7 +301,7 @@ def build_warehouse(tables: ShopTables, target: str) -> DataFrame:
         product_ingredients=tables.recipe_links,
         supplier_ingredients=tables.ingredient_sources,
     )
-    return build_star(inputs, target)
+    return build_star(inputs, target, fact_range)
 
 
 def build_from_tables(spark: SparkSession, source: str, target: str) -> DataFrame:

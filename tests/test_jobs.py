@@ -1,6 +1,7 @@
 """Whole jobs: warehouse build, dump load and report suite."""
 
 import glob
+import os
 import tempfile
 
 import pytest
@@ -16,6 +17,10 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def _sorted(rows):
+    return sorted(rows, key=str)
+
+
 def test_warehouse_build_matches_queries_and_rerun_adds_nothing(spark, odd_dir):
     target = tempfile.mkdtemp(prefix="star-")
     first = dict(_rows(wh.build_warehouse(ShopTables(spark, odd_dir), target)))
@@ -117,6 +122,38 @@ def test_warehouse_loaded_in_two_steps_equals_a_fresh_one(spark, odd_dir, name):
     assert all(after[key] == row for key, row in keys.items())
 
 
+def test_a_changed_sale_rewrites_only_its_range_of_the_fact(spark):
+    target, width = tempfile.mkdtemp(prefix="fact-"), 10
+    read = lambda name: wh.read_if_exists(spark, f"{target}/{name}")
+    files = lambda: {(path, os.stat(path).st_mtime_ns) for path in glob.glob(f"{target}/fact_sales/*/*.parquet")}
+
+    def load(facts, sales):
+        """Store the facts of these sales; return the ranges whose files changed."""
+        before = files()
+        rows = spark.createDataFrame(facts, "sale_id long, product_key long, feedback_key long, quantity long")
+        ids = spark.createDataFrame([(s,) for s in sales], "sale_id long")
+        wh.changed_facts(rows, ids, read("fact_sales"), read("fact_ranges"), width).write(target)
+        return {int(path.split("sale_range=")[1].split("/")[0]) for path, _ in before ^ files()}
+
+    stored = lambda: _sorted(map(tuple, read("fact_sales").select("sale_id", "product_key", "feedback_key", "quantity").collect()))
+    facts = [(sale, product, 1, None if sale == 7 else sale) for sale in range(40) for product in (1, 2)]
+    assert load([], []) == {0} and stored() == []
+    assert load(facts, range(40)) == {0, 1, 2, 3} and stored() == _sorted(facts)
+    assert load(facts[::-1], range(40)) == set()
+    # One sale changes, all sales of another range lose their facts.
+    facts = [(s, p, f, 5 if s == 7 else q) for s, p, f, q in facts if s // width != 2]
+    assert load(facts, range(40)) == {0, 2} and stored() == _sorted(facts)
+    # Loads that name only some sales leave the facts of the others alone.
+    assert load([f for f in facts if f[0] % 2], range(1, 40, 2)) == set() and stored() == _sorted(facts)
+    assert load([], [33]) == {3} and stored() == _sorted(f for f in facts if f[0] != 33)
+    # A load that died before it noted what it wrote is made good by the next one.
+    void = spark.range(1).selectExpr("-1L as facts", "cast(0 as decimal(30,0)) as digest", "0L as sale_range")
+    void.write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("sale_range").parquet(f"{target}/fact_ranges")
+    assert load(facts, range(40)) == {0, 3} and stored() == _sorted(facts)
+
+
 def test_a_corrected_dump_file_leaves_no_old_rows(spark):
     line = lambda values: [("a.sql", 1, f"INSERT INTO `tb_vendas` VALUES {values};")]
     split = lambda values: dumps.dump.parse_dump_lines(spark.createDataFrame(line(values), "dump_file string, line_no long, line_text string"))
