@@ -13,7 +13,7 @@ replaced. All of it is built-in functions; no watermark is used, since a late ro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bakehouse.functions.calendar import iso_weekday
@@ -24,21 +24,23 @@ from bakehouse.streaming.common import run_until_caught_up, table_stream, upsert
 # ---------------------------------------------------------------- sales table upsert
 
 SALES_TABLE_COLUMNS = ["sale_id", "customer_id", "status", "sale_date", "total", "loaded_at", "versions"]
+MERGED_COLUMNS = ["bucket", *SALES_TABLE_COLUMNS[:-1], "loaded_ats"]
 
 
 def merge_sales(rows: DataFrame) -> DataFrame:
     """Merge sale versions: the newest ``loaded_at`` wins; seen load times accumulate.
 
     The merge is associative, commutative and idempotent, so any batching or replay gives the
-    same table.
+    same table. Copies collapse before rows meet by sale. The result is laid out by ranges of the sale
+    id, so that a task writes only the few buckets that its range covers.
     """
-    latest = F.max_by(F.struct("customer_id", "status", "sale_date", "total", "loaded_at"), F.col("loaded_at"))
-    merged = rows.groupBy("bucket", "sale_id").agg(
-        latest.alias("_v"), F.array_distinct(F.flatten(F.collect_list("loaded_ats"))).alias("loaded_ats")
-    )
-    return merged.select(
-        "bucket", "sale_id", "_v.customer_id", "_v.status", "_v.sale_date", "_v.total", "_v.loaded_at", "loaded_ats"
+    different = rows.select(*MERGED_COLUMNS).distinct().repartitionByRange("bucket", "sale_id")
+    newest_first = Window.partitionBy("bucket", "sale_id").orderBy(F.col("loaded_at").desc())
+    every = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    merged = different.withColumn("_version", F.row_number().over(newest_first)).withColumn(
+        "loaded_ats", F.array_distinct(F.flatten(F.collect_list("loaded_ats").over(every)))
     )
+    return merged.filter("_version = 1").drop("_version")
 
 
 def sale_versions(rows: DataFrame, bucket_width: int) -> DataFrame:
@@ -74,9 +76,9 @@ def update_sales(
     """
 
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        incoming = merge_sales(sale_versions(batch, bucket_width))
-        merged = upsert_partitions(incoming, f"{location}/sales", "bucket", merge_sales)
-        summary = summarise_sales(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        merged = upsert_partitions(sale_versions(batch, bucket_width), f"{location}/sales", "bucket", merge_sales)
+        # A range's summary has at most as many rows as the range has sales: one task writes it.
+        summary = summarise_sales(merged).repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         summary.partitionBy("bucket").parquet(f"{location}/summary")
 
     query = (

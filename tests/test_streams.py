@@ -103,3 +103,17 @@ def test_a_cancelled_sale_leaves_no_date_behind(spark):
     assert ss.stream_daily_revenue(spark, folder, location).count() == 1
     row("CANCELADO", 2).write.mode("append").parquet(folder)
     assert ss.stream_daily_revenue(spark, folder, location).isEmpty()
+
+
+def test_sale_streams_write_few_files_however_many_ranges_a_batch_touches(spark):
+    source, location = (tempfile.mkdtemp(prefix=name) for name in ("sales-", "stream-"))
+    rows = spark.range(4000).selectExpr(
+        "id sale_id", "id % 7 customer_id", "'Faturado' status", "date_add(date'2024-01-01', int(id % 5)) sale_date",
+        "cast(id as decimal(13,2)) total", "timestamp'2024-02-01 00:00:00' loaded_at",
+    )
+    rows.write.mode("overwrite").parquet(source)
+    ss.update_sales(spark, source, location, bucket_width=100)
+    files = {name: len(spark.read.parquet(f"{location}/{name}").inputFiles()) for name in ("sales", "summary")}
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert 40 <= files["sales"] <= 40 + partitions and files["summary"] == 40
+    assert spark.read.parquet(f"{location}/sales").count() == 4000
