@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bakehouse.session import materialize
@@ -34,17 +34,19 @@ def discovered_references(tables: dict[str, DataFrame]) -> DataFrame:
     ``filled`` counts the child's non-null values, repeats included, and ``orphans`` those that the parent
     lacks. ``parent_unique`` tells whether a parent value identifies a row; equal rows count as one.
     """
-    values = materialize(reduce(DataFrame.unionByName, [_column_values(n, t) for n, t in tables.items()]))
-    owners = F.sort_array(F.collect_set("column"))  # at most as many as there are columns
-    found = values.filter("value is not null").groupBy("type", "value").agg(owners.alias("owners"), F.collect_list(F.struct("column", "n")).alias("counts"))
-    shared = found.select("owners", F.inline("counts")).groupBy("owners", "column").agg(F.sum("n").alias("n"))
-    pairs = shared.select(F.col("column").alias("child"), F.explode("owners").alias("parent"), "n")
+    values = reduce(DataFrame.unionByName, [_column_values(n, t) for n, t in tables.items()])
+    # A value is in at most as many columns as there are.
+    owners = F.sort_array(F.collect_set("column").over(Window.partitionBy("type", "value")))
+    found = values.select("column", "n", F.col("value").isNull().alias("missing"), owners.alias("owners"))
+    # From here on only a few rows are left, whatever the size of the tables.
+    found = materialize(found.groupBy("column", "missing", "owners").agg(F.sum("n").alias("n"), F.count("*").alias("values")))
+    pairs = found.filter("not missing").select(F.col("column").alias("child"), F.explode("owners").alias("parent"), "n")
     pairs = pairs.filter("child != parent").groupBy("child", "parent").agg(F.sum("n").alias("matched"))
 
-    profile = values.groupBy("column").agg(
-        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"),
-        F.count("value").alias("different"),
-        F.count_if(F.col("value").isNull()).alias("nulls"),
+    profile = found.groupBy("column").agg(
+        F.coalesce(F.sum(F.when(~F.col("missing"), F.col("n"))), F.lit(0)).alias("filled"),
+        F.coalesce(F.sum(F.when(~F.col("missing"), F.col("values"))), F.lit(0)).alias("different"),
+        F.count_if("missing").alias("nulls"),
     )
     rows = [t.distinct().agg(F.lit(n).alias("table"), F.count("*").alias("rows")) for n, t in tables.items()]
     rows = reduce(DataFrame.unionByName, rows)

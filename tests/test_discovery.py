@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from bakehouse.operators import matching as m
+from bakehouse.operators import references
 from bakehouse.operators.references import discovered_references
 from bakehouse.plans import analytics as a
 from bakehouse.plans import model
@@ -100,3 +101,12 @@ def test_open_orders_equal_a_recount_day_by_day(spark, request, which):
     early = ShopTables(spark, data_dir).purchases.filter("loaded_at < '2023-01-01'")
     days = a.h.open_orders_by_day(early).filter("day < '2022-12-31'")
     assert days.exceptAll(a.open_orders_by_day(spark, data_dir)).isEmpty()
+
+
+def test_references_are_worked_out_from_few_rows(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(references, "materialize", lambda df: staged.append(df.count()) or df)
+    tables = {"sales": spark.range(3000).toDF("sale_id"), "items": spark.range(6000).selectExpr("id item_id", "id div 2 sale_id")}
+    found = {(r.child_table, r.child_column, r.parent_table, r.parent_column) for r in discovered_references(tables).collect()}
+    assert ("items", "sale_id", "sales", "sale_id") in found
+    assert staged and sum(staged) < 20
