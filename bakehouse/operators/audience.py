@@ -6,6 +6,8 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bakehouse.session import materialize
+
 # Theta sketches keep 2^14 hashes, at most 128 KB a group. The standard error is below 1 % of both groups together.
 SKETCH_BITS = 14
 WALK_IN_CUSTOMER = 1
@@ -53,11 +55,13 @@ def purchase_sequences(sales: DataFrame, lines: DataFrame, one_in: int = 20) ->
     recur. The walk-in customer is no person and is left out; sales without a date or customer are, too.
     """
     known = sales.filter(f"sale_date is not null and customer_id <> {WALK_IN_CUSTOMER}").select("sale_id", "customer_id", "sale_date")
+    known = materialize(known)
     customers = known.agg(F.count_distinct("customer_id")).first()[0]
     bought = lines.filter("product_id is not null").select("sale_id", "product_id").join(known, "sale_id")
     visits = bought.groupBy("customer_id", "sale_date").agg(F.collect_set("product_id").alias("products"))
     history = F.transform(F.sort_array(F.collect_list(F.struct("sale_date", "products"))), lambda visit: visit["products"])
-    histories = visits.groupBy("customer_id").agg(history.alias("sequence"))
+    # Stored once in all shuffle partitions: the miner reads them in every round and works in as many tasks.
+    histories = materialize(visits.groupBy("customer_id").agg(history.alias("sequence")).select("sequence"))
     least = -(-customers // one_in)
     # The miner rounds its share up to a count of the histories, so it gets a share just below the wanted count.
     share = max(0.0, (least - 0.5) / max(1, histories.count()))

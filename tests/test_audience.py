@@ -52,3 +52,14 @@ def test_purchase_sequences_equal_brute_force(spark):
     got = a.purchase_sequences(frame, spark.createDataFrame(lines + lines[:50], LINES), one_in=10).collect()
     assert want and sorted((tuple(r["products"]), r["length"], r["support"]) for r in got) == sorted(want)
     assert a.purchase_sequences(frame.limit(0), spark.createDataFrame([], LINES)).count() == 0
+
+
+def test_purchase_sequences_are_mined_in_all_shuffle_partitions(spark, monkeypatch):
+    parts, mine = [], a.PrefixSpan.findFrequentSequentialPatterns
+    monkeypatch.setattr(
+        a.PrefixSpan, "findFrequentSequentialPatterns", lambda miner, df: parts.append(df.rdd.getNumPartitions()) or mine(miner, df)
+    )
+    sales = spark.range(200).selectExpr("id sale_id", "2 + id % 40 customer_id", "date_add(date'2024-01-01', int(id div 40)) sale_date")
+    found = a.purchase_sequences(sales, spark.range(200).selectExpr("id sale_id", "id div 40 product_id"))
+    assert found.filter("length = 5").first()["support"] == 40
+    assert parts == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
