@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bakehouse.operators.keys import assign_keys
+from bakehouse.session import materialize
 
 WALK_IN = 1
 SUGGESTED = 10
@@ -43,6 +44,7 @@ def fit_tastes(bought: DataFrame, products: DataFrame, rank: int = 4, regularisa
     counts = bought.join(products, "product_id", "left_semi").groupBy("customer_id", "product_id").agg(
         F.count(F.lit(1)).cast("float").alias("sales")
     )
+    counts = materialize(counts)
     if counts.isEmpty():
         return None
     numbers = assign_keys(counts.select("customer_id").distinct(), "number", ["customer_id"], distinct_rows=True)
@@ -66,6 +68,8 @@ def suggestions(tastes: Tastes | None, bought: DataFrame, products: DataFrame, n
     # The model also names products that a customer has, so it is asked for that many more. Customers
     # are asked for in groups that have up to 1, 2, 4, ... products, as one may have hundreds.
     own = own.withColumn("most", F.pow(F.lit(2), F.ceil(F.log2(F.size("own")))).cast("int"))
+    # Every group below reads it.
+    own = materialize(own)
     ranked = None
     for (most,) in sorted(own.select("most").distinct().collect()):
         group = tastes.model.recommendForUserSubset(own.filter(F.col("most") == most).select("number"), number + most)

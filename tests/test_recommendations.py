@@ -31,3 +31,16 @@ def test_nothing_bought_gives_no_suggestions(spark):
     products = spark.createDataFrame([(1,)], "product_id long")
     assert rc.fit_tastes(nothing, products) is None
     assert rc.suggestions(None, nothing, products).count() == 0
+
+
+def test_groups_of_customers_read_stored_purchases(spark, monkeypatch):
+    plans, suggest = [], rc.ALSModel.recommendForUserSubset
+    monkeypatch.setattr(
+        rc.ALSModel,
+        "recommendForUserSubset",
+        lambda model, users, n: plans.append(users._jdf.queryExecution().optimizedPlan().toString()) or suggest(model, users, n),
+    )
+    bought = spark.range(60).selectExpr("2 + id % 9 customer_id", "id % 13 product_id", "date'2024-01-01' sale_date")
+    products = spark.range(13).toDF("product_id")
+    assert rc.suggestions(rc.fit_tastes(bought, products), bought, products, 3).count() == 9 * 3
+    assert plans and not any("Aggregate" in plan for plan in plans)
