@@ -5,9 +5,8 @@ works on the *current* sale: the row with the latest ``loaded_at`` per ``sale_id
 can be delivered twice; rows with the same ``item_id`` are copies and count once.
 
 Partitioning and skew: the current-sale window shuffles sales by ``sale_id`` behind a partial
-per-key limit, so even a sale exported many times sends at most one row per map task. Line
-de-duplication aggregates on ``item_id`` with map-side partial aggregation, so a group of
-copies collapses before the shuffle. The join of lines to their sale is then an ordinary
+per-key limit, so even a sale exported many times sends at most one row per map task. Lines are
+shuffled by ``item_id`` and then de-duplicated, so a task holds only its share of the ids. The join of lines to their sale is then an ordinary
 shuffle join on ``sale_id`` that adaptive execution can split when one sale is hot (or turn into
 a broadcast when one side is measured small). Aggregations by product also combine map-side, so
 a hot product never concentrates raw lines in one task.
@@ -60,8 +59,14 @@ def billed_from_current(current: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Item lines with repeated ``item_id`` rows (copies) counted once."""
-    return lines.select(*LINE_COLUMNS).dropDuplicates(["item_id"])
+    """Item lines with repeated ``item_id`` rows (copies) counted once.
+
+    Few lines are copies, so they are shuffled first: collapsing them in the tasks that read the table
+    would hold nearly every line of a file split in memory. All shuffle partitions are used, as lines
+    take much more room in memory than in the shuffle files by whose size partitions are joined up.
+    """
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.select(*LINE_COLUMNS).repartition(partitions, "item_id").dropDuplicates(["item_id"])
 
 
 def billed_items(purchases: DataFrame, lines: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from bakehouse.operators.sales import distinct_lines
 from bakehouse.plans import analytics, reports
 
 QUERIES = [
@@ -50,3 +51,12 @@ def test_copies_collapse_before_shuffles(spark, small_dir):
     assert re.search(r"HashAggregate\s*\n\s*Input \[\d+\]: \[item_id", plan) or "partial_first" in plan
     # Sale versions are cut to one per sale on each map task before the shuffle on sale_id.
     assert "WindowGroupLimit" in plan
+
+
+def test_lines_are_shuffled_before_copies_are_dropped(spark):
+    lines = spark.range(50).selectExpr("id div 2 item_id", "1L sale_id", "2L product_id", "3 quantity", "cast(4 as decimal(13,2)) unit_price")
+    once = distinct_lines(lines)
+    assert once.count() == 25
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    # The plan is printed from its last step to its first.
+    assert plan.rindex("HashAggregate") < plan.rindex("Exchange hashpartitioning(item_id")
