@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bakehouse.sources.catalog import read_if_exists
-from bakehouse.session import materialize
 
 
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,28 +41,30 @@ def upsert_partitions(
     target: str,
     partition_col: str,
     merge: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
+) -> DataFrame | None:
     """Merge a micro-batch into a Parquet table, rewriting only the partitions it touches.
 
     ``merge`` receives the stored rows of the touched partitions together with the batch rows
-    (column ``_batch`` is 0 for stored, 1 for new) and returns the partitions' new content. The
-    merged rows are checkpointed before the overwrite, so the write never reads its own output;
-    a merge that is idempotent makes replaying a batch after a failure harmless. Only the touched
-    partitions are read, by their values, and their new content is returned.
+    (column ``_batch`` is 0 for stored, 1 for new) and returns the partitions' new content. It is
+    written in one pass: a dynamic overwrite puts new files aside and exchanges whole partitions once
+    all are written, so the stored rows can be read until then. A merge that is idempotent makes
+    replaying a batch after a failure harmless. Only the touched partitions are read, by their values,
+    and their new content is returned as stored; it is None while nothing was ever stored.
     """
-    from pyspark.sql import functions as F
-
+    spark = batch.sparkSession
     incoming = batch.withColumn("_batch", F.lit(1))
-    stored = read_if_exists(batch.sparkSession, target)
+    stored = read_if_exists(spark, target)
+    in_touched = F.lit(True)
     if stored is not None:
-        touched = [row[0] for row in batch.select(partition_col).distinct().collect()]
-        old = stored.filter(F.col(partition_col).isin(touched)).withColumn("_batch", F.lit(0))
-        incoming = old.unionByName(incoming, allowMissingColumns=True)
-    merged = merge(incoming).drop("_batch").transform(materialize)
+        in_touched = F.col(partition_col).isin([row[0] for row in batch.select(partition_col).distinct().collect()])
+        incoming = stored.filter(in_touched).withColumn("_batch", F.lit(0)).unionByName(incoming, allowMissingColumns=True)
     (
-        merged.write.mode("overwrite")
+        merge(incoming)
+        .drop("_batch")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(target)
     )
-    return merged
+    written = read_if_exists(spark, target)
+    return None if written is None else written.filter(in_touched)

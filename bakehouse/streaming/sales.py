@@ -31,15 +31,12 @@ def merge_sales(rows: DataFrame) -> DataFrame:
     """Merge sale versions: the newest ``loaded_at`` wins; seen load times accumulate.
 
     The merge is associative, commutative and idempotent, so any batching or replay gives the
-    same table. Copies collapse before rows meet by sale. The result is laid out by ranges of the sale
-    id, so that a task writes only the few buckets that its range covers.
+    same table. Copies of a row add one load time, however many there are.
     """
-    different = rows.select(*MERGED_COLUMNS).distinct().repartitionByRange("bucket", "sale_id")
     newest_first = Window.partitionBy("bucket", "sale_id").orderBy(F.col("loaded_at").desc())
     every = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    merged = different.withColumn("_version", F.row_number().over(newest_first)).withColumn(
-        "loaded_ats", F.array_distinct(F.flatten(F.collect_list("loaded_ats").over(every)))
-    )
+    numbered = rows.select(*MERGED_COLUMNS).withColumn("_version", F.row_number().over(newest_first))
+    merged = numbered.withColumn("loaded_ats", F.array_distinct(F.flatten(F.collect_set("loaded_ats").over(every))))
     return merged.filter("_version = 1").drop("_version")
 
 
@@ -75,8 +72,16 @@ def update_sales(
     Sales arrive roughly in id order, so a batch touches few ranges.
     """
 
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def merge_ranges(rows: DataFrame) -> DataFrame:
+        # A range of ids is small: one task merges it and writes its file.
+        return merge_sales(rows.repartition(partitions, "bucket"))
+
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        merged = upsert_partitions(sale_versions(batch, bucket_width), f"{location}/sales", "bucket", merge_sales)
+        merged = upsert_partitions(sale_versions(batch, bucket_width), f"{location}/sales", "bucket", merge_ranges)
+        if merged is None:
+            return
         # A range's summary has at most as many rows as the range has sales: one task writes it.
         summary = summarise_sales(merged).repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         summary.partitionBy("bucket").parquet(f"{location}/summary")

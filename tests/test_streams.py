@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bakehouse.plans import streams
+from bakehouse.session import checkpoint_dir
 from bakehouse.sources.tables import table_path
 from bakehouse.streaming import lines as sl
 from bakehouse.streaming import sales as ss
@@ -117,3 +118,19 @@ def test_sale_streams_write_few_files_however_many_ranges_a_batch_touches(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert 40 <= files["sales"] <= 40 + partitions and files["summary"] == 40
     assert spark.read.parquet(f"{location}/sales").count() == 4000
+
+
+def test_merging_a_batch_keeps_no_second_copy_of_its_sales(spark):
+    source, location = (tempfile.mkdtemp(prefix=name) for name in ("sales-", "stream-"))
+    sales = spark.range(300).selectExpr(
+        "id % 100 sale_id", "1L customer_id", "'FATURADO' status", "date'2024-01-01' sale_date",
+        "cast(id as decimal(13,2)) total", "timestamp_seconds(1700000000 + id div 200) loaded_at",
+    )
+    kept = checkpoint_dir(spark)
+    before = set(os.listdir(kept.removeprefix("file:")))
+    for _ in range(2):  # the second batch replaces ranges that it also reads
+        sales.write.mode("append").parquet(source)
+        (day,) = ss.stream_daily_revenue(spark, source, location).collect()
+        assert (day.sales, day.revenue) == (100, sum(range(200, 300)))
+    assert set(os.listdir(kept.removeprefix("file:"))) == before
+    assert {row.n for row in spark.read.parquet(f"{location}/sales").selectExpr("size(loaded_ats) n").collect()} == {2}
