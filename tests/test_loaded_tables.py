@@ -4,8 +4,9 @@ import tempfile
 from collections import defaultdict
 from decimal import Decimal
 
-from bakehouse.plans import branches, quarantine, workbooks
+from bakehouse.plans import branches, quarantine, tables, workbooks
 from bakehouse.sources import dump
+from bakehouse.sources.tables import ShopTables
 
 
 def test_branch_reports_never_mix_branches(spark):
@@ -82,3 +83,14 @@ def test_star_of_workbooks_is_in_the_catalog_and_a_rerun_adds_nothing(spark, odd
     assert rows == again
     (database,) = [d.name for d in spark.catalog.listDatabases() if d.name.startswith("bakehouse_workbooks_")]
     assert spark.table(f"{database}.fact_sales").count() == len(rows)
+
+
+def test_broken_rules_of_all_tables_are_written_together(spark, odd_dir):
+    target = tempfile.mkdtemp(prefix="tables-")
+    loaded = tables.write_tables(tables.tables_from_sheets(ShopTables(spark, odd_dir)), target, stop_on_violation=False)
+    assert {r.table_name: r.rows for r in loaded.collect()} == {
+        name: spark.read.parquet(f"{target}/{name}").count() for name in tables.TABLE_ORDER
+    }
+    broken = spark.read.parquet(f"{target}/load_violations")
+    assert broken.select("kind", "table_name").distinct().count() > 1
+    assert len(broken.inputFiles()) == 1
