@@ -27,7 +27,7 @@ from bakehouse.operators.sales import distinct_lines
 from bakehouse.plans.tables import TABLE_ORDER
 from bakehouse.sources.catalog import create_tables, location_for, read_if_exists
 from bakehouse.sources.tables import ShopTables
-from bakehouse.session import in_parallel, materialize
+from bakehouse.session import in_parallel, materialize, staged_table
 
 STAR_ORDER = [
     "dim_date",
@@ -165,7 +165,7 @@ def changed_facts(
     every ``width`` sale ids at most.
     """
     sale_range = F.floor(F.col("sale_id") / width).cast("bigint").alias("sale_range")
-    facts = materialize(facts.select("*", sale_range))
+    facts = staged_table(facts.select("*", sale_range), "facts")
     ranges = materialize(sales.select(sale_range).filter("sale_range is not null").distinct())
     if stored is None:
         # A table without any row still needs a file that names its columns.
@@ -178,7 +178,7 @@ def changed_facts(
     touched = [row[0] for row in differing(_range_summaries(facts, ranges)).select("sale_range").collect()]
     in_touched = F.col("sale_range").isin(touched)
     others = stored.filter(in_touched).join(sales.select("sale_id"), "sale_id", "left_anti").select(*facts.columns)
-    merged = materialize(others.unionByName(facts.filter(in_touched)))
+    merged = staged_table(others.unionByName(facts.filter(in_touched)), "facts")
     # Ranges may differ only because this load does not hold all their sales.
     changed = materialize(differing(_range_summaries(merged, ranges.filter(in_touched))))
     return FactChange(merged.join(changed.select("sale_range"), "sale_range", "left_semi").select(*facts.columns), changed)
@@ -214,18 +214,18 @@ def build_star(inputs: StarInputs, target: str, fact_range: int = FACT_RANGE) ->
     new_ids = n.feedback_ids(inputs.reviews, stored_ids).transform(materialize)
     feedback = _union_existing(stored_ids, new_ids)
 
-    # The six dimensions are independent: their key assignments run side by side.
+    # The six dimensions are independent: their key assignments run side by side. Every new row is
+    # computed once: the fact, the checks and the writes then read the same data.
+    dimensions = {
+        "dim_date": lambda: w.dim_date(inputs.sales, existing["dim_date"]),
+        "dim_customer": lambda: w.dim_customer(inputs.customers, inputs.first_addresses, existing["dim_customer"]),
+        "dim_product": lambda: w.dim_product(inputs.products, inputs.product_types, existing["dim_product"]),
+        "dim_ingredient": lambda: w.dim_ingredient(inputs.ingredients, existing["dim_ingredient"]),
+        "dim_supplier": lambda: w.dim_supplier(inputs.suppliers, existing["dim_supplier"]),
+        "dim_feedback": lambda: w.dim_feedback(feedback, existing["dim_feedback"]),
+    }
     new: dict[str, DataFrame] = in_parallel(
-        {
-            "dim_date": lambda: w.dim_date(inputs.sales, existing["dim_date"]),
-            "dim_customer": lambda: w.dim_customer(
-                inputs.customers, inputs.first_addresses, existing["dim_customer"]
-            ),
-            "dim_product": lambda: w.dim_product(inputs.products, inputs.product_types, existing["dim_product"]),
-            "dim_ingredient": lambda: w.dim_ingredient(inputs.ingredients, existing["dim_ingredient"]),
-            "dim_supplier": lambda: w.dim_supplier(inputs.suppliers, existing["dim_supplier"]),
-            "dim_feedback": lambda: w.dim_feedback(feedback, existing["dim_feedback"]),
-        }
+        {name: lambda name=name, build=build: staged_table(build(), name) for name, build in dimensions.items()}
     )
     full = {name: _union_existing(existing[name], df) for name, df in new.items()}
     bridges_and_fact = {
@@ -253,9 +253,8 @@ def build_star(inputs: StarInputs, target: str, fact_range: int = FACT_RANGE) ->
     fact_change = changed_facts(
         new["fact_sales"], inputs.sales, existing.pop("fact_sales"), read_if_exists(spark, f"{target}/fact_ranges"), fact_range
     )
+    new |= in_parallel({name: partial(staged_table, new[name], name) for name in STAR_ORDER[6:8]})
     new["fact_sales"] = fact_change.facts
-    # Materialise every new row once: checks and writes then read the same data.
-    new = in_parallel({name: partial(materialize, df) for name, df in new.items()})
 
     violations = star_violations(new, existing)
     if not violations.isEmpty():
@@ -291,7 +290,7 @@ def build_warehouse(tables: ShopTables, target: str, fact_range: int = FACT_RANG
     inputs = StarInputs(
         customers=n.customers(tables.shoppers, tables.name_genders),
         first_addresses=n.first_addresses(tables.shoppers),
-        sales=n.sales(tables.purchases),
+        sales=staged_table(n.sales(tables.purchases), "sales"),
         lines=distinct_lines(tables.purchase_lines),
         products=n.products(tables.products),
         product_types=n.product_types(tables.product_kinds),

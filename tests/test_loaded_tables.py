@@ -1,10 +1,12 @@
 """Jobs over tables that other jobs have written: branch reports, valid rows, the workbooks' star."""
 
+import os
 import tempfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 
-from bakehouse.plans import branches, quarantine, tables, workbooks
+from bakehouse.plans import branches, quarantine, tables, warehouse, workbooks
+from bakehouse.session import checkpoint_dir
 from bakehouse.sources import dump
 from bakehouse.sources.tables import ShopTables
 
@@ -94,3 +96,13 @@ def test_broken_rules_of_all_tables_are_written_together(spark, odd_dir):
     broken = spark.read.parquet(f"{target}/load_violations")
     assert broken.select("kind", "table_name").distinct().count() > 1
     assert len(broken.inputFiles()) == 1
+
+
+def test_a_star_build_works_out_every_new_table_once(spark, odd_dir):
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    warehouse.build_warehouse(ShopTables(spark, odd_dir), tempfile.mkdtemp(prefix="star-"))
+    staged = Counter(name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before)
+    assert {name: staged[name] for name in ("sales", "facts", *warehouse.STAR_ORDER[:8])} == dict.fromkeys(
+        ("sales", "facts", *warehouse.STAR_ORDER[:8]), 1
+    )
