@@ -140,10 +140,16 @@ def reviewed_lines(sales: DataFrame, lines: DataFrame, products: DataFrame, revi
     A line needs a product and a quantity; its price is the item price, else the product's list
     price; lines with neither are left out. unit_price is amount / quantity rounded half-up to
     cents, null when the quantity is 0.
+
+    Lines and reviews are shuffled by sale over all shuffle partitions, for the joins and the merge
+    alike. Partitions joined up by their small size in the shuffle files would have one task sort
+    several million sales and lines.
     """
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     prices = products.select("product_id", "list_price")
     priced = (
-        lines.join(reviews.select("sale_id").distinct(), "sale_id", "left_semi")
+        lines.repartition(partitions, "sale_id")
+        .join(reviews.select("sale_id").repartition(partitions, "sale_id").distinct(), "sale_id", "left_semi")
         .filter(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
         .join(prices, "product_id", "left")
         .withColumn("_price", F.coalesce(F.col("unit_price"), F.col("list_price")))

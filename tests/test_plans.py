@@ -7,6 +7,7 @@ import re
 import pytest
 
 from bakehouse.operators.sales import distinct_lines
+from bakehouse.operators.warehouse import reviewed_lines
 from bakehouse.plans import analytics, reports
 
 QUERIES = [
@@ -60,3 +61,19 @@ def test_lines_are_shuffled_before_copies_are_dropped(spark):
     plan = once._jdf.queryExecution().executedPlan().toString()
     # The plan is printed from its last step to its first.
     assert plan.rindex("HashAggregate") < plan.rindex("Exchange hashpartitioning(item_id")
+
+
+def test_lines_of_reviewed_sales_stay_spread_over_all_partitions(spark):
+    lines = spark.range(50).selectExpr("id item_id", "id div 2 sale_id", "2L product_id", "3 quantity", "cast(4 as decimal(13,2)) unit_price")
+    sales = spark.range(25).selectExpr("id sale_id", "1L customer_id", "date'2024-01-01' sale_date")
+    products = spark.range(3).selectExpr("id product_id", "cast(5 as decimal(13,2)) list_price")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for threshold in (broadcast, "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+            merged = reviewed_lines(sales, lines, products, sales.select("sale_id"))
+            assert merged.count() == 25
+            assert merged.select("sale_id").rdd.getNumPartitions() == partitions
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
