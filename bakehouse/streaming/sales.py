@@ -86,8 +86,10 @@ def update_sales(
         summary = summarise_sales(merged).repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         summary.partitionBy("bucket").parquet(f"{location}/summary")
 
+    # A batch cannot narrow its own scan, so the columns are chosen here: baskets are never read.
     query = (
         table_stream(spark, source, max_files_per_trigger)
+        .select(*SALES_TABLE_COLUMNS[:-1])
         .writeStream.foreachBatch(merge_batch)
         .option("checkpointLocation", f"{location}/_checkpoints/sales")
         .trigger(availableNow=True)

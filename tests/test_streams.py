@@ -134,3 +134,10 @@ def test_merging_a_batch_keeps_no_second_copy_of_its_sales(spark):
         assert (day.sales, day.revenue) == (100, sum(range(200, 300)))
     assert set(os.listdir(kept.removeprefix("file:"))) == before
     assert {row.n for row in spark.read.parquet(f"{location}/sales").selectExpr("size(loaded_ats) n").collect()} == {2}
+
+
+def test_sale_streams_read_no_baskets(spark, odd_dir, monkeypatch):
+    batches, versions = [], ss.sale_versions
+    monkeypatch.setattr(ss, "sale_versions", lambda rows, width: batches.append(rows.columns) or versions(rows, width))
+    ss.update_sales(spark, table_path(odd_dir, "purchases"), tempfile.mkdtemp(prefix="stream-"))
+    assert batches == [["sale_id", "customer_id", "status", "sale_date", "total", "loaded_at"]]
