@@ -175,12 +175,18 @@ def changed_facts(
     def differing(found: DataFrame) -> DataFrame:
         return found if summaries is None else found.join(summaries, ["sale_range", "facts", "digest"], "left_anti")
 
-    touched = [row[0] for row in differing(_range_summaries(facts, ranges)).select("sale_range").collect()]
+    loaded = materialize(_range_summaries(facts, ranges))
+    touched = [row[0] for row in differing(loaded).select("sale_range").collect()]
     in_touched = F.col("sale_range").isin(touched)
     others = stored.filter(in_touched).join(sales.select("sale_id"), "sale_id", "left_anti").select(*facts.columns)
-    merged = staged_table(others.unionByName(facts.filter(in_touched)), "facts")
-    # Ranges may differ only because this load does not hold all their sales.
-    changed = materialize(differing(_range_summaries(merged, ranges.filter(in_touched))))
+    others = staged_table(others, "facts")
+    # Ranges may differ only because this load does not hold all their sales. Counts and digests are
+    # sums, so those of a whole range follow from its two parts without reading the loaded facts again.
+    loaded = loaded.filter(in_touched)
+    parts = loaded.unionByName(_range_summaries(others, loaded.select("sale_range")))
+    whole = parts.groupBy("sale_range").agg(F.sum("facts").alias("facts"), F.sum("digest").cast("decimal(30,0)").alias("digest"))
+    changed = materialize(differing(whole))
+    merged = others.unionByName(facts.filter(in_touched))
     return FactChange(merged.join(changed.select("sale_range"), "sale_range", "left_semi").select(*facts.columns), changed)
 
 

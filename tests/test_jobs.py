@@ -154,6 +154,30 @@ def test_a_changed_sale_rewrites_only_its_range_of_the_fact(spark):
     assert load(facts, range(40)) == {0, 3} and stored() == _sorted(facts)
 
 
+def test_a_later_load_stages_each_fact_once(spark, monkeypatch):
+    target, staged, stage = tempfile.mkdtemp(prefix="fact-"), [], wh.staged_table
+    monkeypatch.setattr(wh, "staged_table", lambda df, name="table": staged.append(stage(df, name)) or staged[-1])
+    read = lambda name: wh.read_if_exists(spark, f"{target}/{name}")
+
+    def load(facts, sales):
+        staged.clear()
+        rows = spark.createDataFrame(facts, "sale_id long, product_key long, feedback_key long, quantity long")
+        ids = spark.createDataFrame([(s,) for s in sales], "sale_id long")
+        wh.changed_facts(rows, ids, read("fact_sales"), read("fact_ranges"), 10).write(target)
+        return sum(df.count() for df in staged)
+
+    # Repeated facts and missing values count like any others; a sale without an id has no range.
+    facts = [(sale, 1, 1, None if sale % 3 else sale) for sale in range(20)] + [(4, 1, 1, None)] * 2
+    assert load(facts, [*range(20), None]) == 22
+    corrected = [(s, p, f, 9) for s, p, f, _ in facts if s in (4, 5)]
+    # Four corrected facts and those of the eight other sales in their range, which stay as they were.
+    assert load(corrected, [4, 5, None]) == 4 + 8
+    want = [f for f in facts if f[0] not in (4, 5)] + corrected
+    stored = read("fact_sales").select("sale_id", "product_key", "feedback_key", "quantity")
+    assert _sorted(map(tuple, stored.collect())) == _sorted(want)
+    assert load(want, range(20)) == 22
+
+
 def test_a_corrected_dump_file_leaves_no_old_rows(spark):
     line = lambda values: [("a.sql", 1, f"INSERT INTO `tb_vendas` VALUES {values};")]
     split = lambda values: dumps.dump.parse_dump_lines(spark.createDataFrame(line(values), "dump_file string, line_no long, line_text string"))
