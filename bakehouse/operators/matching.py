Repaired basket entries: take baskets apart once

Symptom: repaired_basket_entries spent most of its CPU time on splitting baskets and on regular expressions.
Evidence: with 1.8 million sales two stages of 49 and 21 task seconds did the same work, once for the names and once for the entries. The filter on empty texts was moved below the search for products, so each basket was split again for each of its entries, found or not.
Fix: entries without a product are staged once and both steps read them. Empty ones are left out after that, so texts are only worked out for entries that need them.
Effect: at 1 GB of input CPU 1138 -> 427 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.48 GB, longest task 53 -> 19 s, peak JVM execution memory of a task 269 -> 268 MB; at 6 GB of input CPU 5488 -> 1503 s, shuffle 5.02 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.98 GB, longest task 42 -> 17 s, peak JVM execution memory of a task 639 -> 639 MB; with hot keys, at 1 GB of input CPU 1102 -> 440 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.48 GB, longest task 53 -> 21 s, peak JVM execution memory of a task 269 -> 268 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bakehouse.functions.text import collapse_spaces_lower, digits_only, strip_outer
 from bakehouse.operators.cleaning import explode_basket, resolve_products
 from bakehouse.operators.sales import current_sales
+from bakehouse.session import staged_table
 
 MOST_EDITS = 2
 
@@ -57,13 +58,16 @@ def repaired_basket_entries(purchases: DataFrame, products: DataFrame) -> DataFr
     baskets = current_sales(purchases, ("basket",)).select("sale_id", "basket")
     items = resolve_products(explode_basket(baskets), products.select("product_id", "product_name"))
     text = strip_outer(F.get(F.split("basket", ",", -1), F.col("entry_no")))
-    open_items = items.filter("product_id is null").select("sale_id", "entry_no", text.alias("text")).filter("text != ''")
+    open_items = items.filter("product_id is null").select("sale_id", "entry_no", text.alias("text"))
     numbered = r"(?s)^([0-9]+)\s*[xX]\s*(\S.*)$"
     name = F.when(F.col("text").rlike(numbered), F.regexp_extract("text", numbered, 2)).otherwise(F.col("text"))
     entries = open_items.select(
         "sale_id", "entry_no", name.alias("written_name"), F.regexp_extract("text", numbered, 1).try_cast("int").alias("quantity"),
         collapse_spaces_lower(name).alias("name"),
     )
+    # Baskets are read once for the names and the result. Empty entries are left out only now: as a
+    # filter on the text of baskets, that would be worked out for every entry before products are found.
+    entries = staged_table(entries, "basket-entries").filter("written_name != ''")
     catalogue = products.filter("product_name is not null").groupBy(collapse_spaces_lower("product_name").alias("known_name"))
     catalogue = catalogue.agg(F.count("*").alias("products"), F.min("product_id").alias("product_id"))
     pairs = similar_names(entries.select("name").distinct(), catalogue.select("known_name")).join(catalogue, "known_name")

@@ -110,3 +110,18 @@ def test_references_are_worked_out_from_few_rows(spark, monkeypatch):
     found = {(r.child_table, r.child_column, r.parent_table, r.parent_column) for r in discovered_references(tables).collect()}
     assert ("items", "sale_id", "sales", "sale_id") in found
     assert staged and sum(staged) < 20
+
+
+def test_baskets_are_read_once_for_names_and_entries(spark, tmp_path):
+    # Invented baskets: misspelt, doubled, without a name, blank or missing.
+    baskets = [(1, "2X Pao,3x  PÃO , ,,2X Pão"), (2, None), (3, ""), (4, "4X,pao"), (4, "4X,pao"), (None, "1xbolo 2")]
+    sales = spark.createDataFrame([(sale, "2024-01-01", basket) for sale, basket in baskets], "sale_id long, loaded_at string, basket string")
+    sales.write.parquet(f"{tmp_path}/sales")
+    products = spark.createDataFrame([(1, "Pão"), (2, "Bolo 1"), (3, None)], "product_id long, product_name string")
+    found = m.repaired_basket_entries(spark.read.parquet(f"{tmp_path}/sales"), products)
+    assert set(map(tuple, found.collect())) == {
+        (1, 0, "Pao", 2, 1, 1, 1), (1, 1, "PÃO", 3, 1, 1, 0), (4, 0, "4X", None, None, 0, None), (4, 1, "pao", None, 1, 1, 1),
+        (None, 0, "bolo 2", 1, None, 0, None),
+    }
+    assert found.count() == 5
+    assert not [path for path in found.inputFiles() if str(tmp_path) in path]
