Discovered references: carry narrower rows through the comparison of values

Symptom: discovered_references spilled to disk when memory was short, as every counted value carried its column's name and type as text.
Evidence: in a session with 1 GB of memory, 8 shuffle partitions and 1.8 million sales the event log showed 382 MB spilled, in the counts of values and in the sort that brings equal values together.
Fix: columns and types go by number until few rows are left. Columns that are the only one of their type, such as load times, are left out, as there is nothing to compare them with. Rows are sorted by value before type.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1905 -> 1354 s, shuffle 5.68 -> 5.35 GB, spill 0.89 -> 0.00 GB, read 1.86 -> 1.74 GB, longest task 43 -> 18 s, peak JVM execution memory of a task 1074 -> 805 MB; at 6 GB of input CPU 10048 -> 5946 s, shuffle 32.32 -> 31.79 GB, spill 9.09 -> 0.00 GB, read 11.25 -> 10.51 GB, longest task 71 -> 25 s, peak JVM execution memory of a task 1141 -> 872 MB; with hot keys, at 1 GB of input CPU 2012 -> 1271 s, shuffle 5.54 -> 5.28 GB, spill 0.97 -> 0.00 GB, read 1.85 -> 1.73 GB, longest task 47 -> 16 s, peak JVM execution memory of a task 1074 -> 772 MB.

@@ -7,6 +7,7 @@ of columns are only formed from these few combinations, never per value.
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -18,14 +19,11 @@ from bakehouse.session import materialize
 LEAST_PERCENT = 90
 
 
-def _column_values(name: str, table: DataFrame) -> DataFrame:
-    """(column, type, value, n): how often each value occurs in each column; null values included."""
+def _column_values(table: DataFrame, numbers: dict[str, int]) -> DataFrame:
+    """(column, value, n): how often each value occurs in each numbered column; null values included."""
     # Values of one type are equal if their texts are.
-    cells = [
-        F.struct(F.lit(f"{name}.{c}").alias("column"), F.lit(kind).alias("type"), F.col(f"`{c}`").cast("string").alias("value"))
-        for c, kind in table.dtypes
-    ]
-    return table.select(F.inline(F.array(*cells))).groupBy("column", "type", "value").agg(F.count("*").alias("n"))
+    cells = [F.struct(F.lit(i).alias("column"), F.col(f"`{c}`").cast("string").alias("value")) for c, i in numbers.items()]
+    return table.select(F.inline(F.array(*cells))).groupBy("column", "value").agg(F.count("*").alias("n"))
 
 
 def discovered_references(tables: dict[str, DataFrame]) -> DataFrame:
@@ -34,12 +32,22 @@ def discovered_references(tables: dict[str, DataFrame]) -> DataFrame:
     ``filled`` counts the child's non-null values, repeats included, and ``orphans`` those that the parent
     lacks. ``parent_unique`` tells whether a parent value identifies a row; equal rows count as one.
     """
-    values = reduce(DataFrame.unionByName, [_column_values(n, t) for n, t in tables.items()])
-    # A value is in at most as many columns as there are.
-    owners = F.sort_array(F.collect_set("column").over(Window.partitionBy("type", "value")))
+    columns = [(name, column, kind) for name, table in tables.items() for column, kind in table.dtypes]
+    # A column that is the only one of its type has no other to be compared with.
+    shared = {kind for kind, n in Counter(kind for _, _, kind in columns).items() if n > 1}
+    columns = [c for c in columns if c[2] in shared] or columns
+    # Columns and types go by their numbers until few rows are left, as each value carries them.
+    numbers = {name: {c: i for i, (table, c, _) in enumerate(columns) if table == name} for name in tables}
+    values = reduce(DataFrame.unionByName, [_column_values(tables[n], of) for n, of in numbers.items() if of])
+    kinds = list(dict.fromkeys(kind for _, _, kind in columns))
+    kind = F.get(F.array(*[F.lit(kinds.index(k)) for _, _, k in columns]), F.col("column"))
+    # A value is in at most as many columns as there are. Rows are sorted by value first, which soon tells them apart.
+    owners = F.sort_array(F.collect_set("column").over(Window.partitionBy("value", kind)))
     found = values.select("column", "n", F.col("value").isNull().alias("missing"), owners.alias("owners"))
     # From here on only a few rows are left, whatever the size of the tables.
     found = materialize(found.groupBy("column", "missing", "owners").agg(F.sum("n").alias("n"), F.count("*").alias("values")))
+    names = F.array(*[F.lit(f"{table}.{c}") for table, c, _ in columns])
+    found = found.withColumns({"column": F.get(names, F.col("column")), "owners": F.transform("owners", lambda i: F.get(names, i))})
     pairs = found.filter("not missing").select(F.col("column").alias("child"), F.explode("owners").alias("parent"), "n")
     pairs = pairs.filter("child != parent").groupBy("child", "parent").agg(F.sum("n").alias("matched"))
 

@@ -112,6 +112,23 @@ def test_references_are_worked_out_from_few_rows(spark, monkeypatch):
     assert staged and sum(staged) < 20
 
 
+def test_only_columns_that_share_a_type_are_compared(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(references, "materialize", lambda df: staged.extend(df.collect()) or df)
+    rows = [(1, "", 0.5), (1, "", 0.5), (2, None, 1.5), (None, "é", 2.5), (None, None, 3.5)]
+    tables = {
+        "items": spark.createDataFrame(rows, "ref int, note string, weight double"),
+        "kinds": spark.createDataFrame([(1, ""), (2, "É"), (3, "")], "id int, name string"),
+        "days": spark.sql("SELECT DATE'2024-01-01' AS day UNION ALL SELECT NULL"),
+    }
+    found = {tuple(r) for r in discovered_references(tables).collect()}
+    assert found == {("items", "ref", "kinds", "id", 3, 0, True)}
+    # Different values of the four columns of numbers and texts, missing ones included; weights and days are left out.
+    assert sum(r["values"] for r in staged) == 3 + 3 + 3 + 2
+    # Without two columns of one type there is nothing to refer to.
+    assert discovered_references({"days": tables["days"]}).isEmpty()
+
+
 def test_baskets_are_read_once_for_names_and_entries(spark, tmp_path):
     # Invented baskets: misspelt, doubled, without a name, blank or missing.
     baskets = [(1, "2X Pao,3x  PÃO , ,,2X Pão"), (2, None), (3, ""), (4, "4X,pao"), (4, "4X,pao"), (None, "1xbolo 2")]
