@@ -129,6 +129,14 @@ def test_only_columns_that_share_a_type_are_compared(spark, monkeypatch):
     assert discovered_references({"days": tables["days"]}).isEmpty()
 
 
+def test_different_rows_are_counted_once(spark, tmp_path):
+    spark.range(9).selectExpr("id", "id div 2 as ref").write.parquet(f"{tmp_path}/rows")
+    found = discovered_references({"rows": spark.read.parquet(f"{tmp_path}/rows")})
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+    assert [tuple(r) for r in found.collect()] == [("rows", "ref", "rows", "id", 9, 0, True)]
+
+
 def test_baskets_are_read_once_for_names_and_entries(spark, tmp_path):
     # Invented baskets: misspelt, doubled, without a name, blank or missing.
     baskets = [(1, "2X Pao,3x  PÃO , ,,2X Pão"), (2, None), (3, ""), (4, "4X,pao"), (4, "4X,pao"), (None, "1xbolo 2")]
